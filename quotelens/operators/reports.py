@@ -19,7 +19,7 @@ from quotelens.functions.layout import (
 )
 from quotelens.functions.text import has_two_utf16_units
 from quotelens.operators.counts import author_profiles
-from quotelens.session import require_checkpoint_dir
+from quotelens.session import materialize
 
 
 def format_counts(counts: DataFrame, key: str = "name", n: str = "n") -> DataFrame:
@@ -81,15 +81,14 @@ def sorted_report(report: DataFrame, key: str = "key") -> DataFrame:
     Sorting is a range-partitioned sort across all tasks.  Positions are
     then computed without funnelling the rows into one task: each row gets
     a monotonically increasing id (partition index in the high bits), the
-    sorted rows are checkpointed so they are computed once, the per-task
+    sorted rows are materialized so they are computed once, the per-task
     row counts (one small row per task) become starting offsets, and
     ``pos = offset + row index within the task``.
     """
-    require_checkpoint_dir(report.sparkSession)
     ordered = report.orderBy(F.col(key).asc()).withColumn(
         "_id", F.monotonically_increasing_id()
     )
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(ordered)
     part = F.shiftright(F.col("_id"), 33)
     sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(

@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelens.operators import cooccurrence as O
 from quotelens.operators import counts as C
 from quotelens.operators import ranking as R
 from quotelens.operators import reports as P
+from quotelens.operators import sketches as K
 from quotelens.operators import words as W
 from quotelens.operators.records import valid_records
 from quotelens.plans.tables import spread, table
@@ -145,6 +147,32 @@ def word_quote_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.word_quote_frequency(valid_quote_records(spark, base_dir, "text"))
 
 
+def word_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every pair of words, the records holding both."""
+    return O.word_cooccurrence(valid_quote_records(spark, base_dir, "text"))
+
+
+def approx_vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct kept words over all records, within 2%."""
+    return K.approx_vocabulary_size(valid_quote_records(spark, base_dir, "text"))
+
+
+def approx_distinct_words_per_author(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated vocabulary size of each author, within 5%."""
+    return K.approx_distinct_words_per_author(valid_quote_records(spark, base_dir, "name", "text"))
+
+
+def approx_words_per_quote_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per author: approximate median and 90th percentile of kept words per record."""
+    return K.approx_words_per_quote_quantiles(valid_quote_records(spark, base_dir, "name", "text"))
+
+
+def heavy_hitter_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words making up at least one in a thousand kept occurrences, approximate counts."""
+    words = W.author_words(valid_quote_records(spark, base_dir, "text"), keep=())
+    return K.heavy_hitters(words, support=0.001, error=0.0001)
+
+
 # ---------------------------------------------------------------------------
 # Plain-SQL statements of the results above.
 
@@ -322,3 +350,13 @@ SELECT name, CAST(rank AS INTEGER) AS rank, word, score FROM (
   FROM s
 ) WHERE rank <= 5"""
 )
+
+WORD_COOCCURRENCE_SQL = (
+    "WITH "
+    + VALID_RECORDS_SQL
+    + """,
+sets AS (SELECT DISTINCT row_key, word FROM kept)
+SELECT a.word AS w1, b.word AS w2, count(*) AS quotes
+FROM sets a JOIN sets b ON a.row_key = b.row_key AND a.word < b.word
+GROUP BY a.word, b.word"""
+)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
@@ -27,6 +27,20 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once so that several later jobs see the very same rows.
+
+    With a checkpoint folder the rows are written there (reliable, and the
+    lineage is cut); without one they are persisted, and a lost block is
+    recomputed from the same lineage, which gives the same rows.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    materialized = df.persist()
+    materialized.count()
+    return materialized
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused path under the checkpoint folder for one run's files."""
     root = require_checkpoint_dir(spark).rstrip("/")
