@@ -15,10 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelens.functions.text import kept_words
+from quotelens.operators import attribution as A
 from quotelens.operators import cooccurrence as O
 from quotelens.operators import counts as C
 from quotelens.operators import ranking as R
 from quotelens.operators import reports as P
+from quotelens.operators import similarity as M
 from quotelens.operators import sketches as K
 from quotelens.operators import words as W
 from quotelens.operators.records import valid_records
@@ -173,6 +176,35 @@ def heavy_hitter_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.heavy_hitters(words, support=0.001, error=0.0001)
 
 
+def author_profile_similarity(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Each author's k most alike other authors by cosine of word counts."""
+    return M.top_similar_authors(_pair_counts(spark, base_dir), k)
+
+
+def author_similarity_groups(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Authors linked by cosine similarity of at least ``threshold``, grouped transitively."""
+    return M.similarity_groups(_pair_counts(spark, base_dir), threshold)
+
+
+def author_attribution(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
+    """Predict the author of held-out records from the word use of the others.
+
+    Records with at least one kept word take part.  Those whose
+    ``record_id`` is a multiple of ``folds`` are held out (one row per
+    record_id); the rest train a naive Bayes model labelled by name.
+    """
+    records = valid_quote_records(spark, base_dir, "record_id", "name", "text")
+    worded = records.where(F.size(kept_words("text")) > 0)
+    held_out = F.col("record_id") % folds == 0
+    model = A.train_naive_bayes(worded.where(~held_out))
+    tests = worded.where(held_out).dropDuplicates(["record_id"])
+    words = W.author_words(
+        tests.select(F.col("record_id").cast("string").alias("quote"), "text"), keep=("quote",)
+    )
+    predicted = A.predict_authors(words, model)
+    return predicted.select(F.col("quote").cast("bigint").alias("record_id"), "name")
+
+
 # ---------------------------------------------------------------------------
 # Plain-SQL statements of the results above.
 
