@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import DEFAULT_MIN_LENGTH, kept_words
+from quotelens.session import materialize
 
 
 def repeated_quotes(valid: DataFrame) -> DataFrame:
@@ -86,23 +87,24 @@ def near_duplicate_quotes(
             F.array_distinct(kept_words(F.col("text"), min_length)).alias("words"),
         )
         .where(F.size("words") >= min_words)
-        .withColumn("entry", entry_key("name", "text"))
+        .select("name", "text", "words", entry_key("name", "text").alias("entry"))
+    )
+    # The sets feed four branches below; computing them once keeps the
+    # scan, the tokenizing and the de-duplication from running four times.
+    sets = materialize(sets)
+    occurrences = sets.select(
+        "entry", "name", F.size("words").alias("n_words"), F.explode("words").alias("word")
     )
-    occurrences = sets.select("entry", F.explode("words").alias("word"))
     rarity = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ranked = occurrences.join(rarity, "word")
-    size = F.size("words")
     # Products such as 0.8 * 35 come out a hair above the exact value; the
     # small slack keeps prefixes and length bounds on the safe side.
     slack = F.lit(1e-9)
+    prefix_len = F.col("n_words") - F.ceil(F.lit(threshold) * F.col("n_words") - slack) + 1
     w = Window.partitionBy("entry").orderBy(F.col("df").asc(), F.col("word").asc())
     prefix = (
-        ranked.withColumn("pos", F.row_number().over(w))
-        .join(sets.select("entry", "name", size.alias("n_words")), "entry")
-        .where(
-            F.col("pos")
-            <= F.col("n_words") - F.ceil(F.lit(threshold) * F.col("n_words") - slack) + 1
-        )
+        occurrences.join(rarity, "word")
+        .withColumn("pos", F.row_number().over(w))
+        .where(F.col("pos") <= prefix_len)
         .select("entry", "name", "word", "n_words")
     )
     left = prefix.alias("l")

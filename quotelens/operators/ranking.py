@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelens.session import materialize
+
 
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """``(rank, word, n)``: the k most used words, ties by word bytes."""
@@ -34,8 +36,10 @@ def distinctive_words(counts: DataFrame, k: int = 5) -> DataFrame:
     ``score = n(a, w) / t(a) * ln(A / df(w))`` where ``t(a)`` is the author's
     kept word total, ``df(w)`` the number of authors using w and ``A`` the
     number of authors with a word.  Zero scores still rank; ties go to the
-    smaller word.  ``A`` is a scalar subquery, evaluated once.
+    smaller word.  ``A`` is a scalar subquery, evaluated once.  The counts
+    feed three branches, so they are materialized once first.
     """
+    counts = materialize(counts)
     totals = counts.groupBy("name").agg(F.sum("n").alias("t"))
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     authors = totals.select(F.count(F.lit(1))).scalar()

@@ -26,6 +26,7 @@ from quotelens.operators import sketches as K
 from quotelens.operators import words as W
 from quotelens.operators.records import valid_records
 from quotelens.plans.tables import spread, table
+from quotelens.session import materialize
 
 
 def valid_quote_records(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -194,7 +195,7 @@ def author_attribution(spark: SparkSession, base_dir: str, folds: int = 5) -> Da
     record_id); the rest train a naive Bayes model labelled by name.
     """
     records = valid_quote_records(spark, base_dir, "record_id", "name", "text")
-    worded = records.where(F.size(kept_words("text")) > 0)
+    worded = materialize(records.where(F.size(kept_words("text")) > 0))
     held_out = F.col("record_id") % folds == 0
     model = A.train_naive_bayes(worded.where(~held_out))
     tests = worded.where(held_out).dropDuplicates(["record_id"])
