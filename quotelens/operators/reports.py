@@ -39,12 +39,15 @@ def format_author_word_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def format_profiles(counts: DataFrame) -> DataFrame:
+def format_profiles(counts: DataFrame, truncate_names: bool = False) -> DataFrame:
     """One profile line per author with the full name.
 
     ``key = name + '=>'``; ``value`` joins ``word : <TAB>n`` entries in word
-    byte order with ``', '``.
+    byte order with ``', '``.  ``truncate_names=True`` gives the historic
+    cut keys instead (:func:`format_profiles_truncated`).
     """
+    if truncate_names:
+        return format_profiles_truncated(counts)
     profiles = author_profiles(counts)
     return profiles.select(profile_key("name").alias("key"), render_profile("words").alias("value"))
 

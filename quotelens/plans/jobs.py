@@ -118,6 +118,38 @@ def word_profile_job(
     return _write_profiles(spark, counts, output_dir, counts_dir, truncate_names, single_file)
 
 
+def run_profiles(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    stage_dir: str | None = None,
+    truncate_names: bool = False,
+    min_length: int = DEFAULT_MIN_LENGTH,
+    single_file: bool = False,
+) -> DataFrame:
+    """Profile report from a quote folder, keeping the stages only on request.
+
+    Without ``stage_dir`` the whole chain (scan, split, validate, words,
+    counts, profiles, sorted write) is one plan with two shuffles and no
+    intermediate files.  With ``stage_dir`` it runs the three phases of
+    :func:`word_profile_job`, saving ``pairs`` and ``counts`` under it.
+    Returns what :func:`word_profile_job` returns.
+    """
+    if stage_dir is not None:
+        root = stage_dir.rstrip("/")
+        return word_profile_job(
+            spark, input_dir, output_dir, f"{root}/pairs", f"{root}/counts",
+            truncate_names=truncate_names, min_length=min_length, single_file=single_file,
+        )
+    check_output_path(spark, output_dir, [input_dir])
+    counts = C.count_pairs(W.author_words(_valid_quotes(spark, input_dir), min_length=min_length))
+    report = P.format_profiles(counts, truncate_names=truncate_names)
+    write_report(report, output_dir, inputs=[input_dir], single_file=single_file)
+    if truncate_names:
+        return split_report(read_report(spark, output_dir), first_tab=True)
+    return C.author_profiles(counts)
+
+
 def read_pairs_stage(
     spark: SparkSession, pairs_dir: str, min_length: int = DEFAULT_MIN_LENGTH
 ) -> DataFrame:

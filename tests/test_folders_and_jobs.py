@@ -188,3 +188,14 @@ def test_count_laws(spark, small_dir):
     assert pairs == words == per_author == profiles
     quotes = records.quote_counts(spark, small_dir).agg(F.sum("n")).first()[0]
     assert quotes == records.valid_quote_records(spark, small_dir).count()
+
+
+def test_run_profiles_with_and_without_stages(spark, quote_dir, scratch_dir):
+    fused = os.path.join(scratch_dir, "fused")
+    staged = os.path.join(scratch_dir, "staged")
+    jobs.run_profiles(spark, quote_dir, fused)
+    jobs.run_profiles(spark, quote_dir, staged, stage_dir=os.path.join(scratch_dir, "stages"))
+    assert _report_lines(fused) == _report_lines(staged)
+    assert os.path.isdir(os.path.join(scratch_dir, "stages", "pairs"))
+    cut = {r.key: r.value for r in jobs.run_profiles(spark, quote_dir, fused, truncate_names=True).collect()}
+    assert sorted(cut) == ["A=>", "B=>", "D=>", "E=>"]
