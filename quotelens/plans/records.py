@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.functions.text import kept_words
+from quotelens.functions.text import has_two_utf16_units, kept_words
 from quotelens.operators import attribution as A
 from quotelens.operators import cooccurrence as O
 from quotelens.operators import counts as C
@@ -206,6 +206,50 @@ def author_attribution(spark: SparkSession, base_dir: str, folds: int = 5) -> Da
     return predicted.select(F.col("quote").cast("bigint").alias("record_id"), "name")
 
 
+def word_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per kept word: when it was first captured and by which author.
+
+    Ties on the capture time go to the smaller name.  One aggregate keyed
+    by word with a partial step, so a common word costs one row per task.
+    """
+    records = valid_quote_records(spark, base_dir, "name", "text", "captured_at")
+    words = W.author_words(records, keep=("name", "captured_at"))
+    first = words.groupBy("word").agg(
+        F.min(F.struct("captured_at", "name")).alias("first"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return first.select(
+        "word",
+        F.col("first.captured_at").alias("first_seen"),
+        F.col("first.name").alias("first_author"),
+        "n",
+    )
+
+
+def feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed: how many rows arrive, and how many are invalid, empty, repeated or late.
+
+    ``redelivered`` counts rows beyond the first of each record id;
+    ``late_loads`` counts rows loaded more than a day after capture.
+    """
+    rows = spread(
+        table(spark, base_dir, "quote_records").select(
+            "record_id", "name", "text", "feed", "captured_at", "loaded_at"
+        )
+    )
+    valid = F.col("name").isNotNull() & has_two_utf16_units(F.col("name"))
+    late = F.col("loaded_at") > F.col("captured_at") + F.expr("INTERVAL 1 DAY")
+    return rows.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(valid, F.lit(1))).alias("valid"),
+        F.count(F.when(F.col("name").isNull(), F.lit(1))).alias("null_names"),
+        F.count(F.when(F.col("name").isNotNull() & ~valid, F.lit(1))).alias("short_names"),
+        F.count(F.when(F.col("text").isNull(), F.lit(1))).alias("null_texts"),
+        (F.count(F.lit(1)) - F.countDistinct("record_id")).alias("redelivered"),
+        F.count(F.when(late, F.lit(1))).alias("late_loads"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Plain-SQL statements of the results above.
 
@@ -393,3 +437,34 @@ SELECT a.word AS w1, b.word AS w2, count(*) AS quotes
 FROM sets a JOIN sets b ON a.row_key = b.row_key AND a.word < b.word
 GROUP BY a.word, b.word"""
 )
+
+WORD_FIRST_SEEN_SQL = """
+WITH valid AS (
+  SELECT name, text, captured_at FROM quote_records
+  WHERE name IS NOT NULL AND (length(name) >= 2 OR strlen(name) = 4)
+),
+toks AS (SELECT name, captured_at, unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS token FROM valid),
+kept AS (
+  SELECT name, captured_at, lower(regexp_replace(token, '[^A-Za-z]', '', 'g')) AS word FROM toks
+  WHERE length(lower(regexp_replace(token, '[^A-Za-z]', '', 'g'))) >= 4
+),
+ranked AS (
+  SELECT word, captured_at, name,
+         row_number() OVER (PARTITION BY word ORDER BY captured_at, name COLLATE C) AS r,
+         count(*) OVER (PARTITION BY word) AS n
+  FROM kept
+)
+SELECT word, timezone('UTC', captured_at) AS first_seen, name AS first_author, n FROM ranked WHERE r = 1
+"""
+
+FEED_QUALITY_REPORT_SQL = """
+SELECT feed,
+       count(*) AS rows,
+       count(*) FILTER (WHERE name IS NOT NULL AND (length(name) >= 2 OR strlen(name) = 4)) AS valid,
+       count(*) FILTER (WHERE name IS NULL) AS null_names,
+       count(*) FILTER (WHERE name IS NOT NULL AND NOT (length(name) >= 2 OR strlen(name) = 4)) AS short_names,
+       count(*) FILTER (WHERE text IS NULL) AS null_texts,
+       count(*) - count(DISTINCT record_id) AS redelivered,
+       count(*) FILTER (WHERE loaded_at > captured_at + INTERVAL 1 DAY) AS late_loads
+FROM quote_records GROUP BY feed
+"""
