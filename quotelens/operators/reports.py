@@ -43,8 +43,8 @@ def format_profiles(counts: DataFrame, truncate_names: bool = False) -> DataFram
     """One profile line per author with the full name.
 
     ``key = name + '=>'``; ``value`` joins ``word : <TAB>n`` entries in word
-    byte order with ``', '``.  ``truncate_names=True`` gives the historic
-    cut keys instead (:func:`format_profiles_truncated`).
+    byte order with ``', '``.  ``truncate_names=True`` gives the cut keys
+    of the compatibility layout instead (:func:`format_profiles_truncated`).
     """
     if truncate_names:
         return format_profiles_truncated(counts)
@@ -53,7 +53,7 @@ def format_profiles(counts: DataFrame, truncate_names: bool = False) -> DataFram
 
 
 def format_profiles_truncated(counts: DataFrame) -> DataFrame:
-    """Profile lines with the historic cut keys.
+    """Profile lines with cut keys, the compatibility layout.
 
     Each count is rendered as the counts-stage line ``name<TAB>word : <TAB>n``;
     ``head`` is that line up to its first tab and the entry is the rest.
