@@ -95,8 +95,8 @@ def word_profile_job(
     3. profiles: one ``name=><TAB>word : <TAB>n, ...`` line per author,
        sorted by key.
 
-    With ``truncate_names=True`` the profile keys are the historic cut
-    keys of the compatibility layout (see
+    With ``truncate_names=True`` the profile keys are the cut keys of the
+    compatibility layout (see
     :func:`quotelens.operators.reports.format_profiles_truncated`)
     and the result is ``(key, value)`` read back from the report; otherwise
     the result is ``(name, words)`` built from the saved counts stage.
