@@ -199,3 +199,15 @@ def test_run_profiles_with_and_without_stages(spark, quote_dir, scratch_dir):
     assert os.path.isdir(os.path.join(scratch_dir, "stages", "pairs"))
     cut = {r.key: r.value for r in jobs.run_profiles(spark, quote_dir, fused, truncate_names=True).collect()}
     assert sorted(cut) == ["A=>", "B=>", "D=>", "E=>"]
+
+
+def test_quarantine_table_holds_the_rejected_lines(spark, small_dir, scratch_dir):
+    from quotelens.plans import lines
+
+    path = os.path.join(scratch_dir, "quarantine")
+    stored = lines.quarantine_rejected_lines(spark, small_dir, path)
+    expected = lines.rejected_quote_lines(spark, small_dir)
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in expected.collect())
+    assert stored.count() + lines.valid_quote_lines(spark, small_dir).count() == spark.read.parquet(
+        os.path.join(small_dir, "quote_lines.parquet")
+    ).count()
