@@ -1,32 +1,15 @@
-"""Session helpers: building a session and finding shared scratch space.
+"""Session helpers: building a session and computing a DataFrame once.
 
-Jobs that must cut a long lineage or stage data write into the folder the
+Jobs that reuse an intermediate result write it into the folder the
 cluster names in ``spark.checkpoint.dir``; that folder is reachable from
-every executor, so a lost executor never takes a stage with it.
+every executor, so a lost executor never takes the result with it.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder; fails when none is set."""
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if configured:
-            spark.sparkContext.setCheckpointDir(configured)
-            current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach before running this job"
-        )
-    return current
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once so that several later jobs see the very same rows.
 
@@ -41,12 +24,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return materialized
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unused path under the checkpoint folder for one run's files."""
-    root = require_checkpoint_dir(spark).rstrip("/")
-    return f"{root}/{label}-{uuid.uuid4().hex}"
-
-
 def build_session(master: str | None = None, app_name: str = "quotelens") -> SparkSession:
     """A session with the settings these jobs are written for.
 
@@ -61,6 +38,8 @@ def build_session(master: str | None = None, app_name: str = "quotelens") -> Spa
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Checkpoint files of materialized results go once nothing refers to them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if master:
         builder = builder.master(master)
