@@ -14,7 +14,7 @@ from compare import duck
 from quotelens.operators import sketches as K
 from quotelens.operators import similarity as M
 from quotelens.operators.attribution import predict_authors, train_naive_bayes
-from quotelens.operators.blocks import local_product
+from quotelens.operators.blocks import local_product, products
 from quotelens.operators.duplicates import near_duplicate_quotes
 from quotelens.operators.words import author_words
 from quotelens.plans import lines, records
@@ -86,6 +86,26 @@ def test_local_product_matches_dense(spark):
         assert np.allclose(got, dense_l @ dense_r.T)
 
 
+def test_chunked_products_cover_every_key():
+    rng = np.random.default_rng(9)
+    left = pd.DataFrame(
+        {"key": [f"q{i % 37:02d}" for i in range(400)], "word": [f"w{rng.integers(60)}" for _ in range(400)]}
+    ).drop_duplicates(["key", "word"])
+    left["value"] = rng.random(len(left))
+    right = pd.DataFrame(
+        {"key": [f"a{i % 11:02d}" for i in range(200)], "word": [f"w{rng.integers(60)}" for _ in range(200)]}
+    ).drop_duplicates(["key", "word"])
+    right["value"] = rng.random(len(right))
+    whole = next(products(left, right))
+    assert whole[3] == 0 and len(whole[0]) == 37
+    chunks = list(products(left, right, max_cells=50))
+    assert len(chunks) > 1
+    stacked = np.vstack([m for _, _, m, _ in chunks])
+    assert np.array_equal(np.concatenate([k for k, _, _, _ in chunks]), whole[0])
+    assert np.allclose(stacked, whole[2])
+    assert [o for _, _, _, o in chunks] == list(range(0, 37, 50 // 11))
+
+
 def _brute_similarity(counts: pd.DataFrame):
     names = sorted(counts.name.unique())
     words = sorted(counts.word.unique())
@@ -114,8 +134,9 @@ def test_top_similar_authors_brute_force_several_blocks(spark):
         others = [(-round(sim[i, j], 12), names[j], sim[i, j]) for j in range(len(names)) if j != i and sim[i, j] > 0]
         for rank, (_, other, value) in enumerate(sorted(others)[:5], start=1):
             want[(name, rank)] = (other, value)
-    for block_size in (7, 1000):
-        got = {(r.name, r.rank): (r.other, r.similarity) for r in M.top_similar_authors(counts, 5, block_size).collect()}
+    for rows_per_block, max_cells in ((60, 10**6), (10**6, 10**6), (10**6, 100), (80, 30)):
+        top = M.top_similar_authors(counts, 5, rows_per_block, max_cells)
+        got = {(r.name, r.rank): (r.other, r.similarity) for r in top.collect()}
         assert got.keys() == want.keys()
         assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in want)
 
@@ -137,8 +158,9 @@ def test_similarity_groups_brute_force(spark):
         groups.setdefault(find(i), []).append(n)
     want = {n: min(members) for members in groups.values() for n in members}
     assert any(len(m) > 2 for m in groups.values())
-    got = {r.name: r.group for r in M.similarity_groups(counts, 0.5, block_size=9).collect()}
-    assert got == want
+    for rows_per_block, max_cells in ((70, 10**6), (10**6, 50)):
+        got = {r.name: r.group for r in M.similarity_groups(counts, 0.5, rows_per_block, max_cells).collect()}
+        assert got == want
 
 
 def test_similarity_query_sf_small(spark, small_dir):
@@ -215,7 +237,7 @@ def test_attribution_learns_made_up_authors(spark):
     test = df.where(F.col("record_id") % 5 == 0)
     model = train_naive_bayes(train)
     words = author_words(test.select(F.col("record_id").cast("string").alias("quote"), "text"), keep=("quote",))
-    first = {r.quote: r.name for r in predict_authors(words, model, quote_block_size=7, author_block_size=2).collect()}
+    first = {r.quote: r.name for r in predict_authors(words, model, rows_per_block=200, max_cells=40).collect()}
     again = {r.quote: r.name for r in predict_authors(words, model).collect()}
     truth = {str(r[0]): r[1] for r in rows if r[0] % 5 == 0}
     assert first == truth == again
