@@ -160,3 +160,24 @@ def word_author_index(counts: DataFrame) -> DataFrame:
             "authors"
         ),
     )
+
+
+def vocabulary_growth(words: DataFrame, period: str = "period") -> DataFrame:
+    """``(name, period, distinct_words, new_words)`` from ``(name, period, word)`` occurrences.
+
+    ``new_words`` counts the words an author uses for the first time in that
+    period.  Both numbers come from aggregates on ``(name, word)`` and
+    ``(name, period, word)`` rows, never from an author's whole history in
+    one place.
+    """
+    used = words.groupBy("name", period, "word").agg(F.lit(1).alias("one")).drop("one")
+    first = used.groupBy("name", "word").agg(F.min(period).alias(period))
+    distinct = used.groupBy("name", period).agg(F.count(F.lit(1)).alias("distinct_words"))
+    new = first.groupBy("name", period).agg(F.count(F.lit(1)).alias("new_words"))
+    joined = distinct.join(new, ["name", period], "left")
+    return joined.select(
+        "name",
+        period,
+        "distinct_words",
+        F.coalesce(F.col("new_words"), F.lit(0)).cast("bigint").alias("new_words"),
+    )

@@ -47,6 +47,40 @@ def name_variants(valid: DataFrame) -> DataFrame:
     return grouped.where(F.size("variants") >= 2)
 
 
+def variant_similarity(counts: DataFrame) -> DataFrame:
+    """``(folded, name, similarity)``: each spelling against the other spellings combined.
+
+    ``counts`` is ``(name, word, n)``.  Names are grouped by their folded
+    form; for a group with two or more spellings, each spelling's count
+    vector ``v`` is compared with ``G - v``, the summed vectors of the other
+    spellings, by cosine.  No pair of spellings is ever formed: the dot
+    product and the norm of ``G - v`` come from per-word group totals::
+
+        v . (G - v)  = sum_w n(v, w) G(w) - |v|^2
+        |G - v|^2    = |G|^2 - 2 sum_w n(v, w) G(w) + |v|^2
+    """
+    folded = materialize(
+        counts.select(fold_name(F.col("name")).alias("folded"), "name", "word", "n")
+    )
+    spellings = folded.groupBy("folded").agg(F.countDistinct("name").alias("spellings"))
+    grouped = folded.join(spellings.where(F.col("spellings") >= 2), "folded", "left_semi")
+    totals = grouped.groupBy("folded", "word").agg(F.sum("n").alias("g"))
+    group_norm = totals.groupBy("folded").agg(F.sum(F.col("g") * F.col("g")).alias("gg"))
+    per_name = (
+        grouped.join(totals, ["folded", "word"])
+        .groupBy("folded", "name")
+        .agg(
+            F.sum(F.col("n") * F.col("g")).alias("vg"),
+            F.sum(F.col("n") * F.col("n")).alias("vv"),
+        )
+        .join(group_norm, "folded")
+    )
+    dot = F.col("vg") - F.col("vv")
+    rest = F.col("gg") - 2 * F.col("vg") + F.col("vv")
+    similarity = F.when(rest > 0, dot / (F.sqrt(F.col("vv")) * F.sqrt(rest))).otherwise(F.lit(0.0))
+    return per_name.select("folded", "name", similarity.cast("double").alias("similarity"))
+
+
 def entry_key(name: str, text: str) -> F.Column:
     """A 256-bit digest identifying an exact ``(name, text)`` pair.
 

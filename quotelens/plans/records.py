@@ -250,6 +250,44 @@ def feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def author_name_merge_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spellings of one author name (case, surrounding spaces) with evidence for merging.
+
+    Per spelling: its quotes and the cosine similarity of its word counts
+    with the other spellings' combined counts.  A high similarity supports
+    filing the spellings under one author.
+    """
+    from quotelens.operators.duplicates import fold_name, variant_similarity
+
+    records = valid_quote_records(spark, base_dir, "name", "text")
+    quotes = C.quote_counts(records).withColumnRenamed("n", "quotes")
+    folded_quotes = quotes.select(fold_name(F.col("name")).alias("folded"), "name", "quotes")
+    shared = folded_quotes.groupBy("folded").agg(F.count(F.lit(1)).alias("spellings")).where(
+        F.col("spellings") >= 2
+    )
+    similarity = variant_similarity(_pair_counts(spark, base_dir))
+    return (
+        folded_quotes.join(shared, "folded", "left_semi")
+        .join(similarity, ["folded", "name"], "left")
+        .select(
+            "folded",
+            "name",
+            "quotes",
+            F.coalesce(F.col("similarity"), F.lit(0.0)).alias("similarity"),
+        )
+    )
+
+
+def author_vocabulary_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per author and month of capture: distinct words used and words new to the author."""
+    records = valid_quote_records(spark, base_dir, "name", "text", "captured_at")
+    words = W.author_words(
+        records.withColumn("month", F.date_trunc("month", "captured_at").cast("date")),
+        keep=("name", "month"),
+    )
+    return C.vocabulary_growth(words, period="month")
+
+
 # ---------------------------------------------------------------------------
 # Plain-SQL statements of the results above.
 
@@ -468,3 +506,44 @@ SELECT feed,
        count(*) FILTER (WHERE loaded_at > captured_at + INTERVAL 1 DAY) AS late_loads
 FROM quote_records GROUP BY feed
 """
+
+AUTHOR_NAME_MERGE_CANDIDATES_SQL = (
+    "WITH "
+    + VALID_RECORDS_SQL
+    + """,
+q AS (SELECT name, lower(trim(name, ' ')) AS folded, count(*) AS quotes FROM valid GROUP BY name),
+groups AS (SELECT folded FROM q GROUP BY folded HAVING count(*) >= 2),
+pc AS (SELECT lower(trim(name, ' ')) AS folded, name, word, n FROM pair_counts),
+g AS (SELECT folded, word, sum(n) AS g FROM pc GROUP BY folded, word),
+gg AS (SELECT folded, sum(g * g) AS gg FROM g GROUP BY folded),
+v AS (
+  SELECT pc.folded, pc.name, sum(pc.n * g.g) AS vg, sum(pc.n * pc.n) AS vv
+  FROM pc JOIN g USING (folded, word) GROUP BY pc.folded, pc.name
+),
+sim AS (
+  SELECT v.folded, v.name,
+         CASE WHEN gg.gg - 2 * v.vg + v.vv > 0
+              THEN (v.vg - v.vv) / (sqrt(v.vv) * sqrt(gg.gg - 2 * v.vg + v.vv)) ELSE 0.0 END AS similarity
+  FROM v JOIN gg USING (folded)
+)
+SELECT q.folded, q.name, q.quotes, CAST(coalesce(sim.similarity, 0.0) AS DOUBLE) AS similarity
+FROM q JOIN groups USING (folded) LEFT JOIN sim ON sim.folded = q.folded AND sim.name = q.name"""
+)
+
+AUTHOR_VOCABULARY_GROWTH_SQL = """
+WITH valid AS (
+  SELECT name, text, CAST(date_trunc('month', timezone('UTC', captured_at)) AS DATE) AS month
+  FROM quote_records
+  WHERE name IS NOT NULL AND (length(name) >= 2 OR strlen(name) = 4)
+),
+toks AS (SELECT name, month, unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS token FROM valid),
+kept AS (
+  SELECT DISTINCT name, month, lower(regexp_replace(token, '[^A-Za-z]', '', 'g')) AS word FROM toks
+  WHERE length(lower(regexp_replace(token, '[^A-Za-z]', '', 'g'))) >= 4
+),
+first AS (SELECT name, word, min(month) AS month FROM kept GROUP BY name, word),
+d AS (SELECT name, month, count(*) AS distinct_words FROM kept GROUP BY name, month),
+f AS (SELECT name, month, count(*) AS new_words FROM first GROUP BY name, month)
+SELECT d.name, d.month, d.distinct_words, coalesce(f.new_words, 0) AS new_words
+FROM d LEFT JOIN f USING (name, month)
+"""

@@ -253,3 +253,32 @@ def test_attribution_query_quality(spark, mid_dir):
     accuracy = sum(got[r] == n for r, n in test.items()) / len(test)
     majority = sum(n == train.index[0] for n in test.values()) / len(test)
     assert accuracy >= 2 * majority
+
+
+def test_spelling_similarity_against_the_rest(spark):
+    from quotelens.operators.duplicates import variant_similarity
+
+    # Made-up counts: three spellings of one author and one unrelated author.
+    rows = [
+        ("Ann Lee", "alpha", 3), ("Ann Lee", "beta", 1),
+        ("ann lee", "alpha", 2), ("ann lee", "gamma", 2),
+        (" Ann Lee", "beta", 4),
+        ("Bob", "alpha", 1),
+    ]
+    counts = spark.createDataFrame(rows, "name string, word string, n long")
+    got = {r.name: r.similarity for r in variant_similarity(counts).collect()}
+    vectors = {}
+    for name, word, n in rows:
+        vectors.setdefault(name, {})[word] = n
+    group = ["Ann Lee", "ann lee", " Ann Lee"]
+    assert set(got) == set(group)
+    for name in group:
+        v = vectors[name]
+        rest = {}
+        for other in group:
+            if other != name:
+                for w, n in vectors[other].items():
+                    rest[w] = rest.get(w, 0) + n
+        dot = sum(n * rest.get(w, 0) for w, n in v.items())
+        norm = (sum(n * n for n in v.values()) * sum(n * n for n in rest.values())) ** 0.5
+        assert abs(got[name] - dot / norm) < 1e-12
