@@ -65,6 +65,12 @@ def near_duplicate_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.near_duplicate_quotes(valid.select("name", "text"))
 
 
+def quote_reuse_across_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quote texts filed under two or more different authors, a sign of misattribution."""
+    valid = L.valid_lines(spread(_lines(spark, base_dir, "file_id", "value")))
+    return D.shared_quotes(valid.select("file_id", "name", "text"))
+
+
 # ---------------------------------------------------------------------------
 # Plain-SQL statements of the results above.
 
@@ -109,3 +115,16 @@ NAME_VARIANT_REPORT_SQL = (
        count(*) AS lines
 FROM valid GROUP BY lower(trim(name, ' ')) HAVING count(DISTINCT name) >= 2"""
 )
+
+QUOTE_REUSE_ACROSS_AUTHORS_SQL = (
+    "WITH "
+    + SPLIT_LINES_SQL
+    + """,
+worded AS (
+  SELECT * FROM valid
+  WHERE len(regexp_extract_all(lower(regexp_replace(text, '[^A-Za-z \\t\\n\\r\\f]', '', 'g')), '[a-z]{4,}')) >= 1
+)
+SELECT text, list(DISTINCT name ORDER BY name COLLATE C) AS authors, count(*) AS lines,
+       count(DISTINCT file_id) AS files
+FROM worded GROUP BY text HAVING count(DISTINCT name) >= 2"""
+)

@@ -282,3 +282,21 @@ def test_spelling_similarity_against_the_rest(spark):
         dot = sum(n * rest.get(w, 0) for w, n in v.items())
         norm = (sum(n * n for n in v.values()) * sum(n * n for n in rest.values())) ** 0.5
         assert abs(got[name] - dot / norm) < 1e-12
+
+
+def test_shared_quotes_across_authors(spark):
+    from quotelens.operators.duplicates import shared_quotes
+
+    # Made-up lines: one quote filed under two authors, in two files.
+    rows = [
+        (1, "Ann", "Words travel further than people"),
+        (2, "Bob", "Words travel further than people"),
+        (2, "Bob", "Words travel further than people"),
+        (1, "Ann", "only ann says this"),
+        (3, "Cy", "..."),
+        (3, "Di", "..."),
+        (3, "Ann", "Words travel further than people "),
+    ]
+    df = spark.createDataFrame(rows, "file_id long, name string, text string")
+    got = [tuple(r) for r in shared_quotes(df).collect()]
+    assert got == [("Words travel further than people", ["Ann", "Bob"], 3, 2)]
