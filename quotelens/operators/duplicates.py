@@ -29,19 +29,16 @@ def shared_quotes(valid: DataFrame, min_words: int = 1) -> DataFrame:
     """``(text, authors, lines, files)`` for quote texts filed under two or more authors.
 
     Texts must hold at least ``min_words`` kept words, so empty or
-    punctuation-only quotes do not tie unrelated authors together.  Lines
-    and files are counted per (text, author) first; the second aggregate
-    sees one row per author of a text.
+    punctuation-only quotes do not tie unrelated authors together.  One
+    aggregate per text; its author set holds distinct names only, and the
+    distinct file count is planned by Spark as a second aggregate over
+    ``(text, file)``.
     """
     worded = valid.where(F.size(kept_words(F.col("text"))) >= min_words)
-    per_author = worded.groupBy("text", "name").agg(
+    grouped = worded.groupBy("text").agg(
+        F.sort_array(F.collect_set("name")).alias("authors"),
         F.count(F.lit(1)).alias("lines"),
-        F.collect_set("file_id").alias("file_ids"),
-    )
-    grouped = per_author.groupBy("text").agg(
-        F.sort_array(F.collect_list("name")).alias("authors"),
-        F.sum("lines").alias("lines"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("file_ids")))).cast("bigint").alias("files"),
+        F.countDistinct("file_id").alias("files"),
     )
     return grouped.where(F.size("authors") >= 2)
 
