@@ -211,3 +211,17 @@ def test_quarantine_table_holds_the_rejected_lines(spark, small_dir, scratch_dir
     assert stored.count() + lines.valid_quote_lines(spark, small_dir).count() == spark.read.parquet(
         os.path.join(small_dir, "quote_lines.parquet")
     ).count()
+
+
+def test_command_line_runs_the_jobs(spark, quote_dir, scratch_dir):
+    from quotelens.__main__ import main
+
+    out = os.path.join(scratch_dir, "cli-qc")
+    main(["--single-file", "quote-counts", quote_dir, out])
+    assert _report_lines(out) == ["Al\t : 3", "Bo\t : 2", "Cy\tx\t : 1", "Di\t : 1", "Ed\t : 1"]
+    profiles = os.path.join(scratch_dir, "cli-profiles")
+    main(["profiles", quote_dir, profiles, "--stages", os.path.join(scratch_dir, "cli-stages"), "--truncate-names"])
+    assert [line.split("\t")[0] for line in _report_lines(profiles)] == ["A=>", "B=>", "D=>", "E=>"]
+    audit = os.path.join(scratch_dir, "cli-audit")
+    main(["audit", quote_dir, audit])
+    assert spark.read.parquet(audit).count() == 9
