@@ -300,3 +300,15 @@ def test_shared_quotes_across_authors(spark):
     df = spark.createDataFrame(rows, "file_id long, name string, text string")
     got = [tuple(r) for r in shared_quotes(df).collect()]
     assert got == [("Words travel further than people", ["Ann", "Bob"], 3, 2)]
+
+
+def test_block_counts_balance_copies_and_tasks():
+    from quotelens.operators.blocks import block_count, self_product_blocks, two_sided_blocks
+
+    assert block_count(0, 100) == 1 and block_count(250, 100) == 3 and block_count(10, 100, 4) == 4
+    assert self_product_blocks(1) == 1 and self_product_blocks(8) == 4
+    left, right = two_sided_blocks(100, 1000, 10**6, 8)
+    # The bigger side is split less, since it is copied once per block of the other.
+    assert left * right >= 8 and left < right
+    left, right = two_sided_blocks(10**9, 10**8, 2 * 10**6, 8)
+    assert left >= 500 and right >= 50
