@@ -52,15 +52,15 @@ def parse_counts_stage(lines: DataFrame, value: str = "value") -> DataFrame:
     rows: entries are not summed here.
     """
     v = F.col(value)
-    name = F.regexp_extract(v, _COUNTS_LINE, 1)
-    word = F.regexp_extract(v, _COUNTS_LINE, 2)
-    digits = F.regexp_extract(v, _COUNTS_LINE, 3)
-    parsed = lines.select(
+    # One regex checks the shape; plain string cuts then take it apart.
+    digits = F.substring_index(v, "\t", -1)
+    head = F.left(v, F.length(v) - F.length(digits) - 1)
+    pair = F.left(head, F.length(head) - len(" : "))
+    word = F.substring_index(pair, "\t", -1)
+    name = F.left(pair, F.length(pair) - F.length(word) - 1)
+    parsed = lines.where(v.rlike(_COUNTS_LINE)).select(
         name.alias("name"),
         word.alias("word"),
         digits.try_cast("bigint").alias("n"),
-        v.rlike(_COUNTS_LINE).alias("_shape"),
     )
-    return parsed.where(
-        F.col("_shape") & F.col("n").isNotNull() & has_two_utf16_units(F.col("name"))
-    ).drop("_shape")
+    return parsed.where(F.col("n").isNotNull() & has_two_utf16_units(F.col("name")))
