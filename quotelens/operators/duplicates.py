@@ -78,7 +78,9 @@ def variant_similarity(counts: DataFrame) -> DataFrame:
         |G - v|^2    = |G|^2 - 2 sum_w n(v, w) G(w) + |v|^2
     """
     folded = materialize(
-        counts.select(fold_name(F.col("name")).alias("folded"), "name", "word", "n")
+        counts.select(
+            fold_name(F.col("name")).alias("folded"), "name", "word", F.col("n").cast("double").alias("n")
+        )
     )
     spellings = folded.groupBy("folded").agg(F.countDistinct("name").alias("spellings"))
     grouped = folded.join(spellings.where(F.col("spellings") >= 2), "folded", "left_semi")
