@@ -10,8 +10,10 @@ checksum files) are skipped.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +31,19 @@ def _file_system(spark: SparkSession, path: str):
 
 
 def qualified_root(spark: SparkSession, path: str) -> str:
-    """The fully qualified form of ``path`` as the file system reports it."""
-    _, qualified = _file_system(spark, path)
+    """The fully qualified form of ``path`` as the file system reports it.
+
+    Without access to the JVM (a remote Spark Connect session) the path is
+    normalized as a URI instead: local paths become absolute ``file:``
+    paths, and ``.`` and ``..`` segments are resolved.
+    """
+    try:
+        _, qualified = _file_system(spark, path)
+    except AttributeError:
+        parsed = urlparse(path)
+        if parsed.scheme and len(parsed.scheme) > 1:
+            return f"{parsed.scheme}://{parsed.netloc}{posixpath.normpath(parsed.path or '/')}".rstrip("/")
+        return "file:" + os.path.abspath(path).rstrip("/")
     return qualified.toString().rstrip("/")
 
 
