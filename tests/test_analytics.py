@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from compare import duck
 from quotelens.operators import sketches as K
 from quotelens.operators import similarity as M
-from quotelens.operators.attribution import predict_authors, train_naive_bayes
+from quotelens.operators.attribution import (
+    predict_authors,
+    predict_by_votes,
+    train_naive_bayes,
+    train_word_votes,
+)
 from quotelens.operators.blocks import local_product, products
 from quotelens.operators.duplicates import near_duplicate_quotes
 from quotelens.operators.words import author_words
@@ -242,6 +247,15 @@ def test_attribution_learns_made_up_authors(spark):
     truth = {str(r[0]): r[1] for r in rows if r[0] % 5 == 0}
     assert first == truth == again
 
+    weights, top_name, top_log_prior = train_word_votes(train, max_authors_per_word=1)
+    assert weights.where(F.col("word").startswith("common")).count() == 0
+    voted = {r.quote: r.name for r in predict_by_votes(words, weights, top_name, top_log_prior).collect()}
+    assert voted == truth
+    # A quote with no informative word falls back to the most frequent author.
+    # Made-up quote of common words only.
+    plain = author_words(spark.createDataFrame([("x", "common01 common02")], "quote string, text string"), keep=("quote",))
+    assert [tuple(r) for r in predict_by_votes(plain, weights, top_name, top_log_prior).collect()] == [("x", top_name)]
+
 
 def test_attribution_query_quality(spark, mid_dir):
     rows = _exact(mid_dir, ", w AS (SELECT DISTINCT row_key FROM kept) SELECT v.record_id, v.name FROM valid v JOIN w USING (row_key)")
