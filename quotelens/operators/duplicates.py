@@ -175,7 +175,9 @@ def near_duplicate_quotes(
         .select(F.col("l.entry").alias("e1"), F.col("r.entry").alias("e2"))
         .distinct()
     )
-    a = sets.select(F.col("entry").alias("e1"), F.col("name"), F.col("text").alias("t1"), F.col("words").alias("w1"))
+    a = sets.select(
+        F.col("entry").alias("e1"), "name", F.col("text").alias("t1"), F.col("words").alias("w1")
+    )
     b = sets.select(F.col("entry").alias("e2"), F.col("text").alias("t2"), F.col("words").alias("w2"))
     pairs = candidates.join(a, "e1").join(b, "e2")
     inter = F.size(F.array_intersect("w1", "w2"))

@@ -28,7 +28,9 @@ from quotelens.functions.text import (
 _COUNTS_LINE = "(?s)^(.*)\\t([a-z]+) : \\t([0-9]+)\\z"
 
 
-def parse_pairs_stage(lines: DataFrame, value: str = "value", min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
+def parse_pairs_stage(
+    lines: DataFrame, value: str = "value", min_length: int = DEFAULT_MIN_LENGTH
+) -> DataFrame:
     """``(name, word)`` from pairs-stage lines; one row per good line.
 
     A line is good when it has a tab, a name of two or more UTF-16 units

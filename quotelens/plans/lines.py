@@ -8,7 +8,6 @@ text; it is valid when it has a tab and a name of two or more UTF-16 units.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelens.operators import duplicates as D
 from quotelens.operators import lines as L
