@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import has_two_utf16_units, kept_words
+from quotelens.functions.time import utc_month, utc_wall_clock
 from quotelens.operators import attribution as A
 from quotelens.operators import cooccurrence as O
 from quotelens.operators import counts as C
@@ -208,7 +209,7 @@ def author_attribution(spark: SparkSession, base_dir: str, folds: int = 5) -> Da
 
 
 def word_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per kept word: when it was first captured and by which author.
+    """Per kept word: when it was first captured (UTC wall clock) and by which author.
 
     Ties on the capture time go to the smaller name.  One aggregate keyed
     by word with a partial step, so a common word costs one row per task.
@@ -221,7 +222,7 @@ def word_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     return first.select(
         "word",
-        F.col("first.captured_at").alias("first_seen"),
+        utc_wall_clock(F.col("first.captured_at")).alias("first_seen"),
         F.col("first.name").alias("first_author"),
         "n",
     )
@@ -239,7 +240,7 @@ def feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
         )
     )
     valid = F.col("name").isNotNull() & has_two_utf16_units(F.col("name"))
-    late = F.col("loaded_at") > F.col("captured_at") + F.expr("INTERVAL 1 DAY")
+    late = F.unix_micros("loaded_at") - F.unix_micros("captured_at") > F.lit(86_400_000_000)
     return rows.groupBy("feed").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(valid, F.lit(1))).alias("valid"),
@@ -280,10 +281,10 @@ def author_name_merge_candidates(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def author_vocabulary_growth(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per author and month of capture: distinct words used and words new to the author."""
+    """Per author and UTC month of capture: distinct words used and words new to the author."""
     records = valid_quote_records(spark, base_dir, "name", "text", "captured_at")
     words = W.author_words(
-        records.withColumn("month", F.date_trunc("month", "captured_at").cast("date")),
+        records.withColumn("month", utc_month("captured_at")),
         keep=("name", "month"),
     )
     return C.vocabulary_growth(words, period="month")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelens.functions.text import DEFAULT_MIN_LENGTH, is_valid_line
+from quotelens.functions.time import utc_date
 from quotelens.operators.lines import split_lines
 from quotelens.operators.records import valid_records
 from quotelens.operators.words import author_words
@@ -102,8 +103,8 @@ def daily_word_count_stream(
     min_length: int = DEFAULT_MIN_LENGTH,
     **kwargs,
 ) -> StreamingQuery:
-    """Word counts per calendar day of capture (session time zone), however late a row loads."""
-    valid = valid_records(records).select(F.to_date(time_column).alias("day"), "text")
+    """Word counts per UTC calendar day of capture, however late a row loads."""
+    valid = valid_records(records).select(utc_date(time_column).alias("day"), "text")
     rows = author_words(valid, keep=("day",), min_length=min_length)
     return start_counting(rows, ["day", "word"], table_path, checkpoint_path, **kwargs)
 

@@ -98,3 +98,19 @@ def test_landing_folder_reads_each_file_once(spark, scratch_dir):
     _run(start())
     got = {r.word: r.n for r in S.read_counts(spark, table, ["word"]).collect()}
     assert got == {"first": 1, "words": 2, "here": 1, "more": 1}
+
+
+def test_days_and_months_are_utc_whatever_the_session_zone(spark, small_dir):
+    from quotelens.plans import records
+
+    def snapshot():
+        first = sorted(tuple(r) for r in records.word_first_seen(spark, small_dir).collect())
+        growth = sorted(tuple(r) for r in records.author_vocabulary_growth(spark, small_dir).collect())
+        return first, growth
+
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert snapshot() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
