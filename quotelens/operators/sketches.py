@@ -62,13 +62,15 @@ def approx_words_per_quote_quantiles(
     df: DataFrame,
     name: str = "name",
     text: str = "text",
-    accuracy: int = 10000,
+    accuracy: int = 1000,
     min_length: int = DEFAULT_MIN_LENGTH,
 ) -> DataFrame:
     """``(name, p50, p90)``: approximate median and 90th percentile of kept words per quote.
 
-    The rank error is at most ``1 / accuracy`` of the author's quotes.
-    Every record counts; a null text has 0 words.
+    The rank error is at most ``1 / accuracy`` of the author's quotes
+    (0.1% by default), and each author's summary holds on the order of
+    ``accuracy`` entries however many quotes the author has.  Every record
+    counts; a null text has 0 words.
     """
     per_quote = df.select(F.col(name).alias("name"), word_count_expr(text, min_length).alias("k"))
     q = F.percentile_approx("k", [0.5, 0.9], accuracy)
