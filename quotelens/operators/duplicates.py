@@ -132,10 +132,11 @@ def near_duplicate_quotes(
     keeps every join key small even for a prolific author.  A length
     filter and the exact Jaccard test then settle each candidate.
     """
+    # De-duplicate by aggregate before tokenizing, so each distinct text is
+    # cut into words once (a filter on the words is not pushed below it).
+    distinct_entries = entries.groupBy("name", "text").agg(F.count(F.lit(1)).alias("_copies"))
     sets = (
-        entries.select("name", "text")
-        .distinct()
-        .select(
+        distinct_entries.select(
             "name",
             "text",
             F.array_distinct(kept_words(F.col("text"), min_length)).alias("words"),
