@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelens.operators import duplicates as D
 from quotelens.operators import lines as L
 from quotelens.plans.tables import spread, table
+from quotelens.session import shared_folder
 
 
 def _lines(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -46,6 +47,11 @@ def quarantine_rejected_lines(
     return spark.read.parquet(quarantine_path)
 
 
+def quarantined_quote_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rejected lines, stored in a new quarantine table under the shared checkpoint folder."""
+    return quarantine_rejected_lines(spark, base_dir, shared_folder(spark, "quarantine"))
+
+
 def repeated_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact (name, text) pairs on two or more valid lines, with copies and files."""
     valid = L.valid_lines(spread(_lines(spark, base_dir, "file_id", "value")))

@@ -7,6 +7,8 @@ every executor, so a lost executor never takes the result with it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,6 +26,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return materialized
 
 
+def shared_folder(spark: SparkSession, label: str) -> str:
+    """A fresh path under the session's checkpoint folder for a job's own tables.
+
+    The checkpoint folder is the one the cluster names in
+    ``spark.checkpoint.dir``, reachable from every executor.
+    """
+    root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; pass an explicit path or set it to a shared folder"
+        )
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
 def build_session(master: str | None = None, app_name: str = "quotelens") -> SparkSession:
     """A session with the settings these jobs are written for.
 

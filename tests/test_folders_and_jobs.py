@@ -225,3 +225,11 @@ def test_command_line_runs_the_jobs(spark, quote_dir, scratch_dir):
     audit = os.path.join(scratch_dir, "cli-audit")
     main(["audit", quote_dir, audit])
     assert spark.read.parquet(audit).count() == 9
+
+
+def test_quarantine_under_the_shared_folder(spark, small_dir):
+    from quotelens.plans import lines
+
+    stored = lines.quarantined_quote_lines(spark, small_dir)
+    assert stored.count() == lines.rejected_quote_lines(spark, small_dir).count()
+    assert spark.sparkContext.getCheckpointDir().rstrip("/") in stored.inputFiles()[0]
