@@ -232,4 +232,5 @@ def test_quarantine_under_the_shared_folder(spark, small_dir):
 
     stored = lines.quarantined_quote_lines(spark, small_dir)
     assert stored.count() == lines.rejected_quote_lines(spark, small_dir).count()
-    assert spark.sparkContext.getCheckpointDir().rstrip("/") in stored.inputFiles()[0]
+    shared = spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[-1]
+    assert f"/{shared}/quarantine-" in stored.inputFiles()[0]
