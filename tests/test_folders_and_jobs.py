@@ -234,3 +234,16 @@ def test_quarantine_under_the_shared_folder(spark, small_dir):
     assert stored.count() == lines.rejected_quote_lines(spark, small_dir).count()
     shared = spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[-1]
     assert f"/{shared}/quarantine-" in stored.inputFiles()[0]
+
+
+def test_column_parameters_on_another_table(spark, small_dir):
+    from quotelens.operators import counts as C
+    from quotelens.operators import words as W
+
+    turns = spark.read.parquet(os.path.join(small_dir, "conversations.parquet")).select("role", "text")
+    by_role = C.author_word_counts(turns, name="role", text="text")
+    fused = W.author_words(turns, text="text", keep=("role",)).groupBy("role").count()
+    assert {r.name: r.n for r in by_role.groupBy("name").agg(F.sum("n").alias("n")).collect()} == {
+        r.role: r["count"] for r in fused.collect()
+    }
+    assert C.quote_counts(turns, name="role").agg(F.sum("n")).first()[0] == turns.count()
