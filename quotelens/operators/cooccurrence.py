@@ -9,19 +9,48 @@ from quotelens.functions.text import DEFAULT_MIN_LENGTH, kept_words
 
 
 def word_cooccurrence(
-    df: DataFrame, text: str = "text", min_length: int = DEFAULT_MIN_LENGTH
+    df: DataFrame,
+    text: str = "text",
+    min_length: int = DEFAULT_MIN_LENGTH,
+    chunk: int = 256,
 ) -> DataFrame:
     """``(w1, w2, quotes)``: records whose word set holds both words, ``w1 < w2``.
 
-    Each record's distinct words are sorted once; each word is paired with
-    the words after it by two nested explodes, so pairs stream out one at a
-    time instead of building a quadratic array in one row.  The count is a
-    hash aggregate with a map-side partial step, so a common pair costs one
-    row per task in the shuffle.  Every record counts, however long.
+    A record with ``d`` distinct words has ``d (d - 1) / 2`` pairs, so a
+    few very long quotes can hold most of the pairs of a whole table.  To
+    keep them from landing in one task, each record's sorted word set is
+    cut into chunks of ``chunk`` words; one row is made per pair of chunks
+    (a chunk with itself included), those rows are spread round-robin over
+    all tasks, and only then expanded into word pairs.  No row expands into
+    more than ``chunk * chunk`` pairs, and the rows moved stay small: about
+    ``d * d / chunk`` words for a long record, its own words for a short
+    one.  The count is a hash aggregate with a map-side partial step, so a
+    common pair costs one row per task in the shuffle.  Every record counts,
+    however long.
     """
-    sets = df.select(F.array_sort(F.array_distinct(kept_words(text, min_length))).alias("ws"))
-    firsts = sets.select("ws", F.posexplode("ws").alias("i", "w1"))
-    pairs = firsts.select(
-        "w1", F.explode(F.slice("ws", F.col("i") + 2, F.size("ws"))).alias("w2")
+    words = F.array_sort(F.array_distinct(kept_words(text, min_length)))
+    # No filter on the set size: it would make the optimizer tokenize twice.
+    # Empty or one-word sets give one chunk pair and no word pairs.
+    sets = df.select(words.alias("ws"))
+    pieces = F.greatest(F.ceil(F.size("ws") / F.lit(chunk)).cast("int"), F.lit(1))
+    chunked = sets.select(
+        F.transform(
+            F.sequence(F.lit(0), pieces - 1),
+            lambda k: F.slice("ws", k * chunk + 1, chunk),
+        ).alias("chunks")
     )
+    firsts = chunked.select("chunks", F.posexplode("chunks").alias("ci", "a"))
+    chunk_pairs = firsts.select(
+        "a",
+        F.posexplode(F.slice("chunks", F.col("ci") + 1, F.size("chunks"))).alias("offset", "b"),
+    )
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread_pairs = chunk_pairs.repartition(tasks)
+    lefts = spread_pairs.select(
+        "b", (F.col("offset") == 0).alias("same"), F.posexplode("a").alias("i", "w1")
+    )
+    # Within one chunk a word pairs with the words after it; across two
+    # chunks with every word of the later chunk.
+    later = F.when(F.col("same"), F.slice("b", F.col("i") + 2, F.size("b"))).otherwise(F.col("b"))
+    pairs = lefts.select("w1", F.explode(later).alias("w2"))
     return pairs.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("quotes"))

@@ -326,3 +326,21 @@ def test_block_counts_balance_copies_and_tasks():
     assert left * right >= 8 and left < right
     left, right = two_sided_blocks(10**9, 10**8, 2 * 10**6, 8)
     assert left >= 500 and right >= 50
+
+
+def test_cooccurrence_chunks_give_every_pair_once(spark):
+    from quotelens.operators.cooccurrence import word_cooccurrence
+
+    # Made-up records: a long one spanning several chunks, a copy, short ones.
+    long_text = " ".join(f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(23))
+    texts = [long_text, long_text, "alpha beta gamma", "beta beta alpha", "solo", None]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    want = {}
+    for t in texts:
+        ws = sorted(_words(t)) if t else []
+        for i, a in enumerate(ws):
+            for b in ws[i + 1 :]:
+                want[(a, b)] = want.get((a, b), 0) + 1
+    for chunk in (2, 5, 256):
+        got = {(r.w1, r.w2): r.quotes for r in word_cooccurrence(df, chunk=chunk).collect()}
+        assert got == want
