@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -25,8 +26,6 @@ def test_scan_prunes_columns_and_pushes_the_name_filter(spark, small_dir):
 
 
 def test_profiles_count_before_collecting(spark, small_dir):
-    import re
-
     plan = plan_of(records.author_profiles(spark, small_dir))
     # The formatted plan numbers operators from the scan upwards.
     counted = re.search(r"\((\d+)\) HashAggregate[^(]*\nInput[^\n]*\nKeys \[2\]: \[name#\d+, word#\d+\]", plan)
