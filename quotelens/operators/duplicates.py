@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,6 +118,7 @@ def near_duplicate_quotes(
     threshold: float = 0.8,
     min_words: int = 5,
     min_length: int = DEFAULT_MIN_LENGTH,
+    max_group: int = 1000,
 ) -> DataFrame:
     """``(name, text1, text2, jaccard)``: same-author quote pairs with similar word sets.
 
@@ -129,8 +132,17 @@ def near_duplicate_quotes(
     ``>= t`` must share a word among the first ``|S| - ceil(t |S|) + 1``
     words of each (their prefixes).  So candidates come only from an
     equi-join on ``(name, prefix word)``; prefixes hold rare words, which
-    keeps every join key small even for a prolific author.  A length
-    filter and the exact Jaccard test then settle each candidate.
+    keeps join keys small.  A length filter and the exact Jaccard test then
+    settle each candidate.
+
+    A word can still be rare in the corpus yet sit in the prefixes of very
+    many quotes of one author (a catchphrase).  Such a key, holding more
+    than ``max_group`` quotes, is not paired as a whole.  Two qualifying
+    sets share at least two words, and their two smallest shared words lie
+    within prefixes one word longer; so the quotes of a large key are keyed
+    again on ``(name, word, second word)`` for every other word of their
+    longer prefix, and only quotes sharing both words meet.  The search
+    stays exact.
     """
     # De-duplicate by aggregate before tokenizing, so each distinct text is
     # cut into words once (a filter on the words is not pushed below it).
@@ -156,26 +168,46 @@ def near_duplicate_quotes(
     slack = F.lit(1e-9)
     prefix_len = F.col("n_words") - F.ceil(F.lit(threshold) * F.col("n_words") - slack) + 1
     w = Window.partitionBy("entry").orderBy(F.col("df").asc(), F.col("word").asc())
-    prefix = (
+    extended = (
         occurrences.join(rarity, "word")
         .withColumn("pos", F.row_number().over(w))
-        .where(F.col("pos") <= prefix_len)
-        .select("entry", "name", "word", "n_words")
+        .where(F.col("pos") <= prefix_len + 1)
+        .select("entry", "name", "word", "n_words", "pos")
     )
-    left = prefix.alias("l")
-    right = prefix.alias("r")
-    candidates = (
-        left.join(
+    extended = materialize(extended)
+    prefix = extended.where(F.col("pos") <= prefix_len).drop("pos")
+
+    # Re-keying on two words is exact only when qualifying sets share two
+    # or more words.
+    two_words_shared = math.ceil(threshold * min_words - 1e-9) >= 2
+    if two_words_shared:
+        sizes = prefix.groupBy("name", "word").agg(F.count(F.lit(1)).alias("size"))
+        large = sizes.where(F.col("size") > max_group).select("name", "word")
+        small_keys = prefix.join(large, ["name", "word"], "left_anti")
+        members = prefix.join(large, ["name", "word"], "left_semi")
+        seconds = extended.select("entry", F.col("word").alias("second"))
+        large_keys = (
+            members.join(seconds, "entry")
+            .where(F.col("second") != F.col("word"))
+            .select("entry", "name", F.concat_ws("\t", "word", "second").alias("word"), "n_words")
+        )
+        keyed = small_keys.unionByName(large_keys)
+    else:
+        keyed = prefix
+
+    def pairs_sharing(keys: DataFrame) -> DataFrame:
+        left = keys.alias("l")
+        right = keys.alias("r")
+        return left.join(
             right,
             (F.col("l.name") == F.col("r.name"))
             & (F.col("l.word") == F.col("r.word"))
             & (F.col("l.entry") < F.col("r.entry"))
             & (F.col("r.n_words") >= F.lit(threshold) * F.col("l.n_words") - slack)
             & (F.col("l.n_words") >= F.lit(threshold) * F.col("r.n_words") - slack),
-        )
-        .select(F.col("l.entry").alias("e1"), F.col("r.entry").alias("e2"))
-        .distinct()
-    )
+        ).select(F.col("l.entry").alias("e1"), F.col("r.entry").alias("e2"))
+
+    candidates = pairs_sharing(keyed).distinct()
     a = sets.select(
         F.col("entry").alias("e1"), "name", F.col("text").alias("t1"), F.col("words").alias("w1")
     )

@@ -206,6 +206,32 @@ def test_near_duplicates_exact_at_the_boundary(spark):
     assert all(abs(got[k] - want[k]) < 1e-15 for k in want)
 
 
+def test_near_duplicates_with_a_catchphrase_in_many_quotes(spark):
+    import random as _random
+
+    rng = _random.Random(4)
+    vocab = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(100)]
+    # Made-up quotes: another author uses the shared vocabulary so often that
+    # Ann's catchphrase is the rarest word of every one of her quotes.
+    rows = [("Bob", " ".join(rng.sample(vocab, 12))) for _ in range(600)]
+    for i in range(40):
+        words = rng.sample(vocab, rng.randint(5, 9)) + ["zorblax"]
+        rows.append(("Ann", " ".join(words)))
+        if i % 4 == 0:
+            rows.append(("Ann", " ".join(words[:-2] + words[-1:])))  # a cut copy
+            rows.append(("Ann", " ".join(reversed(words)) + "!"))  # a re-punctuated copy
+    df = spark.createDataFrame(rows, "name string, text string")
+    want = set()
+    for (n1, t1), (n2, t2) in itertools.combinations(set(rows), 2):
+        s1, s2 = _words(t1), _words(t2)
+        if n1 == n2 and t1 != t2 and len(s1) >= 5 and len(s2) >= 5 and len(s1 & s2) / len(s1 | s2) >= 0.8:
+            want.add((n1, *sorted((t1, t2), key=lambda x: x.encode())))
+    assert any(n == "Ann" for n, _, _ in want)
+    for max_group in (3, 1000):
+        got = {(r.name, r.text1, r.text2) for r in near_duplicate_quotes(df, max_group=max_group).collect()}
+        assert got == want
+
+
 def test_near_duplicate_query_brute_force(spark, mid_dir):
     ql = pd.read_parquet(f"{mid_dir}/quote_lines.parquet")
     entries = set()
@@ -226,6 +252,12 @@ def test_near_duplicate_query_brute_force(spark, mid_dir):
                 want.add((name, *sorted((t1, t2), key=lambda s: s.encode())))
     got = {(r.name, r.text1, r.text2) for r in lines.near_duplicate_quotes(spark, mid_dir).collect()}
     assert got == want
+    from quotelens.operators.lines import valid_lines
+    from quotelens.plans.tables import table
+
+    entries = valid_lines(table(spark, mid_dir, "quote_lines").select("value")).select("name", "text")
+    small_groups = {(r.name, r.text1, r.text2) for r in near_duplicate_quotes(entries, max_group=2).collect()}
+    assert small_groups == want
 
 
 def test_attribution_learns_made_up_authors(spark):
