@@ -138,11 +138,12 @@ def near_duplicate_quotes(
     A word can still be rare in the corpus yet sit in the prefixes of very
     many quotes of one author (a catchphrase).  Such a key, holding more
     than ``max_group`` quotes, is not paired as a whole.  Two qualifying
-    sets share at least two words, and their two smallest shared words lie
-    within prefixes one word longer; so the quotes of a large key are keyed
-    again on ``(name, word, second word)`` for every other word of their
-    longer prefix, and only quotes sharing both words meet.  The search
-    stays exact.
+    sets share at least ``ceil(t * min_words)`` words, and their k smallest
+    shared words lie within prefixes k - 1 words longer; so the quotes of a
+    large key are keyed again on the key plus each later word of their
+    longer prefix, and only quotes sharing all those words meet.  This
+    repeats while keys stay large, up to the guaranteed overlap.  The
+    search stays exact.
     """
     # De-duplicate by aggregate before tokenizing, so each distinct text is
     # cut into words once (a filter on the words is not pushed below it).
@@ -168,32 +169,51 @@ def near_duplicate_quotes(
     slack = F.lit(1e-9)
     prefix_len = F.col("n_words") - F.ceil(F.lit(threshold) * F.col("n_words") - slack) + 1
     w = Window.partitionBy("entry").orderBy(F.col("df").asc(), F.col("word").asc())
+    # Qualifying sets share at least this many words, and their k smallest
+    # shared words lie within prefixes k - 1 words longer.
+    shared_at_least = max(1, math.ceil(threshold * min_words - 1e-9))
     extended = (
         occurrences.join(rarity, "word")
         .withColumn("pos", F.row_number().over(w))
-        .where(F.col("pos") <= prefix_len + 1)
-        .select("entry", "name", "word", "n_words", "pos")
+        .withColumn("prefix_len", prefix_len)
+        .where(F.col("pos") <= F.col("prefix_len") + shared_at_least - 1)
+        .select("entry", "name", "word", "n_words", "pos", "prefix_len")
     )
     extended = materialize(extended)
-    prefix = extended.where(F.col("pos") <= prefix_len).drop("pos")
-
-    # Re-keying on two words is exact only when qualifying sets share two
-    # or more words.
-    two_words_shared = math.ceil(threshold * min_words - 1e-9) >= 2
-    if two_words_shared:
-        sizes = prefix.groupBy("name", "word").agg(F.count(F.lit(1)).alias("size"))
-        large = sizes.where(F.col("size") > max_group).select("name", "word")
-        small_keys = prefix.join(large, ["name", "word"], "left_anti")
-        members = prefix.join(large, ["name", "word"], "left_semi")
-        seconds = extended.select("entry", F.col("word").alias("second"))
-        large_keys = (
-            members.join(seconds, "entry")
-            .where(F.col("second") != F.col("word"))
-            .select("entry", "name", F.concat_ws("\t", "word", "second").alias("word"), "n_words")
+    level = extended.where(F.col("pos") <= F.col("prefix_len")).select(
+        "entry", "name", F.col("word").alias("key"), "n_words", "pos", "prefix_len"
+    )
+    settled = []
+    for depth in range(1, shared_at_least + 1):
+        sizes = level.groupBy("name", "key").agg(F.count(F.lit(1)).alias("size"))
+        large = sizes.where(F.col("size") > max_group).select("name", "key")
+        if depth == shared_at_least or large.limit(1).count() == 0:
+            settled.append(level)
+            break
+        settled.append(level.join(large, ["name", "key"], "left_anti"))
+        members = level.join(large, ["name", "key"], "left_semi")
+        later = extended.select(
+            "entry", F.col("word").alias("next_word"), F.col("pos").alias("next_pos")
+        )
+        level = materialize(
+            members.join(later, "entry")
+            .where(
+                (F.col("next_pos") > F.col("pos"))
+                & (F.col("next_pos") <= F.col("prefix_len") + depth)
+            )
+            .select(
+                "entry",
+                "name",
+                F.concat_ws("\t", "key", "next_word").alias("key"),
+                "n_words",
+                F.col("next_pos").alias("pos"),
+                "prefix_len",
+            )
         )
-        keyed = small_keys.unionByName(large_keys)
-    else:
-        keyed = prefix
+    keyed = settled[0]
+    for part in settled[1:]:
+        keyed = keyed.unionByName(part)
+    keyed = keyed.select("entry", "name", F.col("key").alias("word"), "n_words")
 
     def pairs_sharing(keys: DataFrame) -> DataFrame:
         left = keys.alias("l")

@@ -215,7 +215,7 @@ def test_near_duplicates_with_a_catchphrase_in_many_quotes(spark):
     # Ann's catchphrase is the rarest word of every one of her quotes.
     rows = [("Bob", " ".join(rng.sample(vocab, 12))) for _ in range(600)]
     for i in range(40):
-        words = rng.sample(vocab, rng.randint(5, 9)) + ["zorblax"]
+        words = rng.sample(vocab, rng.randint(5, 9)) + ["quuxly", "zorblax"]
         rows.append(("Ann", " ".join(words)))
         if i % 4 == 0:
             rows.append(("Ann", " ".join(words[:-2] + words[-1:])))  # a cut copy
@@ -227,7 +227,7 @@ def test_near_duplicates_with_a_catchphrase_in_many_quotes(spark):
         if n1 == n2 and t1 != t2 and len(s1) >= 5 and len(s2) >= 5 and len(s1 & s2) / len(s1 | s2) >= 0.8:
             want.add((n1, *sorted((t1, t2), key=lambda x: x.encode())))
     assert any(n == "Ann" for n, _, _ in want)
-    for max_group in (3, 1000):
+    for max_group in (1, 3, 1000):
         got = {(r.name, r.text1, r.text2) for r in near_duplicate_quotes(df, max_group=max_group).collect()}
         assert got == want
 
