@@ -376,3 +376,14 @@ def test_cooccurrence_chunks_give_every_pair_once(spark):
     for chunk in (2, 5, 256):
         got = {(r.w1, r.w2): r.quotes for r in word_cooccurrence(df, chunk=chunk).collect()}
         assert got == want
+
+
+def test_local_product_with_a_tight_memory_cap():
+    rng = np.random.default_rng(12)
+    dense_l = (rng.random((40, 300)) < 0.4) * rng.random((40, 300))
+    dense_r = (rng.random((3, 300)) < 0.9) * rng.random((3, 300))
+    lk, lw = np.nonzero(dense_l)
+    rk, rw = np.nonzero(dense_r)
+    for cap in (0, 50, 10**9):
+        got = local_product(lk, lw, dense_l[lk, lw], rk, rw, dense_r[rk, rw], 40, 3, 300, max_cells=cap)
+        assert np.allclose(got, dense_l @ dense_r.T)
