@@ -133,3 +133,23 @@ SELECT text, list(DISTINCT name ORDER BY name COLLATE C) AS authors, count(*) AS
        count(DISTINCT file_id) AS files
 FROM worded GROUP BY text HAVING count(DISTINCT name) >= 2"""
 )
+
+NEAR_DUPLICATE_QUOTES_SQL = (
+    "WITH "
+    + SPLIT_LINES_SQL
+    + """,
+entries AS (
+  SELECT DISTINCT name, text,
+         list_distinct(regexp_extract_all(
+           lower(regexp_replace(text, '[^A-Za-z \\t\\n\\r\\f]', '', 'g')), '[a-z]{4,}')) AS words
+  FROM valid
+),
+sets AS (SELECT * FROM entries WHERE len(words) >= 5),
+scored AS (
+  SELECT a.name, a.text AS text1, b.text AS text2,
+         CAST(len(list_intersect(a.words, b.words)) AS DOUBLE)
+           / (len(a.words) + len(b.words) - len(list_intersect(a.words, b.words))) AS jaccard
+  FROM sets a JOIN sets b ON a.name = b.name AND a.text < b.text
+)
+SELECT name, text1, text2, jaccard FROM scored WHERE jaccard >= 0.8"""
+)
