@@ -8,6 +8,8 @@
   never starts.  Each phase reads the previous stage back from disk, so the
   lineage is cut at every stage and a stopped run can resume from either
   stage with :func:`resume_from_pairs` or :func:`resume_from_counts`.
+* :func:`run_profiles` - the profile report as one plan, keeping the
+  stages only when asked to.
 * :func:`folder_audit` - per file: skipped or not, lines, valid and
   rejected lines, before any job runs.
 
