@@ -549,3 +549,26 @@ f AS (SELECT name, month, count(*) AS new_words FROM first GROUP BY name, month)
 SELECT d.name, d.month, d.distinct_words, coalesce(f.new_words, 0) AS new_words
 FROM d LEFT JOIN f USING (name, month)
 """
+
+AUTHOR_SIMILARITY_GROUPS_SQL = (
+    "WITH RECURSIVE "
+    + VALID_RECORDS_SQL
+    + """,
+norms AS (SELECT name, sqrt(sum(CAST(n AS DOUBLE) * n)) AS norm FROM pair_counts GROUP BY name),
+dots AS (
+  SELECT a.name AS a, b.name AS b, sum(CAST(a.n AS DOUBLE) * b.n) AS dot
+  FROM pair_counts a JOIN pair_counts b ON a.word = b.word AND a.name < b.name
+  GROUP BY a.name, b.name
+),
+edges AS (
+  SELECT d.a, d.b FROM dots d JOIN norms na ON na.name = d.a JOIN norms nb ON nb.name = d.b
+  WHERE d.dot / (na.norm * nb.norm) >= 0.5 - 1e-12
+),
+links AS (SELECT a AS src, b AS dst FROM edges UNION ALL SELECT b AS src, a AS dst FROM edges),
+reach(name, grp) AS (
+  SELECT name, name FROM norms
+  UNION
+  SELECT l.dst, r.grp FROM reach r JOIN links l ON l.src = r.name
+)
+SELECT name, min(grp COLLATE C) AS "group" FROM reach GROUP BY name"""
+)
