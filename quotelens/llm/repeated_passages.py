@@ -6,10 +6,10 @@ whose place in the text, modulo 21, is in a difference cover.  Any two places
 have cover positions at one same distance of at most 20 words after them, so two
 equal 35-word windows hold an equal pair of these anchors at the same place.
 
-1. Anchors are counted; those that occur more than once go into a bit table of
+1. Anchors are counted; those that occur more than once go into a Bloom filter of
    fixed size.
 2. Each window around such an anchor is extended to its 35 words, hashed and
-   counted exactly.  A false hit of the table costs one more count, never a
+   counted exactly.  A false hit of the filter costs one more count, never a
    wrong removal.
 3. Windows that turn out to occur once are sent back to their texts; all words
    of the other windows go.
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.llm.language_model import tally
-from quotelens.llm.word_hashes import Words, run_hashes, worded_slices
+from quotelens.llm.word_hashes import Words, mix, run_hashes, worded_slices
 
 WINDOW_WORDS = 35
 PERIOD = 21
@@ -34,6 +34,7 @@ ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
 # 32 MiB.  A fuller table lets more windows through to the exact count.
 TABLE_BITS = 28
 TABLE_PARTS = 256
+TABLE_PROBES = 3
 
 _IS_COVER = np.isin(np.arange(PERIOD), COVER)
 
@@ -45,12 +46,17 @@ def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return first[at_cover], hashes[at_cover]
 
 
-def _place(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> np.uint64(64 - TABLE_BITS)
+def _places(hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes and bits of the table that stand for each hash, all in the stretch of its first eight bits."""
+    width = TABLE_BITS - 8
+    stretch, mixed = hashes >> np.uint64(56) << np.uint64(width), mix(hashes)
+    for i in range(TABLE_PROBES):
+        place = stretch | (mixed >> np.uint64(i * width)) & np.uint64((1 << width) - 1)
+        yield place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8)
 
 
 def repeated_anchor_table(texts: DataFrame) -> np.ndarray:
-    """A bit for each hash prefix that an anchor occurring more than once has.
+    """A Bloom filter of the anchors that occur more than once.
 
     Each task builds its own stretch of the table, so no more than the table
     itself reaches the driver.
@@ -64,12 +70,12 @@ def repeated_anchor_table(texts: DataFrame) -> np.ndarray:
 
     def stretch(key: tuple, group: pa.Table) -> pa.Table:
         bits = np.zeros(size // TABLE_PARTS, dtype=np.uint8)
-        place = _place(group.column("key").to_numpy().view(np.uint64)) % np.uint64(8 * len(bits))
-        np.bitwise_or.at(bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+        for place, bit in _places(group.column("key").to_numpy().view(np.uint64)):
+            np.bitwise_or.at(bits, place % np.uint64(len(bits)), bit)
         return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "bits": [bits.tobytes()]})
 
     counts = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    part = F.shiftrightunsigned("key", 64 - (TABLE_PARTS - 1).bit_length()).cast("int")
+    part = F.shiftrightunsigned("key", 56).cast("int")
     repeated = counts.where("n > 1").select(part.alias("part"), "key")
     built = repeated.groupBy("part").applyInArrow(stretch, "part int, bits binary")
     table = np.zeros((TABLE_PARTS, size // TABLE_PARTS), dtype=np.uint8)
@@ -81,8 +87,10 @@ def repeated_anchor_table(texts: DataFrame) -> np.ndarray:
 def candidate_windows(words: Words, table: np.ndarray) -> np.ndarray:
     """First words of the 35-word windows that hold an anchor found in ``table``."""
     first, hashes = anchors(words)
-    place = _place(hashes)
-    first = first[(table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+    found = np.ones(len(first), dtype=bool)
+    for place, bit in _places(hashes):
+        found &= (table[place] & bit) != 0
+    first = first[found]
     begin = words.bounds[words.texts()[first]]
     steps = np.zeros(len(words.hashes) + 1, dtype=np.int64)
     np.add.at(steps, np.maximum(first - PERIOD + 1, begin), 1)
