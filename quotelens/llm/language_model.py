@@ -124,7 +124,7 @@ class LanguageModel:
         return np.logaddexp(free * np.log(10), bound * np.log(10)) / np.log(10) - np.log10(2)
 
 
-def tally(parts: Iterator[np.ndarray], size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def tally(parts: Iterator[np.ndarray], size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """``(key, n)`` batches that add up to how often each key occurs in ``parts``."""
     keys, counts, held = [], [], 0
 

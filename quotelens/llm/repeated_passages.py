@@ -133,6 +133,15 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
                 single = batch.column("single")[start:end]
                 yield _kept(batch.column("doc_id")[start:end], single, words, candidate_windows(words, shared.value))
 
+    def keep_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end, words in worded_slices(batch.column("text"), fold_case=False):
+                whole = np.ones(end - start, dtype=bool)
+                whole[words.texts()[candidate_windows(words, shared.value)]] = False
+                single = pa.nulls(end - start, pa.list_(pa.int64()))
+                kept = _kept(batch.column("doc_id")[start:end], single, words, np.zeros(0, dtype=np.int64))
+                yield kept.filter(pa.array(whole))
+
     @F.arrow_udf("boolean")
     def touched(column: pa.Array) -> pa.Array:
         found = np.zeros(len(column), dtype=bool)
@@ -154,11 +163,10 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
         .agg(F.collect_list("first").alias("single"))
         .withColumnsRenamed({"doc_id": "single_id", "text_key": "single_key"})
     )
-    marked = keyed.withColumn("touched", touched("text"))
     same = F.col("doc_id").eqNullSafe(F.col("single_id")) & (F.col("text_key") == F.col("single_key"))
-    some = marked.where("touched").join(single, same, "left").select("doc_id", "text", "single")
-    none = marked.where("NOT touched").select("doc_id", "text", F.lit(None).cast("array<long>").alias("single"))
-    return some.unionByName(none).mapInArrow(keep, "doc_id long, n_words long, n_removed long, text string")
+    some = keyed.where(touched("text")).join(single, same, "left").select("doc_id", "text", "single")
+    fields = "doc_id long, n_words long, n_removed long, text string"
+    return some.mapInArrow(keep, fields).unionByName(texts.mapInArrow(keep_whole, fields))
 
 
 def _kept(ids: pa.Array, single: pa.Array, words: Words, candidates: np.ndarray) -> pa.RecordBatch:

@@ -19,7 +19,7 @@ import pyarrow as pa
 
 # Texts are hashed in slices of about this many bytes, so that the temporary
 # arrays stay small; a longer text is one slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
