@@ -23,7 +23,7 @@ TOXIC_SCORE = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.7, learnt from the labelled ones among them."""
     labels = table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train(docs, labels)
     return docs.where(toxicity_score(model, F.col("text")) < TOXIC_SCORE)
 
 

@@ -32,7 +32,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "text", F.coalesce(remainder == 1, F.lit(False)).alias("held_out")
     )
     labels = table(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = train(documents.where("NOT held_out").join(labels, "doc_id"))
+    model = train(documents.where("NOT held_out"), labels)
     scored = documents.select("doc_id", "held_out", toxicity_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

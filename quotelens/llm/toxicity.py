@@ -185,30 +185,24 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 8, rate: float = 0.005
 
 
 def train(
-    labelled: DataFrame,
-    text: str = "text",
-    label: str = "toxic",
-    order: str = "doc_id",
-    max_rows: int = 8_000,
-    max_bytes: int = 24_000_000,
+    documents: DataFrame, labels: DataFrame, max_rows: int = 8_000, max_bytes: int = 24_000_000
 ) -> ToxicityModel:
-    """Fit a model on ``labelled`` rows, or on an even sample of them when they exceed a bound.
+    """Fit a model on labelled documents, or on an even sample of them when they exceed a bound.
 
-    Rows whose label is neither 0 nor 1 are left out.  A row is in the sample if
-    the hash of its ``order`` value falls under the share that keeps the
-    expected sample within ``max_rows`` rows and ``max_bytes`` bytes of text;
-    the texts in it are whole.
+    ``documents`` has ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``toxic``; rows
+    with another label than 0 or 1 are left out.  A document is in the sample if the
+    hash of its ``doc_id`` falls under the share that keeps the expected sample
+    within ``max_rows`` rows and ``max_bytes`` bytes of text; the texts in it are
+    whole.  Only the texts of the sample are moved.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(
-        F.coalesce(F.col(text), F.lit("")).alias("text"),
-        F.col(label).cast("int").alias("label"),
-        F.pmod(F.xxhash64(F.col(order)), F.lit(1_000_000)).alias("draw"),
-    )
-    found = rows.agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("label"))
+    sizes = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+    found = sizes.join(labels, "doc_id").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).first()
     share = min(1.0, max_rows / max(found["n"], 1), max_bytes / max(found["bytes"] or 0, 1))
-    sample = rows.where(F.col("draw") < int(share * 1_000_000)).orderBy("draw", "text", "label").toArrow()
-    texts = sample["text"].combine_chunks()
-    return fit(texts, sample["label"].to_numpy())
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    texts = documents.where(drawn).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sample = texts.join(labels.where(drawn), "doc_id").orderBy("doc_id", "text", "label").toArrow()
+    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
