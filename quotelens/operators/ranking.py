@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from quotelens.session import materialize
 
+# Logarithms of scores that agree to this many decimals are equal.
+TIE_DECIMALS = 12
+
 
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """``(rank, word, n)``: the k most used words, ties by word bytes."""
@@ -52,6 +55,8 @@ def distinctive_words(counts: DataFrame, k: int = 5) -> DataFrame:
             (F.col("n") / F.col("t") * F.log(authors / F.col("df"))).alias("score"),
         )
     )
-    w = Window.partitionBy("name").orderBy(F.col("score").desc(), F.col("word").asc())
+    # Scores equal up to rounding are ties.
+    level = F.when(F.col("score") > 0, F.round(F.log("score"), TIE_DECIMALS))
+    w = Window.partitionBy("name").orderBy(level.desc_nulls_last(), F.col("word").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("name", F.col("rank").cast("int"), "word", "score")

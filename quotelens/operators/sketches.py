@@ -16,13 +16,11 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import DEFAULT_MIN_LENGTH, word_count_expr
 from quotelens.operators.words import author_words
-from quotelens.session import materialize
 
 
 def approx_vocabulary_size(
@@ -81,44 +79,6 @@ def approx_words_per_quote_quantiles(
     )
 
 
-def _misra_gries(counters: int):
-    def summarize(batches):
-        total = 0
-        counts: pd.Series | None = None
-        for batch in batches:
-            total += len(batch)
-            local = batch["word"].value_counts()
-            counts = local if counts is None else counts.add(local, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = _shrink(counts, counters)
-        if counts is None:
-            counts = pd.Series(dtype="int64")
-        counts = _shrink(counts, counters)
-        out = pd.DataFrame(
-            {"word": counts.index.astype(object), "n": counts.to_numpy(dtype="int64")}
-        )
-        # One extra row carries the task's total occurrences.
-        out = pd.concat(
-            [out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True
-        )
-        yield out
-
-    return summarize
-
-
-def _shrink(counts: pd.Series, counters: int) -> pd.Series:
-    """Subtract the (k+1)-th largest count from all counters and keep the positive ones.
-
-    Each shrink lowers every counter by at most ``total / (k + 1)`` in sum
-    over the shrinks of one task, the Misra-Gries guarantee.
-    """
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(
     words: DataFrame,
     support: float = 0.001,
@@ -127,21 +87,16 @@ def heavy_hitters(
 ) -> DataFrame:
     """``(word, n)``: every word making up at least ``support`` of all occurrences.
 
-    Each task summarizes its words with at most ``k = ceil(2 / error)``
-    counters; the summaries are summed by word in one shuffle.  A merged
-    counter undercounts its word by at most ``error / 2`` of all
-    occurrences, so reporting counters of at least
-    ``(support - error / 2) * N`` returns every word at ``support`` and no
-    word below ``support - error``, each with ``n`` within ``error * N``.
-    The summaries are materialized once so the total ``N`` and the counters come
-    from one pass over the words.
+    Spark's frequent-items sketch overcounts a word by at most ``3.5 / m`` of all
+    occurrences, where ``m`` is the size of its table, a power of two of which three
+    quarters are used.  ``m`` is chosen so that this is within ``error``: no word at
+    ``support`` is missed and none below ``support - error`` is reported.
     """
-    counters = math.ceil(2 / error)
-    summaries = words.select(F.col(word).alias("word")).mapInPandas(
-        _misra_gries(counters), "word string, n long"
+    table = 1 << math.ceil(math.log2(3.5 / error))
+    most = math.ceil(1 / (support - error))
+    found = words.agg(
+        F.call_function("approx_top_k", F.col(word), F.lit(most), F.lit(table * 3 // 4)).alias("top"), F.count(word).alias("total")
+    ).select("total", F.explode("top").alias("top"))
+    return found.where(F.col("top.count") >= support * F.col("total")).select(
+        F.col("top.item").alias("word"), F.col("top.count").alias("n")
     )
-    summaries = materialize(summaries)
-    total = summaries.where(F.col("word").isNull()).agg(F.sum("n")).scalar()
-    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("n"))
-    return merged.where(F.col("n") >= (support - error / 2) * total)
-

@@ -19,7 +19,7 @@ equals or lies inside a folder the job reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import DEFAULT_MIN_LENGTH, is_valid_line
@@ -95,7 +95,7 @@ def word_profile_job(
     1. pairs: one ``name<TAB>word`` line per kept word occurrence;
     2. counts: one ``name<TAB>word : <TAB>n`` line per author and word;
     3. profiles: one ``name=><TAB>word : <TAB>n, ...`` line per author,
-       sorted by key.
+       sorted by name.
 
     With ``truncate_names=True`` the profile keys are the cut keys of the
     compatibility layout (see
@@ -147,7 +147,9 @@ def run_profiles(
     check_output_path(spark, output_dir, [input_dir])
     counts = C.count_pairs(W.author_words(_valid_quotes(spark, input_dir), min_length=min_length))
     report = P.format_profiles(counts, truncate_names=truncate_names)
-    write_report(report, output_dir, inputs=[input_dir], single_file=single_file)
+    write_report(
+        report, output_dir, inputs=[input_dir], single_file=single_file, order=_profile_order(truncate_names)
+    )
     if truncate_names:
         return split_report(read_report(spark, output_dir), first_tab=True)
     return C.author_profiles(counts)
@@ -173,12 +175,19 @@ def counts_stage_from_pairs(
     write_report(P.format_author_word_counts(counts), counts_dir, inputs=[pairs_dir], sort=False)
 
 
+def _profile_order(truncate_names: bool) -> Column | None:
+    """Profiles are in order of names; cut names only exist as keys, with their ``=>``."""
+    return None if truncate_names else F.expr("left(key, length(key) - 2)")
+
+
 def _write_profiles(spark, counts, output_dir, counts_dir, truncate_names, single_file):
     if truncate_names:
         report = P.format_profiles_truncated(counts)
     else:
         report = P.format_profiles(counts)
-    write_report(report, output_dir, inputs=[counts_dir], single_file=single_file)
+    write_report(
+        report, output_dir, inputs=[counts_dir], single_file=single_file, order=_profile_order(truncate_names)
+    )
     if truncate_names:
         return split_report(read_report(spark, output_dir), first_tab=True)
     return C.profile_entries(read_counts_stage(spark, counts_dir))

@@ -194,18 +194,18 @@ def author_attribution(spark: SparkSession, base_dir: str, folds: int = 5) -> Da
 
     Records with at least one kept word take part.  Those whose
     ``record_id`` is a multiple of ``folds`` are held out (one row per
-    record_id); the rest train the informative-word vote model, labelled
-    by name.
+    record_id); the rest train a naive Bayes model over all words,
+    labelled by name.
     """
     records = valid_quote_records(spark, base_dir, "record_id", "name", "text")
     worded = materialize(records.where(F.size(kept_words("text")) > 0))
     held_out = F.col("record_id") % folds == 0
-    weights, top_name, top_log_prior = A.train_word_votes(worded.where(~held_out))
+    weights = A.train_naive_bayes(worded.where(~held_out))
     tests = worded.where(held_out).dropDuplicates(["record_id"])
     words = W.author_words(
         tests.select(F.col("record_id").cast("string").alias("quote"), "text"), keep=("quote",)
     )
-    predicted = A.predict_by_votes(words, weights, top_name, top_log_prior)
+    predicted = A.predict_authors(words, weights)
     return predicted.select(F.col("quote").cast("bigint").alias("record_id"), "name")
 
 
@@ -462,7 +462,8 @@ s AS (
 )
 SELECT name, CAST(rank AS INTEGER) AS rank, word, score FROM (
   SELECT name, word, score,
-         row_number() OVER (PARTITION BY name ORDER BY score DESC, word COLLATE C) AS rank
+         row_number() OVER (PARTITION BY name ORDER BY
+           CASE WHEN score > 0 THEN round(ln(score), 12) END DESC NULLS LAST, word COLLATE C) AS rank
   FROM s
 ) WHERE rank <= 5"""
 )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.functions.layout import report_line
@@ -18,11 +18,11 @@ from quotelens.sources.folders import qualified_root
 
 
 class UnsafeOutputPath(ValueError):
-    """The output folder equals or lies inside a folder being read."""
+    """The output folder equals, lies inside or contains a folder being read."""
 
 
 def check_output_path(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
-    """Refuse an output folder that equals or lies inside any input folder.
+    """Refuse an output folder that equals, lies inside or contains any input folder.
 
     Overwriting deletes the output folder first, so writing over an input
     would destroy the data being read.
@@ -30,8 +30,8 @@ def check_output_path(spark: SparkSession, output: str, inputs: Iterable[str]) -
     out = qualified_root(spark, output)
     for path in inputs:
         src = qualified_root(spark, path)
-        if out == src or out.startswith(src + "/"):
-            raise UnsafeOutputPath(f"output {output!r} is the input {path!r} or inside it")
+        if f"{out}/".startswith(f"{src}/") or f"{src}/".startswith(f"{out}/"):
+            raise UnsafeOutputPath(f"output {output!r} and input {path!r} are the same or one holds the other")
 
 
 def write_report(
@@ -42,13 +42,16 @@ def write_report(
     inputs: Iterable[str] = (),
     single_file: bool = False,
     sort: bool = True,
+    order: Column | None = None,
 ) -> None:
     """Write ``key<TAB>value`` lines to ``path``, replacing whatever it held.
 
+    Lines are in order of ``order``, by default of the key.
+
     A key or value holding LF or CR cannot be stored in this layout; such a
     row fails the write job with an error instead of splitting into two
     lines.  ``inputs`` are the folders the report was computed from; the
-    output may be none of them, nor lie inside one.
+    output may be none of them, nor lie inside one or contain one.
     """
     spark = report.sparkSession
     check_output_path(spark, path, inputs)
@@ -58,7 +61,7 @@ def write_report(
         breaks,
         F.raise_error(F.lit("a report key or value holds a line break and cannot be written")),
     ).otherwise(report_line(k, v))
-    rows = report.select(k.alias("_key"), line.alias("value"))
+    rows = report.select((k if order is None else order).alias("_key"), line.alias("value"))
     if sort:
         rows = (
             rows.repartition(1).sortWithinPartitions("_key")

@@ -124,6 +124,8 @@ def folder_word_count_stream(
     or ``.`` are never read.
     """
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    # Spark would otherwise pass over files a week older than the newest one.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(folder).select(

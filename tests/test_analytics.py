@@ -11,13 +11,12 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from compare import duck
+from quotelens.operators.ranking import distinctive_words
 from quotelens.operators import sketches as K
 from quotelens.operators import similarity as M
 from quotelens.operators.attribution import (
     predict_authors,
-    predict_by_votes,
     train_naive_bayes,
-    train_word_votes,
 )
 from quotelens.operators.blocks import local_product, products
 from quotelens.operators.duplicates import near_duplicate_quotes
@@ -279,14 +278,24 @@ def test_attribution_learns_made_up_authors(spark):
     truth = {str(r[0]): r[1] for r in rows if r[0] % 5 == 0}
     assert first == truth == again
 
-    weights, top_name, top_log_prior = train_word_votes(train, max_authors_per_word=1)
-    assert weights.where(F.col("word").startswith("common")).count() == 0
-    voted = {r.quote: r.name for r in predict_by_votes(words, weights, top_name, top_log_prior).collect()}
-    assert voted == truth
-    # A quote with no informative word falls back to the most frequent author.
-    # Made-up quote of common words only.
-    plain = author_words(spark.createDataFrame([("x", "common01 common02")], "quote string, text string"), keep=("quote",))
-    assert [tuple(r) for r in predict_by_votes(plain, weights, top_name, top_log_prior).collect()] == [("x", top_name)]
+
+def test_attribution_uses_words_that_all_authors_share(spark):
+    # Made-up quotes: all thirty authors use both words, only how often tells them apart.
+    rows = [(f"author{i:02d}", "common " * (30 - i) + "general " * (1 + i)) for i in range(30)]
+    model = train_naive_bayes(spark.createDataFrame(rows, "name string, text string"))
+    asked = spark.createDataFrame([("few", "common " * 20), ("many", "general " * 20)], "quote string, text string")
+    found = {r.quote: r.name for r in predict_authors(author_words(asked, keep=("quote",)), model).collect()}
+    assert found == {"few": "author00", "many": "author29"}
+
+
+def test_equal_distinctive_scores_go_by_word(spark):
+    # Made-up counts: a word used by 9 of 16 authors once and one used by 12 twice score the same.
+    rows = [("a00", "zulu", 1), ("a00", "alfa", 2)]
+    rows += [(f"a{i:02d}", "zulu", 1) for i in range(1, 9)] + [(f"a{i:02d}", "alfa", 1) for i in range(1, 12)]
+    rows += [(f"a{i:02d}", "other", 1) for i in range(12, 16)]
+    counts = spark.createDataFrame(rows, "name string, word string, n long")
+    found = [r.word for r in distinctive_words(counts).where("name = 'a00'").orderBy("rank").collect()]
+    assert found == ["alfa", "zulu"]
 
 
 def test_attribution_query_quality(spark, mid_dir):

@@ -247,3 +247,41 @@ def test_column_parameters_on_another_table(spark, small_dir):
         r.role: r["count"] for r in fused.collect()
     }
     assert C.quote_counts(turns, name="role").agg(F.sum("n")).first()[0] == turns.count()
+
+
+def test_profiles_are_sorted_by_name_not_by_key(spark, scratch_dir):
+    import os
+
+    from quotelens.plans import jobs
+
+    source = os.path.join(scratch_dir, "in")
+    # Made-up quotes by people whose names begin alike.
+    text = "\n".join(f"{name}\tword" for name in ("Ann-Marie", "Ann Lee", "Ann"))
+    spark.createDataFrame([(text,)], "value string").write.text(source)
+    folders = [os.path.join(scratch_dir, f) for f in ("out", "pairs", "counts")]
+
+    def names():
+        lines = spark.read.text(folders[0]).withColumn("at", F.monotonically_increasing_id()).orderBy("at").collect()
+        return [line.value.split("=>")[0] for line in lines]
+
+    jobs.word_profile_job(spark, source, *folders, single_file=True)
+    assert names() == ["Ann", "Ann Lee", "Ann-Marie"]
+    jobs.resume_from_counts(spark, folders[2], folders[0], single_file=True)
+    assert names() == ["Ann", "Ann Lee", "Ann-Marie"]
+
+
+def test_an_output_folder_may_not_hold_an_input(spark, scratch_dir):
+    import os
+
+    from quotelens.plans import jobs
+    from quotelens.sources.reports import UnsafeOutputPath
+
+    source = os.path.join(scratch_dir, "data", "in")
+    spark.createDataFrame([("Ann Lee\tsome words",)], "value string").write.text(source)
+    outer = os.path.join(scratch_dir, "data")
+    for out in (outer, source, os.path.join(source, "out")):
+        with pytest.raises(UnsafeOutputPath):
+            jobs.quote_count_job(spark, source, out)
+        with pytest.raises(UnsafeOutputPath):
+            jobs.resume_from_counts(spark, source, out)
+    assert spark.read.text(source).count() == 1
