@@ -56,14 +56,15 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         further = step.select(
             F.col("node").alias("above"), F.col("above").alias("next"), F.col("total").alias("more"), F.col("length").alias("longer")
         )
-        doubled = step.join(further, "above", "left").select(
+        # Messages that have reached the first one are done.
+        doubled = step.where("above IS NOT NULL").join(further, "above").select(
             "tree",
             "node",
             F.col("next").alias("above"),
             (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
             (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length"),
         )
-        jumps.append(materialize(doubled))
+        jumps.append(materialize(doubled.unionByName(step.where("above IS NULL"))))
 
     answered = jumps[0].where("above IS NOT NULL").select(F.col("above").alias("node")).distinct()
     leaves = jumps[-1].where("above IS NULL").join(answered, "node", "left_anti")

@@ -29,7 +29,9 @@ SAMPLE_VECTORS = 20_000
 SUBSPACES = 8
 CODES = 64
 # Vectors of one list that a task searches together.
-PART_VECTORS = 512
+PART_VECTORS = 4096
+# A vector is sent to every list that may hold a neighbour, so lists are few.
+MOST_LISTS = 32
 QUERY_ROWS = 256
 
 
@@ -145,8 +147,10 @@ def vector_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     empty, zero, or with a null, infinite or undefined component) or of another
     length than most are linked with nothing.
     """
+    # Single precision is moved as it is and compared in double.
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     rows = vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding")
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), F.col("embedding").cast(kind).alias("embedding")
     )
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
@@ -186,7 +190,7 @@ def _search(distinct: DataFrame, n: int, cosine: float) -> DataFrame:
     """``(key, other, n)``: link counts of vectors, in parts, and rows with ``other`` set that connect them."""
     share = min(1.0, SAMPLE_VECTORS / n)
     sample = distinct.where(F.pmod(F.col("key"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).select("embedding").toArrow()
-    index = VectorIndex.fit(_matrix(sample["embedding"]), lists=int(np.clip(np.sqrt(n), 1, 1024)))
+    index = VectorIndex.fit(_matrix(sample["embedding"]), lists=int(np.clip(np.sqrt(n), 1, MOST_LISTS)))
     shared = distinct.sparkSession.sparkContext.broadcast(index)
     reach = float(np.sqrt(2 - 2 * cosine))
 
@@ -240,7 +244,7 @@ def _search(distinct: DataFrame, n: int, cosine: float) -> DataFrame:
     placed = materialize(
         distinct.select("key", "label", "copies", "embedding").mapInArrow(
             place,
-            "key long, label string, copies long, embedding array<double>, list int, code binary, error double, probes array<int>",
+            f"key long, label string, copies long, embedding {distinct.schema['embedding'].dataType.simpleString()}, list int, code binary, error double, probes array<int>",
         )
     )
     parts = placed.groupBy("label", "list").agg(F.ceil(F.count("*") / PART_VECTORS).cast("int").alias("parts"))
