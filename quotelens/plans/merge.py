@@ -1,12 +1,8 @@
 """Merging new quote records into a saved per-author word-count table.
 
-The saved table is an additive counts table (see
-:mod:`quotelens.streaming.counts`): one Parquet partition per merged
-batch.  Merging a batch writes that batch's counts as its own partition,
-replacing any earlier attempt of the same batch id, so a rerun after a
-stop leaves the batch merged exactly once.  Reading the table sums the
-partitions: pairs present before get the new counts added, new pairs
-appear.  The merge costs work in proportion to the batch, not the table.
+The saved table (:mod:`quotelens.streaming.saved_counts`) holds one row per author
+and word after each merge: pairs it had get the new counts added, new pairs
+appear.  A batch is merged once, however often a stopped run is started again.
 """
 
 from __future__ import annotations
@@ -16,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelens.functions.text import DEFAULT_MIN_LENGTH
 from quotelens.operators.counts import author_word_counts
 from quotelens.operators.records import valid_records
-from quotelens.streaming.counts import read_counts, write_counts_batch
+from quotelens.streaming.saved_counts import fold_counts, read_counts, write_counts_batch
 
 KEYS = ("name", "word")
 
 
 def save_word_counts(counts: DataFrame, table_path: str, batch_id: str) -> None:
-    """Store ``(name, word, n)`` rows as batch ``batch_id`` of the table."""
+    """Add ``(name, word, n)`` rows to the table as batch ``batch_id``."""
     write_counts_batch(counts.select("name", "word", "n"), table_path, batch_id)
+    fold_counts(counts.sparkSession, table_path, KEYS)
 
 
 def read_word_counts(spark: SparkSession, table_path: str) -> DataFrame:

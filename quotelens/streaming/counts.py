@@ -4,13 +4,10 @@ Each stream reads its source incrementally; the source's progress lives
 in the query's checkpoint folder, so a stopped query resumes where it
 stopped, and a file source reads every new file exactly once.
 
-The sink is an *additive counts table*: a Parquet folder with one
-partition per micro-batch, ``batch=<id>``, holding that batch's counts.
-A batch's partition is written with overwrite, so when a batch is
-replayed after a failure (Spark replays the same batch id with the same
-input) its counts replace the earlier attempt instead of adding to it:
-every row is counted exactly once.  The current result is the sum over
-partitions (:func:`read_counts`).
+The sink is a saved count table (:mod:`quotelens.streaming.saved_counts`).  When
+Spark replays a micro-batch after a failure, its counts replace the earlier
+attempt: every row is counted exactly once.  Several streams can write to one
+table.  Run ``fold_counts`` on it from time to time to keep reads fast.
 
 No streaming state store is involved.  Lateness does not matter (a row
 thirty days late is simply counted in its own day in the batch that
@@ -31,25 +28,16 @@ from quotelens.functions.time import utc_date
 from quotelens.operators.lines import split_lines
 from quotelens.operators.records import valid_records
 from quotelens.operators.words import author_words
-
-BATCH_COLUMN = "batch"
-
-
-def write_counts_batch(counts: DataFrame, table_path: str, batch_id: str | int) -> None:
-    """Store one batch's counts as partition ``batch=<batch_id>``, replacing any earlier attempt."""
-    counts.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-
-
-def read_counts(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
-    """The current totals of an additive counts table: ``keys`` and ``n``."""
-    stored = spark.read.parquet(table_path)
-    return stored.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
+from quotelens.sources.folders import with_hidden_folders
+from quotelens.streaming.saved_counts import write_counts_batch
 
 
 def _count_sink(keys: Sequence[str], table_path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        write_counts_batch(counts, table_path, batch_id)
+        # The query's id is kept in its checkpoint; another stream has another one.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write_counts_batch(counts, table_path, f"{stream}-{batch_id}")
 
     return sink
 
@@ -62,7 +50,7 @@ def start_counting(
     available_now: bool = False,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream that counts ``rows`` by ``keys`` into an additive counts table."""
+    """Start a stream that counts ``rows`` by ``keys`` into a saved count table."""
     writer = (
         rows.writeStream.foreachBatch(_count_sink(keys, table_path))
         .option("checkpointLocation", checkpoint_path)
@@ -116,19 +104,21 @@ def folder_word_count_stream(
     checkpoint_path: str,
     min_length: int = DEFAULT_MIN_LENGTH,
     max_files_per_trigger: int | None = None,
+    levels: int = 12,
     **kwargs,
 ) -> StreamingQuery:
     """Corpus word counts from quote files landing in ``folder``, each file read once.
 
     Files are found at any depth; those whose base name starts with ``_``
-    or ``.`` are never read.
+    or ``.`` are never read.  Folders named like that are read if they are at most
+    ``levels`` below ``folder``.
     """
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     # Spark would otherwise pass over files a week older than the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.load(folder).select(
+    lines = reader.load(with_hidden_folders(folder, levels)).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value")
     )
     visible = lines.where(~(F.col("file_name").startswith("_") | F.col("file_name").startswith(".")))

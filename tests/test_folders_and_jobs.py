@@ -36,6 +36,31 @@ def quote_dir(scratch_dir):
     return root
 
 
+def test_files_in_folders_named_like_markers_are_read(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "in")
+    _write(f"{root}/_old/a.txt", b"Al\tone\n")
+    _write(f"{root}/_old/deep/.kept/b+c d.txt", b"Al\ttwo\n")
+    _write(f"{root}/x/y/_z/c.txt", b"Al\tthree\n")
+    _write(f"{root}/x/y/_z/_SUCCESS", b"Al\tmarker\n")
+    _write(f"{root}/x/d.txt._COPYING_", b"Al\tunfin")
+    _write(f"{root}/_day=1/e.txt", b"Al\tfour\n")
+    got = sorted(tuple(r) for r in read_lines(spark, root).collect())
+    assert got == [
+        ("_day=1/e.txt", "Al\tfour"),
+        ("_old/a.txt", "Al\tone"),
+        ("_old/deep/.kept/b+c d.txt", "Al\ttwo"),
+        ("x/y/_z/c.txt", "Al\tthree"),
+    ]
+    assert sorted(tuple(r) for r in list_files(spark, root).collect()) == [
+        ("_day=1/e.txt", False),
+        ("_old/a.txt", False),
+        ("_old/deep/.kept/b+c d.txt", False),
+        ("x/d.txt._COPYING_", True),
+        ("x/y/_z/_SUCCESS", True),
+        ("x/y/_z/c.txt", False),
+    ]
+
+
 def test_scan_handles_line_ends_marks_gzip_and_hidden_files(spark, quote_dir):
     got = sorted((r.path, r.value) for r in read_lines(spark, quote_dir).collect())
     assert got == sorted(

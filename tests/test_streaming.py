@@ -7,6 +7,7 @@ import os
 
 from quotelens.plans.merge import merge_author_word_counts, read_word_counts, save_word_counts
 from quotelens.streaming import counts as S
+from quotelens.streaming.saved_counts import fold_counts, read_counts, write_counts_batch
 
 SCHEMA = "record_id long, name string, text string, captured_at timestamp, loaded_at timestamp"
 
@@ -39,7 +40,7 @@ def test_counts_resume_after_a_stop(spark, scratch_dir):
     _run(start())
     _records(spark, second).coalesce(1).write.mode("append").parquet(source)
     _run(start())
-    got = {(r.day.isoformat(), r.word): r.n for r in S.read_counts(spark, table, ["day", "word"]).collect()}
+    got = {(r.day.isoformat(), r.word): r.n for r in read_counts(spark, table, ["day", "word"]).collect()}
     assert got == {
         ("2026-03-01", "alpha"): 2,
         ("2026-03-01", "beta"): 2,
@@ -52,7 +53,7 @@ def test_counts_resume_after_a_stop(spark, scratch_dir):
     quote_table, quote_ck = os.path.join(scratch_dir, "qt"), os.path.join(scratch_dir, "qck")
     stream = spark.readStream.schema(schema).parquet(source)
     _run(S.quote_count_stream(stream, quote_table, quote_ck))
-    assert {r.name: r.n for r in S.read_counts(spark, quote_table, ["name"]).collect()} == {"Ann": 3, "Bob": 1}
+    assert {r.name: r.n for r in read_counts(spark, quote_table, ["name"]).collect()} == {"Ann": 3, "Bob": 1}
 
 
 def test_replayed_batch_replaces_its_counts(spark, scratch_dir):
@@ -64,6 +65,46 @@ def test_replayed_batch_replaces_its_counts(spark, scratch_dir):
     assert [tuple(r) for r in read_word_counts(spark, table).collect()] == [("Ann", "word", 4)]
 
 
+def test_a_stopped_fold_changes_nothing(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+
+    def batch(n):
+        return spark.createDataFrame([("Ann", n), ("Bob", 1)], "name string, n long")
+
+    def counted():
+        return sorted(tuple(r) for r in read_counts(spark, table, ["name"]).collect())
+
+    write_counts_batch(batch(1), table, "7")
+    write_counts_batch(batch(2), table, "007")
+    fold_counts(spark, table, ["name"])
+    write_counts_batch(batch(4), table, "a/b=c d")
+    # What a fold leaves if it stops before its last step.
+    batch(100).write.parquet(f"{table}/totals-0")
+    assert counted() == [("Ann", 7), ("Bob", 3)]
+    fold_counts(spark, table, ["name"])
+    write_counts_batch(batch(4), table, "a/b=c d")
+    fold_counts(spark, table, ["name"])
+    assert counted() == [("Ann", 7), ("Bob", 3)]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{table}/totals-0").collect()) == [("Ann", 7), ("Bob", 3)]
+
+
+def test_two_streams_add_to_one_table(spark, scratch_dir):
+    table, day = os.path.join(scratch_dir, "table"), dt.datetime(2026, 3, 1)
+    for stream, name in enumerate(("Ann", "Bob")):
+        source = os.path.join(scratch_dir, f"in-{stream}")
+        rows = _records(spark, [(stream, name, "alpha beta alpha", day, day)])
+        rows.write.parquet(source)
+        records = spark.readStream.schema(rows.schema).parquet(source)
+        _run(S.author_word_count_stream(records, table, os.path.join(scratch_dir, f"ck-{stream}")))
+        fold_counts(spark, table, ["name", "word"])
+    assert sorted(tuple(r) for r in read_counts(spark, table, ["name", "word"]).collect()) == [
+        ("Ann", "alpha", 2),
+        ("Ann", "beta", 1),
+        ("Bob", "alpha", 2),
+        ("Bob", "beta", 1),
+    ]
+
+
 def test_merge_adds_and_inserts_once(spark, scratch_dir):
     table = os.path.join(scratch_dir, "table")
     saved = spark.createDataFrame([("Ann", "alpha", 5), ("Ann", "alpha", 1), ("Cy", "gone", 2)], "name string, word string, n long")
@@ -95,9 +136,13 @@ def test_landing_folder_reads_each_file_once(spark, scratch_dir):
     _run(start())
     land("c.txt", b"Bob\tmore words\r\nX\tshort name words\r\n")
     land(".c.txt.crc", b"Bob\tchecksum words\n")
+    os.makedirs(os.path.join(landing, "2026", "_old", ".kept"))
+    land("../_old/d.txt", b"Bob\tolder\n")
+    land("../_old/.kept/e.txt", b"Bob\toldest\n")
+    os.utime(os.path.join(landing, "2026", "_old", "d.txt"), (1_500_000_000, 1_500_000_000))
     _run(start())
-    got = {r.word: r.n for r in S.read_counts(spark, table, ["word"]).collect()}
-    assert got == {"first": 1, "words": 2, "here": 1, "more": 1}
+    got = {r.word: r.n for r in read_counts(spark, table, ["word"]).collect()}
+    assert got == {"first": 1, "words": 2, "here": 1, "more": 1, "older": 1, "oldest": 1}
 
 
 def test_days_and_months_are_utc_whatever_the_session_zone(spark, small_dir):
