@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import DEFAULT_MIN_LENGTH, kept_words
 from quotelens.session import materialize
 
+# Words that come last in the order of the near-duplicate search.
+COMMON_WORDS = 500
+
 
 def repeated_quotes(valid: DataFrame) -> DataFrame:
     """``(name, text, copies, files)`` for exact pairs on two or more lines.
@@ -127,23 +130,24 @@ def near_duplicate_quotes(
     Every pair with Jaccard similarity of at least ``threshold`` is
     reported, with the exact similarity.
 
-    The search is an exact prefix-filtered similarity join.  Words are
-    ordered globally from rarest to commonest; two sets with Jaccard
-    ``>= t`` must share a word among the first ``|S| - ceil(t |S|) + 1``
-    words of each (their prefixes).  So candidates come only from an
-    equi-join on ``(name, prefix word)``; prefixes hold rare words, which
-    keeps join keys small.  A length filter and the exact Jaccard test then
-    settle each candidate.
+    The search is an exact prefix-filtered similarity join.  With the words of
+    all sets in one order, two sets with Jaccard ``>= t`` must share a word
+    among the first ``|S| - ceil(t |S|) + 1`` words of each (their prefixes).
+    So candidates come only from an equi-join on ``(name, prefix word)``.  Any
+    order will do; here the commonest words come last, which keeps join keys
+    small, and the others are in order of their hashes.  A length filter and
+    the exact Jaccard test then settle each candidate.
 
-    A word can still be rare in the corpus yet sit in the prefixes of very
-    many quotes of one author (a catchphrase).  Such a key, holding more
+    A word can still sit in the prefixes of very many quotes of one author (a
+    catchphrase).  Such a key, holding more
     than ``max_group`` quotes, is not paired as a whole.  Two qualifying
     sets share at least ``ceil(t * min_words)`` words, and their k smallest
     shared words lie within prefixes k - 1 words longer; so the quotes of a
     large key are keyed again on the key plus each later word of their
     longer prefix, and only quotes sharing all those words meet.  This
-    repeats while keys stay large, up to the guaranteed overlap.  The
-    search stays exact.
+    repeats while keys stay large, up to the guaranteed overlap.  Keys that are
+    large even then are compared part by part, in many tasks.  The search
+    stays exact.
     """
     # De-duplicate by aggregate before tokenizing, so each distinct text is
     # cut into words once (a filter on the words is not pushed below it).
@@ -155,42 +159,37 @@ def near_duplicate_quotes(
             F.array_distinct(kept_words(F.col("text"), min_length)).alias("words"),
         )
         .where(F.size("words") >= min_words)
-        .select("name", "text", "words", entry_key("name", "text").alias("entry"))
+        .select("name", "words", F.size("words").alias("n_words"), entry_key("name", "text").alias("entry"))
     )
-    # The sets feed four branches below; computing them once keeps the
-    # scan, the tokenizing and the de-duplication from running four times.
+    # The sets feed several branches below; computing them once keeps the
+    # scan, the tokenizing and the de-duplication from running again.
     sets = materialize(sets)
-    occurrences = sets.select(
-        "entry", "name", F.size("words").alias("n_words"), F.explode("words").alias("word")
-    )
-    rarity = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     # Products such as 0.8 * 35 come out a hair above the exact value; the
     # small slack keeps prefixes and length bounds on the safe side.
     slack = F.lit(1e-9)
-    prefix_len = F.col("n_words") - F.ceil(F.lit(threshold) * F.col("n_words") - slack) + 1
-    w = Window.partitionBy("entry").orderBy(F.col("df").asc(), F.col("word").asc())
+    prefix_len = (F.col("n_words") - F.ceil(F.lit(threshold) * F.col("n_words") - slack) + 1).cast("int")
     # Qualifying sets share at least this many words, and their k smallest
     # shared words lie within prefixes k - 1 words longer.
     shared_at_least = max(1, math.ceil(threshold * min_words - 1e-9))
     extended = (
-        occurrences.join(rarity, "word")
-        .withColumn("pos", F.row_number().over(w))
-        .withColumn("prefix_len", prefix_len)
-        .where(F.col("pos") <= F.col("prefix_len") + shared_at_least - 1)
-        .select("entry", "name", "word", "n_words", "pos", "prefix_len")
+        sets.withColumn("prefix_len", prefix_len)
+        .withColumn("ordered", F.slice(_commonest_last(sets), 1, F.col("prefix_len") + shared_at_least - 1))
+        .select("entry", "name", "n_words", "prefix_len", F.posexplode("ordered").alias("pos", "word"))
+        .withColumn("pos", F.col("pos") + 1)
     )
-    extended = materialize(extended)
     level = extended.where(F.col("pos") <= F.col("prefix_len")).select(
         "entry", "name", F.col("word").alias("key"), "n_words", "pos", "prefix_len"
     )
     settled = []
     for depth in range(1, shared_at_least + 1):
         sizes = level.groupBy("name", "key").agg(F.count(F.lit(1)).alias("size"))
-        large = sizes.where(F.col("size") > max_group).select("name", "key")
-        if depth == shared_at_least or large.limit(1).count() == 0:
+        large = materialize(sizes.where(F.col("size") > max_group))
+        if large.isEmpty():
             settled.append(level)
             break
         settled.append(level.join(large, ["name", "key"], "left_anti"))
+        if depth == shared_at_least:
+            break
         members = level.join(large, ["name", "key"], "left_semi")
         later = extended.select(
             "entry", F.col("word").alias("next_word"), F.col("pos").alias("next_pos")
@@ -215,32 +214,53 @@ def near_duplicate_quotes(
         keyed = keyed.unionByName(part)
     keyed = keyed.select("entry", "name", F.col("key").alias("word"), "n_words")
 
-    def pairs_sharing(keys: DataFrame) -> DataFrame:
-        left = keys.alias("l")
-        right = keys.alias("r")
-        return left.join(
-            right,
-            (F.col("l.name") == F.col("r.name"))
-            & (F.col("l.word") == F.col("r.word"))
-            & (F.col("l.entry") < F.col("r.entry"))
-            & (F.col("r.n_words") >= F.lit(threshold) * F.col("l.n_words") - slack)
-            & (F.col("l.n_words") >= F.lit(threshold) * F.col("r.n_words") - slack),
-        ).select(F.col("l.entry").alias("e1"), F.col("r.entry").alias("e2"))
-
-    candidates = pairs_sharing(keyed).distinct()
-    a = sets.select(
-        F.col("entry").alias("e1"), "name", F.col("text").alias("t1"), F.col("words").alias("w1")
-    )
-    b = sets.select(F.col("entry").alias("e2"), F.col("text").alias("t2"), F.col("words").alias("w2"))
-    pairs = candidates.join(a, "e1").join(b, "e2")
-    inter = F.size(F.array_intersect("w1", "w2"))
-    union = F.size("w1") + F.size("w2") - inter
-    scored = pairs.select(
-        "name", "t1", "t2", (inter / union).cast("double").alias("jaccard")
-    ).where(F.col("jaccard") >= threshold)
-    return scored.select(
-        "name",
-        F.least("t1", "t2").alias("text1"),
-        F.greatest("t1", "t2").alias("text2"),
-        "jaccard",
+    def similar_sizes(left: str, right: str) -> Column:
+        a, b = F.col(f"{left}.n_words"), F.col(f"{right}.n_words")
+        return (b >= F.lit(threshold) * a - slack) & (a >= F.lit(threshold) * b - slack)
+
+    def jaccard(a: str, b: str) -> Column:
+        shared = F.size(F.array_intersect(a, b))
+        return (shared / (F.size(a) + F.size(b) - shared)).cast("double")
+
+    ends = F.col("l.entry").alias("e1"), F.col("r.entry").alias("e2")
+    same_key = (F.col("l.name") == F.col("r.name")) & (F.col("l.word") == F.col("r.word"))
+    ordered = F.col("l.entry") < F.col("r.entry")
+    candidates = keyed.alias("l").join(keyed.alias("r"), same_key & ordered & similar_sizes("l", "r")).select(*ends)
+
+    if not large.isEmpty():
+        # Each quote of a large key meets all others of it, a part at a time.
+        hot = level.join(large, ["name", "key"]).join(sets.select("entry", "words"), "entry")
+        hot = hot.withColumn("parts", F.ceil(F.col("size") / max_group).cast("int"))
+        one = hot.withColumn("part", F.pmod(F.xxhash64("entry"), "parts").cast("int")).alias("l")
+        every = hot.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).alias("r")
+        same_part = (
+            (F.col("l.name") == F.col("r.name")) & (F.col("l.key") == F.col("r.key")) & (F.col("l.part") == F.col("r.part"))
+        )
+        alike = jaccard("l.words", "r.words") >= threshold
+        candidates = candidates.unionByName(
+            one.join(every, same_part & ordered & similar_sizes("l", "r") & alike).select(*ends)
+        )
+
+    a = sets.select(F.col("entry").alias("e1"), F.col("words").alias("w1"))
+    b = sets.select(F.col("entry").alias("e2"), F.col("words").alias("w2"))
+    scored = candidates.distinct().join(a, "e1").join(b, "e2").select("e1", "e2", jaccard("w1", "w2").alias("jaccard"))
+    found = materialize(scored.where(F.col("jaccard") >= threshold))
+
+    # Only quotes that are in a pair get their texts back.
+    paired = found.select(F.explode(F.array("e1", "e2")).alias("entry")).distinct()
+    texts = entries.select(entry_key("name", "text").alias("entry"), "name", "text")
+    texts = materialize(texts.join(paired, "entry", "left_semi").dropDuplicates(["entry"]))
+    first = texts.select(F.col("entry").alias("e1"), "name", F.col("text").alias("t1"))
+    second = texts.select(F.col("entry").alias("e2"), F.col("text").alias("t2"))
+    return found.join(first, "e1").join(second, "e2").select(
+        "name", F.least("t1", "t2").alias("text1"), F.greatest("t1", "t2").alias("text2"), "jaccard"
     )
+
+
+def _commonest_last(sets: DataFrame) -> Column:
+    """The ``words`` of a set in an order that all ``sets`` share."""
+    counted = sets.select(F.explode("words").alias("word")).groupBy("word").count()
+    commonest = counted.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()
+    common = F.array(*(F.lit(row.word) for row in reversed(commonest))).cast("array<string>")
+    hashed = F.transform(F.array_except("words", common), lambda w: F.struct(F.xxhash64(w).alias("hash"), w.alias("word")))
+    return F.concat(F.array_sort(hashed)["word"], F.array_intersect(common, F.col("words")))

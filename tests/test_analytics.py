@@ -231,6 +231,15 @@ def test_near_duplicates_with_a_catchphrase_in_many_quotes(spark):
         assert got == want
 
 
+def test_near_duplicates_among_thousands_that_share_four_rare_words(spark):
+    # Made-up quotes of one author: all hold the same four words and one of their own.
+    own = ["".join(chr(97 + (i // 26**k) % 26) for k in range(4)) for i in range(3000)]
+    rows = [("Ann", f"quuxly zorblax frobnitz plughly x{word} y{word} z{word}") for word in own]
+    rows += [("Ann", f"{text}!") for _, text in rows[:5]]
+    found = near_duplicate_quotes(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert {(r.text1, r.text2) for r in found} == {(text, f"{text}!") for _, text in rows[:5]}
+
+
 def test_near_duplicate_query_brute_force(spark, mid_dir):
     ql = pd.read_parquet(f"{mid_dir}/quote_lines.parquet")
     entries = set()
