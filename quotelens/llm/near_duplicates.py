@@ -10,12 +10,14 @@
 3. Within a candidate group, links are confirmed on the full shingle sets.
    Large groups are cut into parts that many tasks share.
 
-With 32 bands of 8 values, two documents at a similarity of 0.85 share a band
-with a chance of 0.99996; more alike ones are surer.
+There are as many bands as it takes for two sets at the wanted similarity to share
+one with a chance of 0.99995; more alike ones are surer.  At 0.85 these are 32
+bands of 8 values.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,16 +30,32 @@ from quotelens.operators.components import connected_components
 from quotelens.session import materialize
 
 SHINGLE_WORDS = 5
-BANDS = 32
-PERMUTATIONS_PER_BAND = 4
+# The chance that two sets at the wanted similarity share no band.
+MISSED = 0.00005
+MOST_BANDS = 64
 # Sets of one candidate group that a task compares with each other, and those
 # that all parts of a larger group have in common.
 PART_SETS = 48
 SHARED_SETS = 16
 # Likewise for the shingles in them, as some texts are very long.
 PART_SHINGLES = 2_000_000
+# Documents with one and the same set are named by several tasks if they are more
+# than this part of all documents.
+COMMON_PART = 1000
 
-_MULTIPLIERS = mix(np.arange(1, BANDS * PERMUTATIONS_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
+
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands to use for a similarity, and how many permutations in each.
+
+    More permutations make fewer chance candidates; they are reduced where
+    that would take too many bands.
+    """
+    for permutations in (4, 3, 2, 1):
+        agree = (min(percent, 99) / 100) ** (2 * permutations)
+        bands = math.ceil(math.log(MISSED) / math.log1p(-agree))
+        if bands <= MOST_BANDS:
+            break
+    return bands, permutations
 
 
 def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -58,41 +76,46 @@ def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
     return hashes[new], np.searchsorted(text[new], np.arange(len(words.bounds)))
 
 
-def band_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def band_keys(shingles: np.ndarray, bounds: np.ndarray, bands: int, permutations: int) -> np.ndarray:
     """One row per non-empty set: a hash of the signature values of each band."""
     starts = bounds[:-1][np.diff(bounds) > 0]
-    keys = np.zeros((len(starts), BANDS), dtype=np.uint64)
-    for i, multiplier in enumerate(_MULTIPLIERS):
+    keys = np.zeros((len(starts), bands), dtype=np.uint64)
+    multipliers = mix(np.arange(1, bands * permutations + 1, dtype=np.uint64)) | np.uint64(1)
+    for i, multiplier in enumerate(multipliers):
         permuted = shingles * multiplier
-        band = i // PERMUTATIONS_PER_BAND
+        band = i // permutations
         for extreme in (np.minimum, np.maximum):
             keys[:, band] = mix(keys[:, band] * np.uint64(31) + extreme.reduceat(permuted, starts) + np.uint64(band))
     return keys
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, end, words in worded_slices(batch.column("text"), fold_case=True):
-            shingles, bounds = shingle_sets(words)
-            sizes = np.diff(bounds)
-            filled = sizes > 0
-            sums = np.zeros(end - start, dtype=np.uint64)
-            bands = np.zeros((end - start, BANDS), dtype=np.uint64)
-            if filled.any():
-                sums[filled] = mix(np.add.reduceat(mix(shingles), bounds[:-1][filled]))
-                bands[filled] = band_keys(shingles, bounds)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id")[start:end],
-                    batch.column("text_key")[start:end],
-                    pa.array(sizes, pa.int64()),
-                    pa.array(sums.view(np.int64), mask=~filled),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.arange(0, bands.size + 1, BANDS), pa.int32()), pa.array(bands.ravel().view(np.int64))
-                    ),
-                ],
-                ["doc_id", "text_key", "n_shingles", "set_key", "bands"],
-            )
+def _signatures(percent: int):
+    n_bands, permutations = band_shape(percent)
+
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end, words in worded_slices(batch.column("text"), fold_case=True):
+                shingles, bounds = shingle_sets(words)
+                sizes = np.diff(bounds)
+                filled = sizes > 0
+                sums = np.zeros(end - start, dtype=np.uint64)
+                bands = np.zeros((end - start, n_bands), dtype=np.uint64)
+                if filled.any():
+                    sums[filled] = mix(np.add.reduceat(mix(shingles), bounds[:-1][filled]))
+                    bands[filled] = band_keys(shingles, bounds, n_bands, permutations)
+                ends = pa.array(np.arange(0, bands.size + 1, n_bands), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id")[start:end],
+                        batch.column("text_key")[start:end],
+                        pa.array(sizes, pa.int64()),
+                        pa.array(sums.view(np.int64), mask=~filled),
+                        pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64))),
+                    ],
+                    ["doc_id", "text_key", "n_shingles", "set_key", "bands"],
+                )
+
+    return signatures
 
 
 def linked_sets(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -162,7 +185,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     )
     signatures = materialize(
         texts.mapInArrow(
-            _signatures, "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>"
+            _signatures(percent), "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>"
         )
     )
     sets = signatures.where("set_key IS NOT NULL").groupBy("set_key").agg(
@@ -170,6 +193,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         F.min(F.struct("doc_id", "text_key")).alias("row"),
         F.first("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands"),
+        F.count("*").alias("copies"),
     )
     sets = materialize(sets)
     banded = sets.select("set_key", F.explode("bands").alias("band"))
@@ -185,17 +209,30 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         .agg(F.min("first_id").alias("component_id"))
     )
     names = linked.join(named, "component").select(F.col("node").alias("set_key"), "component_id")
-    names = sets.select("set_key", "first_id").join(names, "set_key", "left")
-    names = names.select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
+    return _named_rows(signatures.drop("bands"), sets.select("set_key", "first_id", "copies"), names)
+
+
+def _named_rows(rows: DataFrame, sets: DataFrame, names: DataFrame) -> DataFrame:
+    """All rows with the ``component_id`` of their set, or the first ``doc_id`` of a set without links.
+
+    Rows of a common set are dealt over several keys, and so are those without a
+    set, which get their own ``doc_id``.
+    """
+    total = sets.agg(F.sum("copies").alias("n")).first()["n"] or 1
+    sets = sets.withColumn("keys", F.ceil(F.col("copies") * COMMON_PART / total).cast("int"))
+    # Fewer than COMMON_PART sets can have more than one key.
+    common = F.broadcast(sets.where("keys > 1").select("set_key", "keys"))
+    keys = F.when(F.col("set_key").isNull(), COMMON_PART).otherwise(F.coalesce("keys", F.lit(1)))
+    dealt = rows.join(common, "set_key", "left").withColumn("key", F.pmod(F.xxhash64("doc_id"), keys).cast("int"))
+    names = sets.join(names, "set_key", "left").select(
+        "set_key",
+        F.coalesce("component_id", "first_id").alias("component_id"),
+        F.explode(F.expr("sequence(0, keys - 1)")).alias("key"),
+    )
+    component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return (
-        signatures.drop("bands")
-        .join(names, "set_key", "left")
-        .select(
-            "doc_id",
-            "text_key",
-            "n_shingles",
-            F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        )
+        dealt.join(names, ["set_key", "key"], "left")
+        .select("doc_id", "text_key", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
