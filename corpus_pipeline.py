@@ -28,8 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest ``doc_id``."""
-    kept = near_duplicates(docs).where("kept").select("doc_id", "text_key").distinct()
+    """One document of each near-duplicate group, that with the smallest ``doc_id``.
+
+    Documents are linked at a shingle similarity of 0.8 or more.
+    """
+    kept = near_duplicates(docs, percent=80).where("kept").select("doc_id", "text_key").distinct()
     kept = kept.withColumnsRenamed({"doc_id": "_kept_id", "text_key": "_kept_key"})
     text_key = F.xxhash64(F.coalesce("text", F.lit("")))
     found = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (text_key == F.col("_kept_key")))
