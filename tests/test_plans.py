@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from quotelens.operators.blocks import blocked_products
 from quotelens.plans import lines, records
 
 
@@ -47,6 +48,12 @@ def test_long_quotes_are_spread_before_pairing(spark, small_dir):
     assert "RoundRobinPartitioning" in plan_of(records.word_cooccurrence(spark, small_dir))
 
 
+def test_author_vectors_are_shuffled_once_for_their_block_pairs(spark):
+    vectors = spark.range(20).selectExpr("id AS key", "'w' AS word", "1.0D AS value", "0.0D AS extra", "0.0D AS extra2")
+    plan = plan_of(blocked_products(vectors, None, 3, 3, lambda left, right: left[["key"]], "key long"))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [
