@@ -30,6 +30,8 @@ SUBSPACES = 8
 CODES = 64
 # Vectors of one list that a task searches together.
 PART_VECTORS = 4096
+# Vectors that a task looks up in them.
+ASKING_VECTORS = 16_384
 # A vector is sent to every list that may hold a neighbour, so lists are few.
 MOST_LISTS = 32
 QUERY_ROWS = 256
@@ -247,19 +249,30 @@ def _search(distinct: DataFrame, n: int, cosine: float) -> DataFrame:
             f"key long, label string, copies long, embedding {distinct.schema['embedding'].dataType.simpleString()}, list int, code binary, error double, probes array<int>",
         )
     )
-    parts = placed.groupBy("label", "list").agg(F.ceil(F.count("*") / PART_VECTORS).cast("int").alias("parts"))
-    common = ("label", "list", "part", "key", "copies", "embedding", "code", "error")
-    own = F.pmod(F.xxhash64("key"), "parts").cast("int")
-    stored = placed.join(parts, ["label", "list"]).withColumn("part", own).select(*common, F.lit(True).alias("stored"))
+    return _meetings(placed).groupBy("label", "list", "part", "asking_part").applyInArrow(search, "key long, other long, n long")
+
+
+def _meetings(placed: DataFrame, stored_together: int = PART_VECTORS, asking_together: int = ASKING_VECTORS) -> DataFrame:
+    """Stored and asking vectors, copied so that each asking one meets all of a list that it probes.
+
+    Those with equal ``label``, ``list``, ``part`` and ``asking_part`` meet.  However
+    common a label is, they are about ``stored_together`` and ``asking_together`` at most.
+    """
+    asked = placed.drop("list").withColumn("list", F.explode("probes"))
+    stored_parts = placed.groupBy("label", "list").agg(F.ceil(F.count("*") / stored_together).cast("int").alias("parts"))
+    asking_parts = asked.groupBy("label", "list").agg(F.ceil(F.count("*") / asking_together).cast("int").alias("asking_parts"))
+    parts = stored_parts.join(asking_parts, ["label", "list"])
+    common = ("label", "list", "part", "asking_part", "key", "copies", "embedding", "code", "error")
+    stored = (
+        placed.join(parts, ["label", "list"])
+        .withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int"))
+        .withColumn("asking_part", F.explode(F.expr("sequence(0, asking_parts - 1)")))
+        .select(*common, F.lit(True).alias("stored"))
+    )
     asking = (
-        placed.drop("list")
-        .withColumn("list", F.explode("probes"))
-        .join(parts, ["label", "list"])
+        asked.join(parts, ["label", "list"])
+        .withColumn("asking_part", F.pmod(F.xxhash64("key"), "asking_parts").cast("int"))
         .withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
         .select(*common, F.lit(False).alias("stored"))
     )
-    return (
-        stored.unionByName(asking)
-        .groupBy("label", "list", "part")
-        .applyInArrow(search, "key long, other long, n long")
-    )
+    return stored.unionByName(asking)

@@ -7,7 +7,7 @@ import numpy as np
 from quotelens.llm.chat_format import as_threads, format_conversations, read_turns
 from quotelens.llm.mixing import mix_sources
 from quotelens.llm.url_rules import Rule, judge_pages
-from quotelens.llm.vector_duplicates import vector_duplicates
+from quotelens.llm.vector_duplicates import _meetings, vector_duplicates
 
 
 def test_vector_links_match_all_pairs(spark):
@@ -28,6 +28,18 @@ def test_vector_links_match_all_pairs(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == want
 
 
+def test_vectors_of_a_common_label_meet_in_bounded_groups(spark):
+    rows = [(i, "common", 1, [1.0], i % 2, b"", 0.0, [0, 1]) for i in range(600)]
+    columns = "key long, label string, copies long, embedding array<double>, list int, code binary, error double, probes array<int>"
+    met = _meetings(spark.createDataFrame(rows, columns), stored_together=50, asking_together=100).collect()
+    groups = {}
+    for r in met:
+        groups.setdefault((r.list, r.part, r.asking_part), ([], []))[r.stored].append(r.key)
+    assert max(len(asking) + len(stored) for asking, stored in groups.values()) < 2 * (50 + 100)
+    pairs = [(a, b) for asking, stored in groups.values() for a in asking for b in stored]
+    assert len(pairs) == len(set(pairs)) == 600 * 600
+
+
 def test_mix_stays_within_a_block_of_its_target(spark):
     rows = [(i, "big" if i % 10 < 7 else "mid" if i % 10 < 9 else None, i) for i in range(3000)]
     documents = spark.createDataFrame(rows, "doc_id long, source string, SLOT long")
