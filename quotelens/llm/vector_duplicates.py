@@ -142,12 +142,12 @@ def vector_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)``: one row per row of ``vectors``.
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``; other columns are not
-    read.  Two vectors are linked if their labels are equal and their cosine is at
-    least ``cosine``.  ``n_links`` counts the other vectors linked directly;
+    read.  Two vectors are linked if their labels and lengths are equal and their cosine
+    is at least ``cosine``.  ``n_links`` counts the other vectors linked directly;
     ``component_id`` is the smallest ``vec_id`` that links reach, and ``kept`` marks
-    the vector that has it.  Vectors without a label, without a direction (null,
-    empty, zero, or with a null, infinite or undefined component) or of another
-    length than most are linked with nothing.
+    the vector that has it.  Vectors without a label or without a direction (null,
+    empty, zero, or with a null, infinite or undefined component) are linked with
+    nothing.
     """
     # Single precision is moved as it is and compared in double.
     kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
@@ -157,8 +157,6 @@ def vector_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     usable = F.coalesce(usable, F.lit(False))
-    sizes = rows.where(usable).groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    usable = usable & (F.size("embedding") == (sizes["size"] if sizes else 0))
     keyed = rows.withColumn("key", F.when(usable, F.xxhash64("label", "embedding")))
 
     # Equal vectors are searched for once.
@@ -166,11 +164,11 @@ def vector_duplicates(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
     )
     distinct = materialize(distinct)
-    n = distinct.count()
-    if n:
-        found = materialize(_search(distinct, n, cosine))
-    else:
-        found = distinct.select("key", F.lit(None).cast("long").alias("other"), F.lit(0).cast("long").alias("n"))
+    found = distinct.limit(0).select("key", F.lit(None).cast("long").alias("other"), F.lit(0).cast("long").alias("n"))
+    # Vectors of different models differ in length; each length has an index of its own.
+    length = F.size("embedding")
+    for size, n in distinct.groupBy(length).count().collect():
+        found = found.unionByName(materialize(_search(distinct.where(length == size), n, cosine)))
 
     links = found.where("other IS NOT NULL").select(F.col("key").alias("a"), F.col("other").alias("b"))
     joined = connected_components(links).withColumnRenamed("node", "key")

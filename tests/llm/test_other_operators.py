@@ -28,6 +28,12 @@ def test_vector_links_match_all_pairs(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == want
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(i, [1.0, float(i % 4 * 9)], "a") for i in range(12)] + [(i, [1.0, 0.0, 2.0], "a") for i in (20, 21)] + [(30, [3.0], "a")]
+    found = vector_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found if r.vec_id >= 20} == {20: (1, 20), 21: (1, 20), 30: (0, 30)}
+
+
 def test_vectors_of_a_common_label_meet_in_bounded_groups(spark):
     rows = [(i, "common", 1, [1.0], i % 2, b"", 0.0, [0, 1]) for i in range(600)]
     columns = "key long, label string, copies long, embedding array<double>, list int, code binary, error double, probes array<int>"
