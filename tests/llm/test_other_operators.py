@@ -60,6 +60,17 @@ def test_mix_stays_within_a_block_of_its_target(spark):
     assert sum(read.values()) > 1000
 
 
+def test_mix_does_not_drift_from_uneven_shares(spark):
+    documents = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 0, 1 + id % 19) AS source")
+    mixed = mix_sources(documents, block_documents=1).where("on_target").orderBy("slot").select("source", "slot").toPandas()
+    sizes = np.bincount([0 if i % 3 == 0 else 1 + i % 19 for i in range(60_000)])
+    shares = np.sqrt(sizes) / np.sqrt(sizes).sum()
+    assert len(mixed) > 10_000 and (mixed.slot == range(len(mixed))).all()
+    for source, share in enumerate(shares):
+        read = (mixed.source == source).cumsum()
+        assert (abs(read - share * np.arange(1, len(mixed) + 1)) < 1 + 1e-6).all()
+
+
 def test_aliases_share_a_block_unless_allowed(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
