@@ -57,6 +57,30 @@ def page_name(url: Column) -> Column:
     return F.when(host(url) != "", name)
 
 
+def absolute(url: Column, target: Column) -> Column:
+    """The address that ``target`` means in a page at ``url``; an empty one stays empty."""
+    page = F.regexp_extract(url, r"(?s)^[^?#]*", 0)
+    root = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.when(path(url) == "", "/").otherwise(F.regexp_extract(path(url), r"(?s)^.*/", 0))
+    full = (
+        F.when((target == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(root, target))
+        .when(target.rlike("^[?#]"), F.concat(page, target))
+        .otherwise(F.concat(root, folder, target))
+    )
+    # Steps to the same folder or the one above; nothing is above the root.
+    steps = F.aggregate(
+        F.split(path(full), "/"),
+        F.array().cast("array<string>"),
+        lambda taken, step: F.when(step == ".", taken)
+        .when(step == "..", F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(1))))
+        .otherwise(F.concat(taken, F.array(step))),
+    )
+    before, after = F.regexp_extract(full, r"(?s)^.*?://[^/?#]*", 0), F.regexp_extract(full, r"(?s)^[^?#]*(.*)", 1)
+    return F.when(path(full).contains("/."), F.concat(before, F.array_join(steps, "/"), after)).otherwise(full)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``(a, b)``: the canonical link and redirect that pages (``url``, ``html``) state in their HTML."""
     tags = F.concat(
@@ -65,10 +89,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     targets = pages.select("url", F.explode(tags).alias("tag")).select(
         "url", F.regexp_extract("tag", _TARGET, 1).alias("target")
     )
-    root = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    absolute = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-    absolute = absolute.when(F.col("target").startswith("/"), F.concat(root, "target")).otherwise(F.col("target"))
-    return targets.select("url", absolute.alias("target"))
+    return targets.select("url", absolute(F.col("url"), F.col("target")).alias("target"))
 
 
 def _rule_for(rules: list[Rule], host: Column, path: Column) -> Column:
@@ -93,7 +114,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule], links: DataFrame | None = N
     """
     stated = page_links(pages)
     if links is not None:
-        stated = stated.unionByName(links.select("url", "target"))
+        stated = stated.unionByName(links.select("url", absolute(F.col("url"), F.col("target")).alias("target")))
     edges = stated.select(page_name(F.col("url")).alias("a"), page_name(F.col("target")).alias("b"))
     edges = materialize(edges.where("a != b").distinct())
     joined = connected_components(edges).withColumnRenamed("node", "name")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from quotelens.llm.chat_format import as_threads, format_conversations, read_turns
 from quotelens.llm.mixing import mix_sources
-from quotelens.llm.url_rules import Rule, judge_pages
+from quotelens.llm.url_rules import Rule, absolute, judge_pages
 from quotelens.llm.vector_duplicates import _meetings, vector_duplicates
 
 
@@ -71,6 +72,26 @@ def test_mix_does_not_drift_from_uneven_shares(spark):
         assert (abs(read - share * np.arange(1, len(mixed) + 1)) < 1 + 1e-6).all()
 
 
+def test_relative_links_reach_the_page_they_mean(spark):
+    url = "http://a.example/b/c/page.html?id=1#top"
+    want = {
+        "page2.html": "http://a.example/b/c/page2.html",
+        "../d?x=../y": "http://a.example/b/d?x=../y",
+        "../../../e/./f": "http://a.example/e/f",
+        "?id=3": "http://a.example/b/c/page.html?id=3",
+        "/g/../h": "http://a.example/h",
+        "//i.example/j": "http://i.example/j",
+        "https://k.example/l": "https://k.example/l",
+        "": "",
+    }
+    asked = spark.createDataFrame([(url, target) for target in want], "url string, target string")
+    assert {r.target: r.found for r in asked.select("target", absolute(F.col("url"), F.col("target")).alias("found")).collect()} == want
+    pages = [(1, "http://bad.example", '<link rel="canonical" href="x.html">'), (2, "http://c.example/a/b", None), (3, "http://c.example/a/x", None)]
+    links = spark.createDataFrame([("http://c.example/a/b", "x"), ("http://c.example/a/x", "http://bad.example/x.html")], "url string, target string")
+    found = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), [Rule("block", "bad.example", "")], links)
+    assert {r.verdict for r in found.collect()} == {"block"}
+
+
 def test_aliases_share_a_block_unless_allowed(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
