@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.llm import chat_format, language_model
+from quotelens.llm.centroid_clusters import cluster_vectors
 from quotelens.llm.decontamination import contamination
 from quotelens.llm.mixing import mix_sources
 from quotelens.llm.near_duplicates import near_duplicates
+from quotelens.llm.neighbour_graph import nearest_neighbours
+from quotelens.llm.phrases import collocations
 from quotelens.llm.repeated_passages import without_repeated_passages
 from quotelens.llm.secret_scan import BASE_RULES, secret_spans
 from quotelens.llm.toxicity import toxicity_score, train
@@ -120,6 +123,24 @@ def vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("vec_id", "n_links", "component_id", "kept")
 
 
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every vector among forty, after five rounds, with a digest of its centroid."""
+    found = cluster_vectors(table(spark, base_dir, "embeddings"), k=40, rounds=5)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def collocated_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language of the documents."""
+    return collocations(table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty nearest other vectors of every twentieth one."""
+    vectors = table(spark, base_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Formats whole conversations and reads them back: digests of all turns and of what is learnt.
 
