@@ -6,7 +6,8 @@
    similarity, so half the permutations are needed.
 2. Equal sets are one.  Signatures are cut into bands; sets that share a band
    are candidates, joined into candidate groups through one set of each band
-   value, never as all pairs.
+   value, never as all pairs.  A few bands go first: they join most of a large group
+   of near copies, which then counts as one in all other bands.
 3. Within a candidate group, links are confirmed on the full shingle sets.
    Large groups are cut into parts that many tasks share.
 
@@ -33,6 +34,8 @@ SHINGLE_WORDS = 5
 # The chance that two sets at the wanted similarity share no band.
 MISSED = 0.00005
 MOST_BANDS = 64
+# Bands that are searched first.
+FIRST_BANDS = 4
 # Sets of one candidate group that a task compares with each other, and those
 # that all parts of a larger group have in common.
 PART_SETS = 48
@@ -162,11 +165,34 @@ def _confirm(percent: int):
             sizes.append(np.diff(bounds))
         bounds = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
         links = np.array(linked_sets(np.concatenate(parts), bounds, percent), dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": keys[links[:, 0]], "b": keys[links[:, 1]]})
+        portions = group.column("portion").to_numpy()
+        ends = np.sort(portions[links], axis=1)
+        ends = np.unique(ends[ends[:, 0] != ends[:, 1]], axis=0)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
     return confirm
 
 
+def candidate_groups(sets: DataFrame) -> DataFrame:
+    """``(node, component)`` for each of the ``sets`` (``set_key``, ``bands``) that shares a band with another one."""
+    first = connected_components(_band_links(sets.select("set_key", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("band"))))
+    named = sets.join(first.withColumnRenamed("node", "set_key"), "set_key", "left")
+    named = materialize(named.select("set_key", F.coalesce("component", "set_key").alias("first_group"), "bands"))
+    others = F.slice("bands", F.lit(FIRST_BANDS + 1), F.greatest(F.size("bands") - FIRST_BANDS, F.lit(0)))
+    merged = connected_components(_band_links(named.select(F.col("first_group").alias("set_key"), F.explode(others).alias("band"))))
+    found = named.select("set_key", "first_group").join(merged.withColumnRenamed("node", "first_group"), "first_group", "left")
+    found = found.select(F.col("set_key").alias("node"), F.coalesce("component", "first_group").alias("component"))
+    # A group is named by one of its sets, so any other member tells that it has several.
+    several = found.where("node != component").select("component").distinct()
+    return found.join(several, "component", "left_semi").select("node", "component")
+
+
+def _band_links(banded: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` from the smallest key of each band value to the others that have it."""
+    shared = banded.groupBy("band").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).where("a < last")
+    return banded.join(shared, "band").where("set_key > a").select("a", F.col("set_key").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """``(doc_id, text_key, n_shingles, component_id, kept)``: one row per row of ``documents``.
 
@@ -196,11 +222,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         F.count("*").alias("copies"),
     )
     sets = materialize(sets)
-    banded = sets.select("set_key", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b"))
-    candidates = banded.join(shared.where("a < b"), "band").where("set_key > a")
-    groups = connected_components(candidates.select("a", F.col("set_key").alias("b")).distinct())
-
+    groups = candidate_groups(sets)
     links = _group_links(texts, sets, groups, percent)
     linked = connected_components(links)
     named = (
@@ -243,7 +265,7 @@ def _group_links(texts: DataFrame, sets: DataFrame, groups: DataFrame, percent:
     A group larger than one part is cut into parts that have some sets in
     common; for near copies these connect the parts.  Sets that are still apart
     from the largest connected portion of such a group are then compared with
-    all others of the group, part by part.
+    all others of the group, part by part; only links between portions count.
     """
     members = materialize(
         groups.withColumnRenamed("node", "set_key").join(sets.select("set_key", "row", "n_shingles"), "set_key")
@@ -281,8 +303,9 @@ def _group_links(texts: DataFrame, sets: DataFrame, groups: DataFrame, percent:
         return links
 
     slots = apart.groupBy("component").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("slots"))
+    rows = rows.join(portions.select("set_key", "portion"), "set_key")
     others = rows.join(slots, "component").select(
-        "component", "set_key", "text", F.col("own").alias("part"), F.explode(F.expr("sequence(0, slots - 1)")).alias("slot")
+        "component", "set_key", "portion", "text", F.col("own").alias("part"), F.explode(F.expr("sequence(0, slots - 1)")).alias("slot")
     )
     ours = (
         rows.join(apart, ["component", "set_key"])
@@ -290,6 +313,7 @@ def _group_links(texts: DataFrame, sets: DataFrame, groups: DataFrame, percent:
         .select(
             "component",
             "set_key",
+            "portion",
             "text",
             F.explode(every_part).alias("part"),
             F.pmod(F.xxhash64("set_key"), "slots").cast("int").alias("slot"),
@@ -299,6 +323,7 @@ def _group_links(texts: DataFrame, sets: DataFrame, groups: DataFrame, percent:
 
 
 def _compare(rows: DataFrame, percent: int, *together: str) -> DataFrame:
-    """Links ``(a, b)`` among the sets that agree in the ``together`` columns."""
-    rows = rows.select(F.xxhash64(*together).alias("task"), "set_key", "text")
+    """Links ``(a, b)`` among the sets that agree in the ``together`` columns, or among their portions if they have some."""
+    portion = "portion" if "portion" in rows.columns else "set_key"
+    rows = rows.select(F.xxhash64(*together).alias("task"), "set_key", F.col(portion).alias("portion"), "text")
     return rows.groupBy("task").applyInArrow(_confirm(percent), "a long, b long")

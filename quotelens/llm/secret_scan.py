@@ -56,9 +56,16 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", least=18),
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
-# Secrets that are known by their own form.
+# Secrets that are known by their own form.  A private key reaches to its END mark or, if that
+# is missing, over its long lines and one shorter line after them.
+_LINE_END = r"(?:\s|\\[nr])+"
+_KEY_NAME = r"(?:[A-Z]+ )*PRIVATE KEY-----"
 FORM_RULES = (
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    SecretRule(
+        "private_key",
+        rf"-----BEGIN {_KEY_NAME}(?:(?:(?!-----)[\s\S])*-----END {_KEY_NAME}"
+        rf"|(?:(?:{_LINE_END}[A-Za-z0-9+/=]{{32,}})+(?:{_LINE_END}[A-Za-z0-9+/]+=*(?=\s*(?:[\r\n]|\Z)))?)?)",
+    ),
     SecretRule("git_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),

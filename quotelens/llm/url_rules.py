@@ -57,6 +57,9 @@ def page_name(url: Column) -> Column:
     return F.when(host(url) != "", name)
 
 
+_REFERENCES = {'"': "quot|#34|#x22", "'": "apos|#39|#x27", "<": "lt|#60|#x3c", ">": "gt|#62|#x3e", "&": "amp|#38|#x26"}
+
+
 def absolute(url: Column, target: Column) -> Column:
     """The address that ``target`` means in a page at ``url``; an empty one stays empty."""
     page = F.regexp_extract(url, r"(?s)^[^?#]*", 0)
@@ -89,7 +92,14 @@ def page_links(pages: DataFrame) -> DataFrame:
     targets = pages.select("url", F.explode(tags).alias("tag")).select(
         "url", F.regexp_extract("tag", _TARGET, 1).alias("target")
     )
-    return targets.select("url", absolute(F.col("url"), F.col("target")).alias("target"))
+    return targets.select("url", absolute(F.col("url"), _decoded(F.col("target"))).alias("target"))
+
+
+def _decoded(text: Column) -> Column:
+    """An attribute's text without HTML character references; the ampersand's own comes last."""
+    for mark, references in _REFERENCES.items():
+        text = F.regexp_replace(text, f"(?i)&(?:{references});", mark)
+    return text
 
 
 def _rule_for(rules: list[Rule], host: Column, path: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelens.llm.chat_format import as_threads, format_conversations, read_turns
 from quotelens.llm.mixing import mix_sources
-from quotelens.llm.url_rules import Rule, absolute, judge_pages
+from quotelens.llm.url_rules import Rule, absolute, judge_pages, page_links
 from quotelens.llm.vector_duplicates import _meetings, vector_duplicates
 
 
@@ -136,3 +136,9 @@ def test_long_threads_keep_their_order(spark):
     table = spark.createDataFrame(turns[::-1], "conv_id long, turn long, role string, text string")
     (row,) = format_conversations(as_threads(table)).collect()
     assert [text for _, text in read_turns(row.formatted)] == [str(i) for i in range(100)]
+
+
+def test_links_are_read_without_character_references(spark):
+    html = '<link rel="canonical" href="/a?x=1&amp;y=&#34;&amp;lt;">'
+    pages = spark.createDataFrame([("http://a.example/b", html)], "url string, html string")
+    assert page_links(pages).first().target == 'http://a.example/a?x=1&y="&lt;'

@@ -9,11 +9,13 @@ from collections import Counter
 import pytest
 
 from quotelens.llm import language_model
+from quotelens.llm import near_duplicates as near_duplicates_module
 from quotelens.llm.decontamination import contamination
 from quotelens.llm.near_duplicates import near_duplicates
 from quotelens.llm.repeated_passages import without_repeated_passages
-from quotelens.llm.secret_scan import required_trigrams, scan
+from quotelens.llm.secret_scan import ALL_RULES, redacted, required_trigrams, scan
 from quotelens.llm.toxicity import toxicity_score, train
+from quotelens.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, score double, kept string"
@@ -40,7 +42,8 @@ def documents(spark):
     return spark.createDataFrame([*rows, rows[3]], SCHEMA)
 
 
-def test_near_duplicates_match_all_pairs(documents):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_match_all_pairs(documents, percent):
     rows = [(r.doc_id, r.text) for r in documents.collect()]
     sets = []
     for _, text in rows:
@@ -49,14 +52,33 @@ def test_near_duplicates_match_all_pairs(documents):
     group = [i for i, _ in rows]
     for a, one in enumerate(sets):
         for b, other in enumerate(sets[:a]):
-            if one and group[a] != group[b] and 100 * len(one & other) >= 85 * len(one | other):
+            if one and group[a] != group[b] and 100 * len(one & other) >= percent * len(one | other):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    found = near_duplicates(documents).collect()
+    found = near_duplicates(documents, percent).collect()
     want = sorted((i, len(s), g) for (i, _), s, g in zip(rows, sets, group, strict=True))
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == want
 
 
+def test_links_grow_no_faster_than_a_group_of_near_copies(spark, monkeypatch):
+    rng = random.Random(8)
+    counted = []
+
+    def counting(links):
+        counted.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(near_duplicates_module, "connected_components", counting)
+    totals = []
+    for n in (300, 1200):
+        base = [f"w{i}" for i in range(150)]
+        rows = [(i, " ".join("new" if rng.random() < 0.015 else w for w in base)) for i in range(n)]
+        counted.clear()
+        near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=80).count()
+        totals.append(sum(counted))
+    assert totals[0] < 8 * 300 and totals[1] < 4.5 * totals[0]
+
+
 def test_repeated_passages_match_a_count_of_all_windows(documents):
     rows = [(r.doc_id, WORD.findall(r.text or "")) for r in documents.collect()]
     seen = Counter(tuple(w[i : i + 35]) for _, w in rows for i in range(len(w) - 34))
@@ -108,6 +130,26 @@ def test_secrets_follow_their_patterns():
     assert required_trigrams("(abcd|xyz)1") == [[frozenset({"abc", "bcd", "cd1"}), frozenset({"xyz", "yz1"})]]
 
 
+def test_private_keys_go_whole(spark):
+    # Made-up keys.
+    body = "\n".join("A1b2+/" * 10 for _ in range(4))
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    texts = [f"a {begin}\n{body}\nQQ==\n{end} b", f"a {begin}\n{body}\nQQ==\nThe next line stays.", f"{begin} only", None]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, text string")
+    clean = [r.clean for r in rows.select("i", redacted(rows.text).alias("clean")).orderBy("i").collect()]
+    assert clean == ["a [SECRET] b", "a [SECRET]\nThe next line stays.", "[SECRET] only", None]
+
+
+def test_the_trigram_index_misses_nothing():
+    rng = random.Random(3)
+    # Made-up fragments of credentials.
+    parts = ["token", "PASSWD", ":", "=", " ", '"', "AKIA", "Q1", "ghp_", "a" * 20, "0f" * 9, "xoxb-", "://u:p@", "-----BEGIN ", "PRIVATE KEY-----", "eyJ", "."]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(3000)]
+    for text, found in zip(texts, scan(texts), strict=True):
+        full = [(m.start(), i, r.kind, m.end()) for i, r in enumerate(ALL_RULES) for m in r.regex.finditer(text) if len(m[r.group]) >= r.least]
+        assert found == [(kind, start, stop) for start, _, kind, stop in sorted(full)]
+
+
 def test_toxicity_finds_unseen_forms(spark):
     rng = random.Random(1)
     words = ["".join(rng.choices("aeioulmnrst", k=6)) for _ in range(300)]
