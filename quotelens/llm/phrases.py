@@ -25,7 +25,9 @@ from quotelens.session import materialize
 
 # Paths of a subtree that a task builds in memory, and those it collects before it sends them.
 SUBTREE_PATHS = 2_000_000
-SENT_PATHS = 2_000_000
+SENT_PATHS = 1_000_000
+# Likewise for words and their spelling.
+SENT_WORDS = 200_000
 # Groups of first words at least, so that there is work for many tasks.
 LEAST_GROUPS = 512
 
@@ -79,7 +81,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts[key][2] += times
             else:
                 counts[key] = [lang, data[a:b].lower(), times]
-        if len(counts) > 500_000:
+        if len(counts) > SENT_WORDS:
             yield batch()
             counts.clear()
     if counts:
