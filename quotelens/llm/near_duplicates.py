@@ -223,8 +223,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     )
     sets = materialize(sets)
     groups = candidate_groups(sets)
-    links = _group_links(texts, sets, groups, percent)
-    linked = connected_components(links)
+    linked = _linked_groups(texts, sets, groups, percent)
     named = (
         linked.join(sets.select(F.col("set_key").alias("node"), "first_id"), "node")
         .groupBy("component")
@@ -259,8 +258,8 @@ def _named_rows(rows: DataFrame, sets: DataFrame, names: DataFrame) -> DataFrame
     )
 
 
-def _group_links(texts: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links on full sets that connect whatever is connected within each candidate group.
+def _linked_groups(texts: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``(node, component)`` of the sets in candidate groups, by links confirmed on full sets.
 
     A group larger than one part is cut into parts that have some sets in
     common; for near copies these connect the parts.  Sets that are still apart
@@ -288,10 +287,10 @@ def _group_links(texts: DataFrame, sets: DataFrame, groups: DataFrame, percent:
 
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     first = rows.withColumn("part", F.explode(F.when(F.col("common"), every_part).otherwise(F.array("own"))))
-    links = materialize(_compare(first, percent, "component", "part"))
+    found = connected_components(_compare(first, percent, "component", "part"))
 
     large = rows.where("parts > 1").select("component", "set_key").distinct()
-    reached = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("portion"))
+    reached = found.select(F.col("node").alias("set_key"), F.col("component").alias("portion"))
     portions = large.join(reached, "set_key", "left").select(
         "component", "set_key", F.coalesce("portion", "set_key").alias("portion")
     )
@@ -300,7 +299,7 @@ def _group_links(texts: DataFrame, sets: DataFrame, groups: DataFrame, percent:
     apart = portions.join(largest, "component").where(F.col("portion") != F.col("most.portion"))
     apart = materialize(apart.select("component", "set_key"))
     if apart.isEmpty():
-        return links
+        return found
 
     slots = apart.groupBy("component").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("slots"))
     rows = rows.join(portions.select("set_key", "portion"), "set_key")
@@ -319,7 +318,12 @@ def _group_links(texts: DataFrame, sets: DataFrame, groups: DataFrame, percent:
             F.pmod(F.xxhash64("set_key"), "slots").cast("int").alias("slot"),
         )
     )
-    return links.unionByName(_compare(others.unionByName(ours), percent, "component", "part", "slot"))
+    joined = connected_components(_compare(others.unionByName(ours), percent, "component", "part", "slot"))
+    joined = joined.select(F.col("node").alias("portion"), F.col("component").alias("joined"))
+    every = members.select("set_key").join(reached, "set_key", "left").withColumn("portion", F.coalesce("portion", "set_key"))
+    return every.join(joined, "portion", "left").select(
+        F.col("set_key").alias("node"), F.coalesce("joined", "portion").alias("component")
+    )
 
 
 def _compare(rows: DataFrame, percent: int, *together: str) -> DataFrame:
