@@ -6,8 +6,8 @@
    similarity, so half the permutations are needed.
 2. Equal sets are one.  Signatures are cut into bands; sets that share a band
    are candidates, joined into candidate groups through one set of each band
-   value, never as all pairs.  A few bands go first: they join most of a large group
-   of near copies, which then counts as one in all other bands.
+   value, never as all pairs.  A few bands go first: in them most sets of a large group
+   find one to stand for them in all other bands.
 3. Within a candidate group, links are confirmed on the full shingle sets.
    Large groups are cut into parts that many tasks share.
 
@@ -175,13 +175,17 @@ def _confirm(percent: int):
 
 def candidate_groups(sets: DataFrame) -> DataFrame:
     """``(node, component)`` for each of the ``sets`` (``set_key``, ``bands``) that shares a band with another one."""
-    first = connected_components(_band_links(sets.select("set_key", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("band"))))
-    named = sets.join(first.withColumnRenamed("node", "set_key"), "set_key", "left")
-    named = materialize(named.select("set_key", F.coalesce("component", "set_key").alias("first_group"), "bands"))
+    first = _band_links(sets.select("set_key", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("band")))
+    leads = first.groupBy("b").agg(F.min("a").alias("lead")).withColumnRenamed("b", "set_key")
+    led = materialize(sets.join(leads, "set_key", "left").select("set_key", F.coalesce("lead", "set_key").alias("lead"), "bands"))
     others = F.slice("bands", F.lit(FIRST_BANDS + 1), F.greatest(F.size("bands") - FIRST_BANDS, F.lit(0)))
-    merged = connected_components(_band_links(named.select(F.col("first_group").alias("set_key"), F.explode(others).alias("band"))))
-    found = named.select("set_key", "first_group").join(merged.withColumnRenamed("node", "first_group"), "first_group", "left")
-    found = found.select(F.col("set_key").alias("node"), F.coalesce("component", "first_group").alias("component"))
+    links = _band_links(led.select(F.col("lead").alias("set_key"), F.explode(others).alias("band")))
+    # Those that lead others may follow another one themselves.
+    following = led.where("lead != set_key").select("set_key", "lead")
+    chains = following.join(following.select(F.col("lead").alias("set_key")).distinct(), "set_key", "left_semi")
+    joined = connected_components(links.unionByName(chains.select(F.col("lead").alias("a"), F.col("set_key").alias("b"))))
+    found = led.select("set_key", "lead").join(joined.withColumnRenamed("node", "lead"), "lead", "left")
+    found = found.select(F.col("set_key").alias("node"), F.coalesce("component", "lead").alias("component"))
     # A group is named by one of its sets, so any other member tells that it has several.
     several = found.where("node != component").select("component").distinct()
     return found.join(several, "component", "left_semi").select("node", "component")
@@ -222,7 +226,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         F.count("*").alias("copies"),
     )
     sets = materialize(sets)
-    groups = candidate_groups(sets)
+    groups = materialize(candidate_groups(sets))
     linked = _linked_groups(texts, sets, groups, percent)
     named = (
         linked.join(sets.select(F.col("set_key").alias("node"), "first_id"), "node")
