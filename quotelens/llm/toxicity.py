@@ -199,7 +199,7 @@ def train(
     sizes = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
     found = sizes.join(labels, "doc_id").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).first()
     share = min(1.0, max_rows / max(found["n"], 1), max_bytes / max(found["bytes"] or 0, 1))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < max(1, int(share * 1_000_000))
     texts = documents.where(drawn).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sample = texts.join(labels.where(drawn), "doc_id").orderBy("doc_id", "text", "label").toArrow()
     return fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
