@@ -15,6 +15,9 @@ WINDOW_WORDS = 10
 # more are joined by a shuffle instead.
 MAX_BROADCAST_WINDOWS = 1_000_000
 
+# Words of a text that are cut into windows at a time.
+BLOCK_WORDS = 1000
+
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The same runs before lower-casing, to count words without it.
 _RAW_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -39,6 +42,41 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFra
     )
 
 
+def document_windows(documents: DataFrame, lengths: list[int], size: int = WINDOW_WORDS) -> DataFrame:
+    """``(doc_id, text_key, place, found)``: the words at each place of each text, for each of the ``lengths``.
+
+    Texts are first cut into blocks that overlap by a window, so a row never holds more
+    than a block and the work grows with the length of a text, not with its square.
+    """
+    words = documents.select("doc_id", _text_key(), normalised_words(F.col("text")).alias("words"))
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(BLOCK_WORDS))
+    blocks = words.select(
+        "doc_id",
+        "text_key",
+        F.explode(
+            F.transform(
+                firsts, lambda i: F.struct(i.alias("first"), F.slice("words", i + 1, BLOCK_WORDS + size - 1).alias("words"))
+            )
+        ).alias("block"),
+    )
+    by_length = blocks.select(
+        "doc_id",
+        "text_key",
+        F.col("block.first").alias("first"),
+        F.col("block.words").alias("words"),
+        F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("span"),
+    )
+    starts = F.sequence(F.lit(1), F.least(F.size("words") - F.col("span") + 1, F.lit(BLOCK_WORDS)))
+    windows = F.transform(starts, lambda i: F.slice("words", i, F.col("span")))
+    found = by_length.select(
+        "doc_id",
+        "text_key",
+        "first",
+        F.posexplode(F.when(F.size("words") >= F.col("span"), windows)).alias("offset", "found"),
+    )
+    return found.select("doc_id", "text_key", (F.col("first") + F.col("offset")).alias("place"), "found")
+
+
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``(doc_id, text_key, n_hit, items)`` for documents with benchmark windows.
 
@@ -49,24 +87,9 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, size: int = WINDO
     lengths = [row["length"] for row in windows.select("length").distinct().collect()]
     if windows.count() <= MAX_BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
-    read = documents.select(
-        "doc_id", _text_key(), normalised_words(F.col("text")).alias("doc_words")
-    )
-    by_length = read.select("*", F.explode(F.array(*map(F.lit, lengths)) if lengths else F.expr("array(0)")).alias("span"))
-    starts = F.sequence(F.lit(1), F.col("hashed") - F.col("span") + 1)
-    hashed = by_length.withColumn("hashed", F.size("doc_words")).where("span > 0 AND hashed >= span").select(
-        "doc_id",
-        "text_key",
-        "doc_words",
-        "span",
-        F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("doc_words", i, F.col("span"))))).alias(
-            "place", "found"
-        ),
-    )
-    same_words = F.slice("doc_words", F.col("place") + 1, F.col("span")) == F.col("words")
-    hits = hashed.join(windows, (F.col("found") == F.col("window")) & same_words).select(
-        "doc_id", "text_key", F.struct("place", "span").alias("hit"), "items"
-    )
+    found = document_windows(documents, lengths, size)
+    same = (F.xxhash64(found["found"]) == windows["window"]) & (found["found"] == windows["words"])
+    hits = found.join(windows, same).select("doc_id", "text_key", F.struct("place", F.col("length").alias("span")).alias("hit"), "items")
     return hits.groupBy("doc_id", "text_key").agg(
         _covered(F.array_sort(F.collect_set("hit"))).alias("n_hit"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
