@@ -193,7 +193,8 @@ def train(
     with another label than 0 or 1 are left out.  A document is in the sample if the
     hash of its ``doc_id`` falls under the share that keeps the expected sample
     within ``max_rows`` rows and ``max_bytes`` bytes of text; the texts in it are
-    whole.  Only the texts of the sample are moved.
+    whole.  Only the texts of the sample are moved, to the one task that trains on
+    them; the caller gets the weights alone.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("label"))
     sizes = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
@@ -201,8 +202,18 @@ def train(
     share = min(1.0, max_rows / max(found["n"], 1), max_bytes / max(found["bytes"] or 0, 1))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < max(1, int(share * 1_000_000))
     texts = documents.where(drawn).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sample = texts.join(labels.where(drawn), "doc_id").orderBy("doc_id", "text", "label").toArrow()
-    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    sample = texts.join(labels.where(drawn), "doc_id").select(F.lit(0).alias("model"), "doc_id", "text", "label")
+    fitted = sample.groupBy("model").applyInArrow(_fit_sample, "weights binary, bias double").first()
+    if fitted is None:
+        return fit(pa.array([], pa.string()), np.zeros(0))
+    return ToxicityModel(np.frombuffer(fitted["weights"], np.float32), fitted["bias"])
+
+
+def _fit_sample(sample: pa.Table) -> pa.Table:
+    """A model as one row; rows are put in order first, so a repeated task gives the same one."""
+    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending"), ("label", "ascending")])
+    model = fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    return pa.table({"weights": pa.array([model.weights.tobytes()], pa.binary()), "bias": [model.bias]})
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
