@@ -5,17 +5,18 @@ of level 5 is stored as its five pairs (n-gram, 1) to (n-gram, 5).  Scoring asks
 for level 1, 2, 3 and so on until an answer is no, and reads the frequency off
 the last yes.
 
-Words and word pairs are counted over the whole training corpus.  Level 1 begins at
-a relative frequency of 2**-22, whatever the size of the corpus.  No more than
-2**22 words and 2**22 pairs can be that frequent, which bounds what is sent to the
-workers: a filter of 16 MiB and at most 2**22 exact word counts.  Rarer words share
-the probability that the frequent ones leave.  Exact counts of rare words, which
-the plain unigram score needs, are joined, not sent.
+All words and word pairs of the training corpus are counted, and all have a say in the
+score.  Those with a relative frequency of 2**-22 or more, no more than 2**22 words
+and 2**22 pairs however large the corpus is, are in a filter of 16 MiB that is sent to
+all workers.  Rarer pairs are in filters of their own, one for each part of the keys,
+which grow in number and not in size; the texts' rare pairs are sent to the filter of
+their part and come back as one sum for each text.  Rare words are joined with
+their exact counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,9 @@ from quotelens.session import materialize
 RARITY = 2.0**-22
 LEVEL_BASE = 2.0**0.5
 FILTER_BITS = 27
+# Training tokens whose pairs share one filter of rare pairs, and its bits for each pair.
+PART_TOKENS = 4_000_000
+BITS_A_PAIR = 16
 PROBES = 3
 # The hash of the token after the last word of each text.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -46,42 +50,42 @@ def pair_keys(values: np.ndarray) -> np.ndarray:
     return mix(values[:-1] * np.uint64(3) + mix(values[1:]))
 
 
-def _places(keys: np.ndarray, level: np.ndarray | int) -> Iterator[np.ndarray]:
+def _places(keys: np.ndarray, level: np.ndarray | int, size: int) -> Iterator[np.ndarray]:
     hashed = mix(keys + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, dtype=np.uint64))
     step = (hashed >> np.uint64(32)) | np.uint64(1)
     for i in range(PROBES):
-        yield (hashed + np.uint64(i) * step) & np.uint64((1 << FILTER_BITS) - 1)
+        yield (hashed + np.uint64(i) * step) & np.uint64(size - 1)
 
 
 class FrequencyFilter:
-    """A Bloom filter from 64-bit keys to quantised relative frequencies."""
+    """A Bloom filter from integer keys to quantised frequencies of ``least`` or more."""
 
-    def __init__(self) -> None:
-        self.bits = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
+    def __init__(self, least: float, bits: np.ndarray | None = None) -> None:
+        self.least = least
+        self.bits = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8) if bits is None else bits
 
     def add(self, keys: np.ndarray, frequencies: np.ndarray) -> None:
-        """Store keys with frequencies of at least ``RARITY``."""
-        levels = 1 + np.floor(np.log(np.maximum(frequencies / RARITY, 1)) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
+        levels = 1 + np.floor(np.log(np.maximum(frequencies / self.least, 1)) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            for place in _places(keys[levels >= level], level):
+            for place in _places(keys[levels >= level], level, 8 * len(self.bits)):
                 np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
 
     def _holds(self, keys: np.ndarray, level: int) -> np.ndarray:
         held = np.ones(len(keys), dtype=bool)
-        for place in _places(keys, level):
+        for place in _places(keys, level, 8 * len(self.bits)):
             bit = self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)
             held &= (bit & 1).astype(bool)
         return held
 
     def frequencies(self, keys: np.ndarray) -> np.ndarray:
-        """The stored frequency of each key to within a level, 0 if below ``RARITY``; rarely too high."""
+        """The stored frequency of each key to within a level, 0 if there is none; rarely too high."""
         levels = np.zeros(len(keys), dtype=np.int64)
         asked, level = np.arange(len(keys)), 0
         while len(asked):
             level += 1
             asked = asked[self._holds(keys[asked], level)]
             levels[asked] = level
-        return np.where(levels > 0, RARITY * LEVEL_BASE ** (levels - 0.5), 0.0)
+        return np.where(levels > 0, self.least * LEVEL_BASE ** (levels - 0.5), 0.0)
 
 
 @dataclass
@@ -94,73 +98,133 @@ class LanguageModel:
     train_tokens: int
     vocabulary: int
 
-    @property
-    def rare_probability(self) -> float:
-        """Each rare or unseen word's share of the probability that frequent words leave."""
-        left = max(self.train_tokens - int(self.counts.sum()), 0) + 1
-        return left / (self.vocabulary - len(self.frequent) + 1) / (self.train_tokens + 1)
+    parts: int
 
-    def log_probabilities(self, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each text.
+    def log_probabilities(self, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+        """log10 of each text's probability, by words alone and by words that follow others.
 
-        Half of the belief is in words that follow each other freely, half in
-        words that also depend on the one before; the text shows which is right.
+        Rare words count as unseen here.  The third result lists the pairs that are not among the
+        frequent ones: ``token`` (the place of the second word), ``key``, ``odds`` (log2 of
+        what one occurrence adds to the second word's probability, as a part of it), and
+        ``rare``, whether that word is rare.
         """
+        total = self.train_tokens + self.vocabulary + 1
         distinct, place = np.unique(values, return_inverse=True)
-        stored = self.filter.frequencies(mix(distinct))
-        alone = np.where(stored > 0, stored, self.rare_probability)[place]
-        stored = stored[place]
-        linked = (stored[1:] > 0) & (stored[:-1] > 0)
-        linked[bounds[1:-1] - 1] = False
-        pairs, pair_place = np.unique(pair_keys(values)[linked], return_inverse=True)
-        after = alone.copy()
-        after[1:] *= 1 - PAIR_WEIGHT
-        after[bounds[:-1]] = alone[bounds[:-1]]
-        followed = np.flatnonzero(linked)
+        stored = np.where(_positions(self.frequent, distinct)[1], self.filter.frequencies(mix(distinct)), 0)[place]
+        alone = np.where(stored > 0, np.minimum(stored, 1) * self.train_tokens, 1) / total
+        inside = np.ones(len(values), dtype=bool)
+        inside[bounds[:-1]] = False
+        followed = np.flatnonzero(inside)
+        keys = pair_keys(values)[followed - 1]
+        pairs, pair_place = np.unique(keys, return_inverse=True)
         together = self.filter.frequencies(pairs)[pair_place]
-        after[followed + 1] += PAIR_WEIGHT * np.minimum(together / stored[followed], 1)
-        free = np.add.reduceat(np.log10(np.minimum(alone, 1)), bounds[:-1])
-        bound = np.add.reduceat(np.log10(np.minimum(after, 1)), bounds[:-1])
-        return np.logaddexp(free * np.log(10), bound * np.log(10)) / np.log(10) - np.log10(2)
-
-
-def tally(parts: Iterator[np.ndarray], size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
-    """``(key, n)`` batches that add up to how often each key occurs in ``parts``."""
+        # A rare word before another counts as if it were just frequent enough.
+        before = np.maximum(stored[followed - 1], self.filter.least)
+        after = alone.copy()
+        after[followed] = (1 - PAIR_WEIGHT) * alone[followed] + PAIR_WEIGHT * np.minimum(together / before, 1)
+        asked = together == 0
+        odds = PAIR_WEIGHT / (1 - PAIR_WEIGHT) / (before * max(self.train_tokens, 1) * alone[followed])
+        rare = {
+            "token": followed[asked],
+            "key": keys[asked],
+            "odds": np.log2(odds[asked]).astype(np.float16),
+            "rare": stored[followed[asked]] == 0,
+        }
+        return np.add.reduceat(np.log10(alone), bounds[:-1]), np.add.reduceat(np.log10(after), bounds[:-1]), rare
+
+
+def partial_counts(parts: Iterator[np.ndarray], size: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct keys and numbers that add up to how often each key occurs in ``parts``."""
     keys, counts, held = [], [], 0
-
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        return distinct, np.bincount(place, weights=np.concatenate(counts)).astype(np.int64)
-
-    def batch(distinct: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for i in range(0, len(distinct), 100_000):
-            part = slice(i, i + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct[part].view(np.int64)), pa.array(n[part])], ["key", "n"])
-
     for part in parts:
         keys.append(part)
         counts.append(np.ones(len(part), dtype=np.int64))
         held += len(part)
         if held > size:
-            distinct, n = merged()
+            distinct, n = _summed(keys, counts)
             keys, counts, held = [distinct], [n], len(distinct)
             if held > size // 2:
-                yield from batch(distinct, n)
+                yield distinct, n
                 keys, counts, held = [], [], 0
     if keys:
-        yield from batch(*merged())
+        yield _summed(keys, counts)
+
 
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(place, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
 
-def _count(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each key occurs over all ``texts``."""
+
+def tally(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """``partial_counts`` as ``(key, n)`` batches."""
+    for distinct, n in partial_counts(parts):
+        for i in range(0, len(distinct), 100_000):
+            part = slice(i, i + 100_000)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct[part].view(np.int64)), pa.array(n[part])], ["key", "n"])
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """``(key, n)``: how often each word occurs over all ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worded = (words for batch in batches for _, _, words in worded_slices(batch.column(0), fold_case=True))
-        return tally(keys_of(*tokens(words)) for words in worded)
+        return tally(tokens(words)[0] for words in worded)
 
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that has any of the ``keys``, with their places."""
+    part = (keys % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    return zip(found.tolist(), np.split(order, starts[1:]), strict=True) if len(keys) else iter(())
+
+
+def _short(keys: np.ndarray) -> np.ndarray:
+    """What tells keys of one part apart, in half the bytes; among millions about one in a thousand collides."""
+    return (keys >> np.uint64(32)).astype(np.uint32)
+
+
+def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def pair_filters(texts: DataFrame, parts: int, least: float) -> DataFrame:
+    """``(part, bits, keys, counts)``: for each part of the pairs a filter of the rare ones, and the frequent ones as they are."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(words: Words) -> np.ndarray:
+            values, bounds = tokens(words)
+            inside = np.ones(len(values), dtype=bool)
+            inside[bounds[:-1]] = False
+            return pair_keys(values)[inside[1:]]
+
+        worded = (words for batch in batches for _, _, words in worded_slices(batch.column(0), fold_case=True))
+        for distinct, n in partial_counts(map(pairs, worded)):
+            rows = [(part, distinct[at].tobytes(), n[at].astype(np.uint32).tobytes()) for part, at in _by_part(distinct, parts)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["part", "keys", "counts"])
+
+    def build(part: pa.Table) -> pa.Table:
+        keys, n = _summed([_joined(part["keys"], np.uint64)], [_joined(part["counts"], np.uint32)])
+        rare = n < least
+        size = 1 << max(int(rare.sum()) * BITS_A_PAIR, 64).bit_length()
+        held = FrequencyFilter(1.0, np.zeros(size // 8, dtype=np.uint8))
+        held.add(_short(keys[rare]).astype(np.uint64), n[rare])
+        return pa.table(
+            {
+                "part": part["part"].slice(0, 1),
+                "bits": [held.bits.tobytes()],
+                "keys": [keys[~rare].tobytes()],
+                "counts": [n[~rare].tobytes()],
+            }
+        )
+
+    found = texts.select("text").mapInArrow(blocks, "part long, keys binary, counts binary")
+    return found.groupBy("part").applyInArrow(build, "part long, bits binary, keys binary, counts binary")
+
+
 def _collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     found = counts.toArrow()
     keys = found["key"].to_numpy().view(np.uint64)
@@ -176,31 +240,64 @@ def _positions(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, n
     return place, sorted_keys[place] == keys
 
 
-def train(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
-    """A model of all ``texts`` (a column ``text``), and the exact count of every word in them."""
-    counts = materialize(_count(texts, lambda values, bounds: values))
+def train(texts: DataFrame, rarity: float = RARITY) -> tuple[LanguageModel, DataFrame, DataFrame]:
+    """A model of all ``texts`` (a column ``text``), the exact count of every word, and the filters of rare pairs.
+
+    ``rarity`` is the relative frequency from which words and pairs are sent to all workers.
+    """
+    counts = materialize(_word_counts(texts))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    least = totals["tokens"] * RARITY
-    frequent, frequent_counts = _collected(counts.where(F.col("n") >= least))
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
-
-    def frequent_pairs(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        # A pair is at most as frequent as its rarer word.
-        _, known = _positions(shared.value, values)
-        linked = known[1:] & known[:-1]
-        linked[bounds[1:-1] - 1] = False
-        return pair_keys(values)[linked]
-
-    pairs, pair_counts = _collected(_count(texts, frequent_pairs).where(F.col("n") >= least))
-    held = FrequencyFilter()
     total = max(totals["tokens"], 1)
+    frequent, frequent_counts = _collected(counts.where(F.col("n") >= total * rarity))
+    parts = -(-total // PART_TOKENS)
+    filters = materialize(pair_filters(texts, parts, total * rarity))
+    pairs = filters.select("keys", "counts").toArrow()
+    held = FrequencyFilter(rarity)
     held.add(mix(frequent), frequent_counts / total)
-    held.add(pairs, pair_counts / total)
-    return LanguageModel(held, frequent, frequent_counts, totals["tokens"], totals["words"]), counts
-
-
-def score(documents: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
-    """Scores of whole texts: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+    held.add(_joined(pairs["keys"], np.uint64), _joined(pairs["counts"], np.int64) / total)
+    model = LanguageModel(held, frequent, frequent_counts, totals["tokens"], totals["words"], parts)
+    return model, counts, filters.select("part", "bits")
+
+
+def _asked(rare: dict[str, np.ndarray], owners: np.ndarray, first: int, parts: int) -> list[dict]:
+    """The rare pairs of some texts, one entry for each part of the keys."""
+    return [
+        {
+            "part": part,
+            "first": first,
+            "keys": _short(rare["key"][at]).tobytes(),
+            "odds": rare["odds"][at].tobytes(),
+            "rare": rare["rare"][at].tobytes(),
+            "owners": owners[rare["token"][at]].astype(np.uint32).tobytes(),
+        }
+        for part, at in _by_part(rare["key"], parts)
+    ]
+
+
+ASKED = "part long, first long, keys binary, odds binary, rare binary, owners binary"
+_ASKED_TYPE = pa.list_(
+    pa.struct([("part", pa.int64()), ("first", pa.int64()), *((name, pa.binary()) for name in ("keys", "odds", "rare", "owners"))])
+)
+
+
+def _answer(asked: pa.Table, filters: pa.Table) -> pa.Table:
+    """``(row, gain)``: what the rare pairs of one part add to the log10 probability of each text."""
+    rows, gains = [np.zeros(0, np.int64)], [np.zeros(0)]
+    if len(filters):
+        held = FrequencyFilter(1.0, np.frombuffer(filters["bits"][0].as_py(), np.uint8))
+        for one in asked.to_pylist():
+            n = held.frequencies(np.frombuffer(one["keys"], np.uint32).astype(np.uint64))
+            # A rare word is at least as frequent as its pair, which its own count already tells.
+            n /= np.where(np.frombuffer(one["rare"], bool), n + 1, 1)
+            gain = np.log10(1 + n * np.exp2(np.frombuffer(one["odds"], np.float16).astype(float)))
+            sums = np.bincount(np.frombuffer(one["owners"], np.uint32), weights=gain)
+            rows.append(one["first"] + np.flatnonzero(sums))
+            gains.append(sums[sums != 0])
+    return pa.table({"row": np.concatenate(rows), "gain": np.concatenate(gains)})
+
+
+def score(documents: DataFrame, model: LanguageModel, counts: DataFrame, filters: DataFrame) -> DataFrame:
+    """Scores of whole texts by what ``train`` returned: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     One row per row of ``documents`` (``doc_id`` and ``text``, others are not
     read).  ``score`` is log10 of the text's probability under the model;
@@ -219,6 +316,10 @@ def score(documents: DataFrame, model: LanguageModel, counts: DataFrame) -> Data
                 logs = np.zeros(len(values))
                 logs[frequent] = np.log10(model.counts[place[frequent]] + 1)
                 rare = np.concatenate([[0], np.cumsum(~frequent)])[bounds]
+                free, bound, pairs = model.log_probabilities(values, bounds)
+                rows = batch.column("row")[start:end].to_numpy()
+                owners = np.repeat(rows - rows[0], np.diff(bounds))
+                asked = [_asked(pairs, owners, int(rows[0]), model.parts), *[None] * (end - start - 1)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id")[start:end],
@@ -226,17 +327,20 @@ def score(documents: DataFrame, model: LanguageModel, counts: DataFrame) -> Data
                         pa.array(np.diff(bounds)),
                         pa.array(np.add.reduceat(frequent.astype(np.int64), bounds[:-1])),
                         pa.array(np.add.reduceat(logs, bounds[:-1])),
-                        pa.array(model.log_probabilities(values, bounds)),
+                        pa.array(free),
+                        pa.array(bound),
                         pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(values[~frequent].view(np.int64))),
+                        pa.array(asked, _ASKED_TYPE),
                     ],
-                    ["doc_id", "row", "n_tokens", "n_frequent", "frequent_logs", "score", "rare"],
+                    ["doc_id", "row", "n_tokens", "n_frequent", "frequent_logs", "free", "bound", "rare", "asked"],
                 )
 
     rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
     parts = materialize(
         rows.mapInArrow(
             scored,
-            "doc_id long, row long, n_tokens long, n_frequent long, frequent_logs double, score double, rare array<long>",
+            "doc_id long, row long, n_tokens long, n_frequent long, frequent_logs double, free double, bound double, "
+            f"rare array<long>, asked array<struct<{ASKED}>>",
         )
     )
     known = (
@@ -245,12 +349,29 @@ def score(documents: DataFrame, model: LanguageModel, counts: DataFrame) -> Data
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     )
-    logs = F.col("frequent_logs") + F.coalesce("rare_logs", F.lit(0.0))
+    # As many tasks share a part as keep its questions about as many as its pairs.
+    asked_tokens = parts.agg(F.sum("n_tokens").alias("n")).first()["n"] or 0
+    slots = -(-asked_tokens // (model.parts * PART_TOKENS)) or 1
+    asked = parts.select(F.explode("asked").alias("asked")).select("asked.*", F.pmod(F.xxhash64("asked.first"), F.lit(slots)).alias("slot"))
+    answering = filters.select("part", "bits", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))).alias("slot"))
+    gains = (
+        asked.groupBy("part", "slot")
+        .cogroup(answering.groupBy("part", "slot"))
+        .applyInArrow(_answer, "row long, gain double")
+        .groupBy("row")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    rare_logs = F.coalesce("rare_logs", F.lit(0.0))
     size = float(np.log10(model.train_tokens + model.vocabulary + 1))
-    return parts.join(known, "row", "left").select(
+    # Half of the belief is in words that follow each other freely, half in words
+    # that also depend on the one before; the text shows which is right.
+    bound = F.col("bound") + F.coalesce("gain", F.lit(0.0))
+    likelier, other = F.greatest("free", bound), F.least("free", bound)
+    both = likelier + F.log10((1 + F.pow(F.lit(10.0), other - likelier)) / 2)
+    return parts.join(known, "row", "left").join(gains, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (logs - F.col("n_tokens") * size).alias("base_score"),
-        "score",
+        (F.col("frequent_logs") + rare_logs - F.col("n_tokens") * size).alias("base_score"),
+        (both + rare_logs).alias("score"),
     )

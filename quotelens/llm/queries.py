@@ -50,13 +50,13 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely every document is under a model of six sevenths of them, its plain word score beside it."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     documents = table(spark, base_dir, "documents").select("doc_id", "text")
-    model, counts = language_model.train(documents.where(~held_out))
-    return language_model.score(documents, model, counts).select(
+    learnt = language_model.train(documents.where(~held_out))
+    return language_model.score(documents, *learnt).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.lit(learnt[0].train_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

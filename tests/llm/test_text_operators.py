@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
 import pytest
 
-from quotelens.llm import language_model
+from quotelens.llm import decontamination, language_model
 from quotelens.llm import near_duplicates as near_duplicates_module
 from quotelens.llm.decontamination import contamination
 from quotelens.llm.near_duplicates import near_duplicates
@@ -104,21 +105,63 @@ def test_contamination_matches_a_plain_search(spark, documents):
     assert contamination(documents, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_windows_meet_across_blocks_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 7)
+    rng = random.Random(3)
+    words = [rng.choice("abc") for _ in range(3000)]
+    items = [words[i : i + n] for i, n in ((0, 10), (95, 14), (1003, 12), (2990, 10), (50, 4))]
+    hit = [False] * len(words)
+    for item in items:
+        size = min(len(item), 10)
+        for window in (item[i : i + size] for i in range(len(item) - size + 1)):
+            for i in range(len(words) - size + 1):
+                if words[i : i + size] == window:
+                    hit[i : i + size] = [True] * size
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    long = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    found = contamination(long, benchmark).first()
+    assert (found["n_hit"], sorted(found["items"])) == (sum(hit), [0, 1, 2, 3, 4])
+
+
 def test_language_model_prefers_seen_text(spark, documents):
-    model, counts = language_model.train(documents)
+    learnt = language_model.train(documents)
     asked = spark.createDataFrame([(1, made_up_texts()[0]), (2, "never seen before"), (3, None)], "doc_id long, text string")
-    found = {r.doc_id: r for r in language_model.score(asked, model, counts).collect()}
+    found = {r.doc_id: r for r in language_model.score(asked, *learnt).collect()}
     assert found[1].score > found[1].base_score
     assert (found[2].n_tokens, found[2].n_known) == (4, 1)
     assert (found[3].n_tokens, found[3].n_known) == (1, 1)
 
 
+@pytest.mark.parametrize("rarity", [2.0**-22, 0.01])
+def test_language_model_learns_rare_words_and_pairs(spark, documents, monkeypatch, rarity):
+    monkeypatch.setattr(language_model, "PART_TOKENS", 5000)
+    rare = [(1000, "zig zag mill", 0.5, "x"), (1001, "zug", 0.5, "x")]
+    training = documents.unionByName(spark.createDataFrame(rare, SCHEMA))
+    learnt = language_model.train(training, rarity)
+    assert learnt[0].parts > 1
+    texts = ["zig zag", "zag zig", "zig zug", "zig unseen", "unseen zig", None, *made_up_texts()[:20]]
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score(asked, *learnt).collect()}
+    # A pair that was seen once counts, and so does a word.
+    assert found[0].score > found[1].score + 0.001
+    assert found[2].score > found[3].score + 0.1
+    counts = Counter()
+    for row in training.select("text").collect():
+        counts.update([*WORD.findall((row.text or "").lower()), None])
+    total = sum(counts.values())
+    for i, text in enumerate(texts):
+        words = [*WORD.findall((text or "").lower()), None]
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
+        assert found[i].base_score == pytest.approx(base, abs=1e-6)
+        assert found[i].n_known == sum(w in counts for w in words)
+        assert found[i].score < 0
+
+
 def test_operators_take_empty_tables(documents):
     none = documents.limit(0)
     assert near_duplicates(none).count() == 0
     assert without_repeated_passages(none).count() == 0
-    model, counts = language_model.train(none)
-    assert language_model.score(documents, model, counts).where("n_known > 0").count() == 0
+    assert language_model.score(documents, *language_model.train(none)).where("n_known > 0").count() == 0
 
 
 def test_secrets_follow_their_patterns():
