@@ -45,6 +45,8 @@ PART_SHINGLES = 2_000_000
 # Documents with one and the same set are named by several tasks if they are more
 # than this part of all documents.
 COMMON_PART = 1000
+# Links that a task joins by itself before all tasks search components together.
+LOCAL_LINKS = 1_000_000
 
 
 def band_shape(percent: int) -> tuple[int, int]:
@@ -183,7 +185,7 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     # Those that lead others may follow another one themselves.
     following = led.where("lead != set_key").select("set_key", "lead")
     chains = following.join(following.select(F.col("lead").alias("set_key")).distinct(), "set_key", "left_semi")
-    joined = connected_components(links.unionByName(chains.select(F.col("lead").alias("a"), F.col("set_key").alias("b"))))
+    joined = linked_components(links.unionByName(chains.select(F.col("lead").alias("a"), F.col("set_key").alias("b"))))
     found = led.select("set_key", "lead").join(joined.withColumnRenamed("node", "lead"), "lead", "left")
     found = found.select(F.col("set_key").alias("node"), F.coalesce("component", "lead").alias("component"))
     # A group is named by one of its sets, so any other member tells that it has several.
@@ -191,6 +193,50 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     return found.join(several, "component", "left_semi").select("node", "component")
 
 
+def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node of the links ``(a, b)`` and the smallest node that they connect it with."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = np.split(ends, 2)
+    labels = np.arange(len(nodes))
+    while True:
+        before = labels.copy()
+        for one, other in ((a, b), (b, a)):
+            # The node that stands for an end follows the other end, and all behind it follow too.
+            np.minimum.at(labels, before[one], before[other])
+        labels = labels[labels]
+        if (labels == before).all():
+            return nodes, nodes[labels]
+
+
+def _joined_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, rows = [], 0
+
+    def joined() -> pa.RecordBatch:
+        ends = [np.concatenate([batch.column(i).to_numpy() for batch in held]) for i in (0, 1)]
+        node, smallest = local_components(*ends)
+        other = node != smallest
+        return pa.RecordBatch.from_arrays([pa.array(smallest[other]), pa.array(node[other])], ["a", "b"])
+
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= LOCAL_LINKS:
+            yield joined()
+            held, rows = [], 0
+    if rows:
+        yield joined()
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """``connected_components`` of links ``(a, b)``, after each task has joined up to a million of them.
+
+    That leaves one link at most for each node and task, and fewer rounds.
+    """
+    links = materialize(links.select("a", "b"))
+    tasks = links.count() // LOCAL_LINKS + 1
+    return connected_components(links.coalesce(tasks).mapInArrow(_joined_links, "a long, b long"))
+
+
 def _band_links(banded: DataFrame) -> DataFrame:
     """Links ``(a, b)`` from the smallest key of each band value to the others that have it."""
     shared = banded.groupBy("band").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).where("a < last")
@@ -291,7 +337,7 @@ def _linked_groups(texts: DataFrame, sets: DataFrame, groups: DataFrame, percent
 
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     first = rows.withColumn("part", F.explode(F.when(F.col("common"), every_part).otherwise(F.array("own"))))
-    found = connected_components(_compare(first, percent, "component", "part"))
+    found = linked_components(_compare(first, percent, "component", "part"))
 
     large = rows.where("parts > 1").select("component", "set_key").distinct()
     reached = found.select(F.col("node").alias("set_key"), F.col("component").alias("portion"))
@@ -322,7 +368,7 @@ def _linked_groups(texts: DataFrame, sets: DataFrame, groups: DataFrame, percent
             F.pmod(F.xxhash64("set_key"), "slots").cast("int").alias("slot"),
         )
     )
-    joined = connected_components(_compare(others.unionByName(ours), percent, "component", "part", "slot"))
+    joined = linked_components(_compare(others.unionByName(ours), percent, "component", "part", "slot"))
     joined = joined.select(F.col("node").alias("portion"), F.col("component").alias("joined"))
     every = members.select("set_key").join(reached, "set_key", "left").withColumn("portion", F.coalesce("portion", "set_key"))
     return every.join(joined, "portion", "left").select(

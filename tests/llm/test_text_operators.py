@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quotelens.llm import decontamination, language_model
@@ -16,7 +17,6 @@ from quotelens.llm.near_duplicates import near_duplicates
 from quotelens.llm.repeated_passages import without_repeated_passages
 from quotelens.llm.secret_scan import ALL_RULES, redacted, required_trigrams, scan
 from quotelens.llm.toxicity import toxicity_score, train
-from quotelens.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, score double, kept string"
@@ -64,12 +64,13 @@ def test_near_duplicates_match_all_pairs(documents, percent):
 def test_links_grow_no_faster_than_a_group_of_near_copies(spark, monkeypatch):
     rng = random.Random(8)
     counted = []
+    search = near_duplicates_module.linked_components
 
     def counting(links):
         counted.append(links.count())
-        return connected_components(links)
+        return search(links)
 
-    monkeypatch.setattr(near_duplicates_module, "connected_components", counting)
+    monkeypatch.setattr(near_duplicates_module, "linked_components", counting)
     totals = []
     for n in (300, 1200):
         base = [f"w{i}" for i in range(150)]
@@ -80,6 +81,14 @@ def test_links_grow_no_faster_than_a_group_of_near_copies(spark, monkeypatch):
     assert totals[0] < 8 * 300 and totals[1] < 4.5 * totals[0]
 
 
+def test_tasks_join_chains_and_stars():
+    links = [(i + 1, i) for i in range(10, 500)] + [(1000, i) for i in range(1001, 1100)] + [(7, 7), (1050, 3)]
+    order = random.Random(2).sample(links, len(links))
+    node, smallest = near_duplicates_module.local_components(*map(np.array, zip(*order, strict=True)))
+    want = {7: 7, 3: 3} | dict.fromkeys(range(10, 501), 10) | dict.fromkeys(range(1000, 1100), 3)
+    assert dict(zip(node.tolist(), smallest.tolist(), strict=True)) == want
+
+
 def test_repeated_passages_match_a_count_of_all_windows(documents):
     rows = [(r.doc_id, WORD.findall(r.text or "")) for r in documents.collect()]
     seen = Counter(tuple(w[i : i + 35]) for _, w in rows for i in range(len(w) - 34))
