@@ -405,3 +405,20 @@ def test_local_product_with_a_tight_memory_cap():
     for cap in (0, 50, 10**9):
         got = local_product(lk, lw, dense_l[lk, lw], rk, rw, dense_r[rk, rw], 40, 3, 300, max_cells=cap)
         assert np.allclose(got, dense_l @ dense_r.T)
+
+
+def test_block_products_hold_each_string_once(spark):
+    from quotelens.operators.blocks import blocked_products
+
+    rows = [(f"key{i % 7}", f"word{i}", float(i), 0.0, 0.0) for i in range(70)]
+    vectors = spark.createDataFrame(rows, "key string, word string, value double, extra double, extra2 double")
+
+    def seen(left, right):
+        coded = all(str(part[c].dtype) == "category" for part in (left, right) for c in ("key", "word"))
+        return pd.DataFrame({"coded": [coded], "total": [left["value"].sum() + right["value"].sum()]})
+
+    for other, blocks, total in ((None, 1, 2 * sum(range(70))), (vectors, 1, 2 * sum(range(70)))):
+        (row,) = blocked_products(vectors, other, blocks, blocks, seen, "coded boolean, total double").collect()
+        assert row.coded and row.total == total
+    # More blocks than keys: those without rows give nothing.
+    assert all(row.coded for row in blocked_products(vectors, vectors, 20, 20, seen, "coded boolean, total double").collect())
