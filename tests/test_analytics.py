@@ -422,3 +422,13 @@ def test_block_products_hold_each_string_once(spark):
         assert row.coded and row.total == total
     # More blocks than keys: those without rows give nothing.
     assert all(row.coded for row in blocked_products(vectors, vectors, 20, 20, seen, "coded boolean, total double").collect())
+
+
+def test_best_matches_leave_a_task_once_per_author():
+    # Made-up vectors: all authors of both sides share one word.
+    left, right = (
+        pd.DataFrame({"key": [f"{side}{i:02d}" for i in range(30)], "word": "same", "value": 1.0}) for side in "ab"
+    )
+    found = M._top_matches(5, max_cells=60)(left, right)
+    assert found.groupby("name").size().to_dict() == dict.fromkeys([*left["key"], *right["key"]], 5)
+    assert set(found["other"]) == {f"{side}{i:02d}" for side in "ab" for i in range(5)}
