@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.llm.word_hashes import Words, mix, run_hashes, worded_slices
-from quotelens.operators.components import connected_components
+from quotelens.operators.components import connected_components, local_components
 from quotelens.session import materialize
 
 SHINGLE_WORDS = 5
@@ -193,21 +193,6 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     return found.join(several, "component", "left_semi").select("node", "component")
 
 
-def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each node of the links ``(a, b)`` and the smallest node that they connect it with."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = np.split(ends, 2)
-    labels = np.arange(len(nodes))
-    while True:
-        before = labels.copy()
-        for one, other in ((a, b), (b, a)):
-            # The node that stands for an end follows the other end, and all behind it follow too.
-            np.minimum.at(labels, before[one], before[other])
-        labels = labels[labels]
-        if (labels == before).all():
-            return nodes, nodes[labels]
-
-
 def _joined_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, rows = [], 0
 

@@ -432,3 +432,10 @@ def test_best_matches_leave_a_task_once_per_author():
     found = M._top_matches(5, max_cells=60)(left, right)
     assert found.groupby("name").size().to_dict() == dict.fromkeys([*left["key"], *right["key"]], 5)
     assert set(found["other"]) == {f"{side}{i:02d}" for side in "ab" for i in range(5)}
+
+
+def test_groups_need_one_link_per_author_and_task():
+    # Made-up vectors: forty authors with one profile have 780 pairs.
+    same = pd.DataFrame({"key": [f"a{i:02d}" for i in range(40)], "word": "same", "value": 1.0})
+    links = M._links_above(0.5, max_cells=200)(same, same)
+    assert len(links) == 39 and set(links["a"]) | set(links["b"]) == set(same["key"])
