@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.text import DEFAULT_MIN_LENGTH, kept_words
 
+# Word pairs that a task counts, on average.
+PAIRS_PER_TASK = 2_000_000
+
 
 def word_cooccurrence(
     df: DataFrame,
@@ -21,12 +24,13 @@ def word_cooccurrence(
     keep them from landing in one task, each record's sorted word set is
     cut into chunks of ``chunk`` words; one row is made per pair of chunks
     (a chunk with itself included), those rows are spread round-robin over
-    all tasks, and only then expanded into word pairs.  No row expands into
+    all tasks, and only then expanded.  No row expands into
     more than ``chunk * chunk`` pairs, and the rows moved stay small: about
     ``d * d / chunk`` words for a long record, its own words for a short
-    one.  The count is a hash aggregate with a map-side partial step, so a
-    common pair costs one row per task in the shuffle.  Every record counts,
-    however long.
+    one.  Most pairs are rare, so counting them before they move would save
+    little; instead a word moves once with all words it is paired with in a
+    chunk, in one string, and the task that owns the word makes and counts the
+    pairs.  Every record counts, however long.
     """
     words = F.array_sort(F.array_distinct(kept_words(text, min_length)))
     # No filter on the set size: it would make the optimizer tokenize twice.
@@ -52,5 +56,10 @@ def word_cooccurrence(
     # Within one chunk a word pairs with the words after it; across two
     # chunks with every word of the later chunk.
     later = F.when(F.col("same"), F.slice("b", F.col("i") + 2, F.size("b"))).otherwise(F.col("b"))
-    pairs = lefts.select("w1", F.explode(later).alias("w2"))
+    size = F.size("ws").cast("bigint")
+    total = sets.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    owned = lefts.select("w1", F.array_join(later, " ").alias("others")).where("others != ''")
+    # Sized by pairs, not by bytes: a few bytes here become a whole row there.
+    owned = owned.repartition(max(tasks, int(total // PAIRS_PER_TASK) + 1), "w1")
+    pairs = owned.select("w1", F.explode(F.split("others", " ")).alias("w2"))
     return pairs.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("quotes"))

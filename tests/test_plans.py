@@ -48,6 +48,11 @@ def test_long_quotes_are_spread_before_pairing(spark, small_dir):
     assert "RoundRobinPartitioning" in plan_of(records.word_cooccurrence(spark, small_dir))
 
 
+def test_word_pairs_are_made_where_they_are_counted(spark, small_dir):
+    plan = plan_of(records.word_cooccurrence(spark, small_dir))
+    assert re.search(r"hashpartitioning\(w1#", plan) and not re.search(r"partitioning\([^)]*w2#", plan)
+
+
 def test_author_vectors_are_shuffled_once_for_their_block_pairs(spark):
     vectors = spark.range(20).selectExpr("id AS key", "'w' AS word", "1.0D AS value", "0.0D AS extra", "0.0D AS extra2")
     plan = plan_of(blocked_products(vectors, None, 3, 3, lambda left, right: left[["key"]], "key long"))
