@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from quotelens.functions.text import DEFAULT_MIN_LENGTH, kept_words
 from quotelens.session import materialize
 
-# Words that come last in the order of the near-duplicate search.
-COMMON_WORDS = 500
+# How many of the commonest words come last in the order of the near-duplicate search,
+# then those before them, and so on.
+COMMON_WORDS = (125, 250, 500, 1000, 2000, 4000)
 
 
 def repeated_quotes(valid: DataFrame) -> DataFrame:
@@ -133,10 +135,15 @@ def near_duplicate_quotes(
     The search is an exact prefix-filtered similarity join.  With the words of
     all sets in one order, two sets with Jaccard ``>= t`` must share a word
     among the first ``|S| - ceil(t |S|) + 1`` words of each (their prefixes).
-    So candidates come only from an equi-join on ``(name, prefix word)``.  Any
+    So candidates come only from an equi-join on author and prefix word.  Any
     order will do; here the commonest words come last, which keeps join keys
-    small, and the others are in order of their hashes.  A length filter and
-    the exact Jaccard test then settle each candidate.
+    small, and words about as common are in order of their hashes.
+
+    Most quotes that share such a word have little else in common.  A digest of
+    128 bits, in which every word of a set flips one bit, tells them apart within the
+    join: two digests differ in no more bits than their sets in words.  Only pairs that
+    pass get their texts back for the exact test, so what is moved grows
+    with the quotes and the pairs found, not with the pairs compared.
 
     A word can still sit in the prefixes of very many quotes of one author (a
     catchphrase).  Such a key, holding more
@@ -149,118 +156,125 @@ def near_duplicate_quotes(
     large even then are compared part by part, in many tasks.  The search
     stays exact.
     """
-    # De-duplicate by aggregate before tokenizing, so each distinct text is
-    # cut into words once (a filter on the words is not pushed below it).
-    distinct_entries = entries.groupBy("name", "text").agg(F.count(F.lit(1)).alias("_copies"))
-    sets = (
-        distinct_entries.select(
-            "name",
-            "text",
-            F.array_distinct(kept_words(F.col("text"), min_length)).alias("words"),
-        )
-        .where(F.size("words") >= min_words)
-        .select("name", "words", F.size("words").alias("n_words"), entry_key("name", "text").alias("entry"))
+    pairs = materialize(_likely_pairs(entries, threshold, min_words, min_length, max_group))
+
+    # Only quotes that are in a pair get their texts back.
+    paired = pairs.select(F.explode(F.array("e1", "e2")).alias("entry")).distinct()
+    texts = entries.select(entry_key("name", "text").alias("entry"), "name", "text")
+    texts = texts.join(paired, "entry", "left_semi").dropDuplicates(["entry"])
+    texts = materialize(texts.withColumn("words", F.array_distinct(kept_words(F.col("text"), min_length))))
+
+    a = texts.select(F.col("entry").alias("e1"), F.col("name").alias("n1"), F.col("words").alias("w1"))
+    b = texts.select(F.col("entry").alias("e2"), F.col("name").alias("n2"), F.col("words").alias("w2"))
+    shared = F.size(F.array_intersect("w1", "w2"))
+    jaccard = (shared / (F.size("w1") + F.size("w2") - shared)).cast("double")
+    scored = pairs.join(a, "e1").join(b, "e2").where(F.col("n1") == F.col("n2")).select("e1", "e2", jaccard.alias("jaccard"))
+    found = scored.where(F.col("jaccard") >= threshold)
+
+    first = texts.select(F.col("entry").alias("e1"), "name", F.col("text").alias("t1"))
+    second = texts.select(F.col("entry").alias("e2"), F.col("text").alias("t2"))
+    return found.join(first, "e1").join(second, "e2").select(
+        "name", F.least("t1", "t2").alias("text1"), F.greatest("t1", "t2").alias("text2"), "jaccard"
     )
-    # The sets feed several branches below; computing them once keeps the
-    # scan, the tokenizing and the de-duplication from running again.
-    sets = materialize(sets)
+
+
+def _likely_pairs(entries: DataFrame, threshold: float, min_words: int, min_length: int, max_group: int) -> DataFrame:
+    """``(e1, e2)``: keys of all near-duplicate entries, and of few others."""
     # Products such as 0.8 * 35 come out a hair above the exact value; the
-    # small slack keeps prefixes and length bounds on the safe side.
+    # small slack keeps prefixes and bounds on the safe side.
     slack = F.lit(1e-9)
-    prefix_len = (F.col("n_words") - F.ceil(F.lit(threshold) * F.col("n_words") - slack) + 1).cast("int")
     # Qualifying sets share at least this many words, and their k smallest
     # shared words lie within prefixes k - 1 words longer.
     shared_at_least = max(1, math.ceil(threshold * min_words - 1e-9))
-    extended = (
-        sets.withColumn("prefix_len", prefix_len)
-        .withColumn("ordered", F.slice(_commonest_last(sets), 1, F.col("prefix_len") + shared_at_least - 1))
-        .select("entry", "name", "n_words", "prefix_len", F.posexplode("ordered").alias("pos", "word"))
-        .withColumn("pos", F.col("pos") + 1)
+    words = F.array_distinct(kept_words(F.col("text"), min_length))
+    rarity = _rarity(entries.select(F.explode(words).alias("word")))
+    # De-duplicate by aggregate before tokenizing, so each distinct text is
+    # cut into words once (a filter on the words is not pushed below it).
+    distinct_entries = entries.groupBy("name", "text").agg(F.count(F.lit(1)).alias("_copies"))
+    sets = distinct_entries.select("name", "text", words.alias("words")).where(F.size("words") >= min_words)
+    hashed = F.array_sort(F.transform("words", lambda w: F.struct(rarity(w).alias("rarity"), F.xxhash64(w).alias("hash"))))
+    sets = sets.select("name", entry_key("name", "text").alias("entry"), F.size("words").alias("n_words"), hashed["hash"].alias("hashes"))
+    prefix_len = (F.col("n_words") - F.ceil(F.lit(threshold) * F.col("n_words") - slack) + 1).cast("int")
+    # Several branches below start from the prefixes; computing them once keeps the
+    # scan, the tokenizing and the de-duplication from running again.
+    prefixes = materialize(
+        sets.select(
+            "entry",
+            F.xxhash64("name").alias("author"),
+            "n_words",
+            *(_flipped_bits("hashes", half).alias(f"bits{half}") for half in (0, 1)),
+            prefix_len.alias("prefix_len"),
+            F.slice("hashes", 1, prefix_len + shared_at_least - 1).alias("prefix"),
+        )
     )
-    level = extended.where(F.col("pos") <= F.col("prefix_len")).select(
-        "entry", "name", F.col("word").alias("key"), "n_words", "pos", "prefix_len"
+    about = ["entry", "n_words", "bits0", "bits1", "prefix_len"]
+    # Keys are hashes: two that coincide by chance only add pairs to test.
+    level = (
+        prefixes.select(*about, "author", F.posexplode(F.slice("prefix", 1, F.col("prefix_len"))).alias("pos", "word"))
+        .select(*about, F.xxhash64("author", "word").alias("key"), (F.col("pos") + 1).alias("pos"))
     )
-    settled = []
+
+    def alike(one: DataFrame, other: DataFrame, same_group: list[str]) -> DataFrame:
+        a, b = F.col("l.n_words"), F.col("r.n_words")
+        differing = sum(F.bit_count(F.col(f"l.{bits}").bitwiseXOR(F.col(f"r.{bits}"))) for bits in ("bits0", "bits1"))
+        fits = (
+            (F.col("l.entry") < F.col("r.entry"))
+            & (b >= F.lit(threshold) * a - slack)
+            & (a >= F.lit(threshold) * b - slack)
+            & (differing <= F.lit((1 - threshold) / (1 + threshold)) * (a + b) + slack)
+        )
+        for column in same_group:
+            fits = fits & (F.col(f"l.{column}") == F.col(f"r.{column}"))
+        return one.alias("l").join(other.alias("r"), fits).select(F.col("l.entry").alias("e1"), F.col("r.entry").alias("e2"))
+
+    pairs = None
     for depth in range(1, shared_at_least + 1):
-        sizes = level.groupBy("name", "key").agg(F.count(F.lit(1)).alias("size"))
+        sizes = level.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
         large = materialize(sizes.where(F.col("size") > max_group))
-        if large.isEmpty():
-            settled.append(level)
+        last = large.isEmpty()
+        settled = level if last else level.join(large, "key", "left_anti")
+        found = alike(settled, settled, ["key"])
+        pairs = found if pairs is None else pairs.unionByName(found)
+        if last:
             break
-        settled.append(level.join(large, ["name", "key"], "left_anti"))
         if depth == shared_at_least:
+            # Each quote of a large key meets all others of it, a part at a time.
+            hot = level.join(large, "key").withColumn("parts", F.ceil(F.col("size") / max_group).cast("int"))
+            one = hot.withColumn("part", F.pmod(F.xxhash64("entry"), "parts").cast("int"))
+            every = hot.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
+            pairs = pairs.unionByName(alike(one, every, ["key", "part"]))
             break
-        members = level.join(large, ["name", "key"], "left_semi")
-        later = extended.select(
-            "entry", F.col("word").alias("next_word"), F.col("pos").alias("next_pos")
-        )
+        later = prefixes.select("entry", F.posexplode("prefix").alias("next_pos", "next_word"))
         level = materialize(
-            members.join(later, "entry")
-            .where(
-                (F.col("next_pos") > F.col("pos"))
-                & (F.col("next_pos") <= F.col("prefix_len") + depth)
-            )
-            .select(
-                "entry",
-                "name",
-                F.concat_ws("\t", "key", "next_word").alias("key"),
-                "n_words",
-                F.col("next_pos").alias("pos"),
-                "prefix_len",
-            )
-        )
-    keyed = settled[0]
-    for part in settled[1:]:
-        keyed = keyed.unionByName(part)
-    keyed = keyed.select("entry", "name", F.col("key").alias("word"), "n_words")
-
-    def similar_sizes(left: str, right: str) -> Column:
-        a, b = F.col(f"{left}.n_words"), F.col(f"{right}.n_words")
-        return (b >= F.lit(threshold) * a - slack) & (a >= F.lit(threshold) * b - slack)
-
-    def jaccard(a: str, b: str) -> Column:
-        shared = F.size(F.array_intersect(a, b))
-        return (shared / (F.size(a) + F.size(b) - shared)).cast("double")
-
-    ends = F.col("l.entry").alias("e1"), F.col("r.entry").alias("e2")
-    same_key = (F.col("l.name") == F.col("r.name")) & (F.col("l.word") == F.col("r.word"))
-    ordered = F.col("l.entry") < F.col("r.entry")
-    candidates = keyed.alias("l").join(keyed.alias("r"), same_key & ordered & similar_sizes("l", "r")).select(*ends)
-
-    if not large.isEmpty():
-        # Each quote of a large key meets all others of it, a part at a time.
-        hot = level.join(large, ["name", "key"]).join(sets.select("entry", "words"), "entry")
-        hot = hot.withColumn("parts", F.ceil(F.col("size") / max_group).cast("int"))
-        one = hot.withColumn("part", F.pmod(F.xxhash64("entry"), "parts").cast("int")).alias("l")
-        every = hot.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).alias("r")
-        same_part = (
-            (F.col("l.name") == F.col("r.name")) & (F.col("l.key") == F.col("r.key")) & (F.col("l.part") == F.col("r.part"))
-        )
-        alike = jaccard("l.words", "r.words") >= threshold
-        candidates = candidates.unionByName(
-            one.join(every, same_part & ordered & similar_sizes("l", "r") & alike).select(*ends)
+            level.join(large, "key", "left_semi")
+            .join(later.withColumn("next_pos", F.col("next_pos") + 1), "entry")
+            .where((F.col("next_pos") > F.col("pos")) & (F.col("next_pos") <= F.col("prefix_len") + depth))
+            .select(*about, F.xxhash64("key", "next_word").alias("key"), F.col("next_pos").alias("pos"))
         )
+    return pairs.distinct()
 
-    a = sets.select(F.col("entry").alias("e1"), F.col("words").alias("w1"))
-    b = sets.select(F.col("entry").alias("e2"), F.col("words").alias("w2"))
-    scored = candidates.distinct().join(a, "e1").join(b, "e2").select("e1", "e2", jaccard("w1", "w2").alias("jaccard"))
-    found = materialize(scored.where(F.col("jaccard") >= threshold))
 
-    # Only quotes that are in a pair get their texts back.
-    paired = found.select(F.explode(F.array("e1", "e2")).alias("entry")).distinct()
-    texts = entries.select(entry_key("name", "text").alias("entry"), "name", "text")
-    texts = materialize(texts.join(paired, "entry", "left_semi").dropDuplicates(["entry"]))
-    first = texts.select(F.col("entry").alias("e1"), "name", F.col("text").alias("t1"))
-    second = texts.select(F.col("entry").alias("e2"), F.col("text").alias("t2"))
-    return found.join(first, "e1").join(second, "e2").select(
-        "name", F.least("t1", "t2").alias("text1"), F.greatest("t1", "t2").alias("text2"), "jaccard"
+def _flipped_bits(hashes: str, half: int) -> Column:
+    """64 of the 128 bits of a set's digest; each word flips one of the 128."""
+    ours = F.filter(hashes, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(1)) == half)
+    flip = F.lit(1).cast("long")
+    return F.aggregate(
+        ours,
+        F.lit(0).cast("long"),
+        lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", flip, h.bitwiseAND(F.lit(63)).cast("int"))),
     )
 
 
-def _commonest_last(sets: DataFrame) -> Column:
-    """The ``words`` of a set in an order that all ``sets`` share."""
-    counted = sets.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = counted.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()
-    common = F.array(*(F.lit(row.word) for row in reversed(commonest))).cast("array<string>")
-    hashed = F.transform(F.array_except("words", common), lambda w: F.struct(F.xxhash64(w).alias("hash"), w.alias("word")))
-    return F.concat(F.array_sort(hashed)["word"], F.array_intersect(common, F.col("words")))
+def _rarity(words: DataFrame) -> Callable[[Column], Column]:
+    """A rank for each ``word``: 0 for most, higher for groups of ever commoner ones."""
+    counted = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(COMMON_WORDS[-1])
+    commonest = [row.word for row in counted.collect()]
+    groups = [commonest[start:end] for start, end in zip((0, *COMMON_WORDS), COMMON_WORDS, strict=False)]
+
+    def rank(word: Column) -> Column:
+        ranks = F.lit(0)
+        for i, group in reversed(list(enumerate(groups))):
+            ranks = F.when(word.isin(group), F.lit(len(groups) - i)).otherwise(ranks)
+        return ranks
+
+    return rank

@@ -19,7 +19,7 @@ from quotelens.operators.attribution import (
     train_naive_bayes,
 )
 from quotelens.operators.blocks import local_product, products
-from quotelens.operators.duplicates import near_duplicate_quotes
+from quotelens.operators.duplicates import _likely_pairs, near_duplicate_quotes
 from quotelens.operators.words import author_words
 from quotelens.plans import lines, records
 
@@ -240,6 +240,15 @@ def test_near_duplicates_among_thousands_that_share_four_rare_words(spark):
     assert {(r.text1, r.text2) for r in found} == {(text, f"{text}!") for _, text in rows[:5]}
 
 
+def test_near_duplicate_search_tests_few_pairs_that_only_share_rare_words(spark):
+    # Made-up quotes of one author: 45,150 pairs share four rare words, and one pair all its words.
+    own = ["".join(chr(97 + (i // 26**k) % 26) for k in range(4)) for i in range(300)]
+    rows = [("Ann", f"quuxly zorblax frobnitz plughly x{word} y{word} z{word}") for word in own]
+    rows.append(("Ann", f"{rows[0][1]}!"))
+    pairs = _likely_pairs(spark.createDataFrame(rows, "name string, text string"), 0.8, 5, 4, 1000)
+    assert 1 <= pairs.count() < 4500
+
+
 def test_near_duplicate_query_brute_force(spark, mid_dir):
     ql = pd.read_parquet(f"{mid_dir}/quote_lines.parquet")
     entries = set()
