@@ -11,6 +11,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default Spark looks up files in one task each, which takes a stream over many small
+# files longer than reading them.
+LOOKUP_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LOOKUP_TASKS = "64"
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once so that several later jobs see the very same rows.
@@ -54,6 +59,7 @@ def build_session(master: str | None = None, app_name: str = "quotelens") -> Spa
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(LOOKUP_TASKS_SETTING, LOOKUP_TASKS)
         # Checkpoint files of materialized results go once nothing refers to them.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )

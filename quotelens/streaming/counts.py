@@ -116,6 +116,8 @@ def folder_word_count_stream(
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     # Spark would otherwise pass over files a week older than the newest one.
     reader = reader.option("maxFileAge", "36500d")
+    # One listing serves all batches until its files are read, not only the first few.
+    reader = reader.option("maxCachedFiles", "1000000")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(with_hidden_folders(folder, levels)).select(

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from quotelens.plans.merge import merge_author_word_counts, read_word_counts, save_word_counts
+from quotelens.session import LOOKUP_TASKS_SETTING, build_session
 from quotelens.streaming import counts as S
 from quotelens.streaming.saved_counts import fold_counts, read_counts, write_counts_batch
 
@@ -145,6 +146,25 @@ def test_landing_folder_reads_each_file_once(spark, scratch_dir):
     assert got == {"first": 1, "words": 2, "here": 1, "more": 1, "older": 1, "oldest": 1}
 
 
+def test_a_batch_of_many_small_files_is_looked_up_in_few_tasks(spark, scratch_dir):
+    landing, table, ck = (os.path.join(scratch_dir, x) for x in ("landing", "table", "ck"))
+    os.makedirs(landing)
+    for i in range(100):
+        with open(os.path.join(landing, f"{i}.txt"), "w") as file:
+            file.write("Ann\twords\n")
+    before = spark.conf.get(LOOKUP_TASKS_SETTING)
+    try:
+        query = S.folder_word_count_stream(build_session(), landing, table, ck)
+        _run(query)
+    finally:
+        spark.conf.set(LOOKUP_TASKS_SETTING, before)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) <= 64
+    assert [tuple(r) for r in read_counts(spark, table, ["word"]).collect()] == [("words", 100)]
+
+
 def test_days_and_months_are_utc_whatever_the_session_zone(spark, small_dir):
     from quotelens.plans import records
 
