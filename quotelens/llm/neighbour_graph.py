@@ -1,64 +1,48 @@
-"""Nearest neighbours by inner product through a neighbour graph.
-
-NN-descent builds the graph.  Every vector starts with its nearest ones in two
-random blocks.  Then, round by round, vectors that share a neighbour are introduced to each
-other: each vector is a meeting place for those it lists and those that list it, and
-each guest takes home the best it meets.  A pair that met before does not meet again.
-The rounds end when lists hardly change.
-
-A query searches the graph greedily: it starts at its own place, if its vector is in
-the graph, and at the best of a bounded sample, looks at the neighbours of the best
-vectors found so far, and stops when none of these is left to look at.
-
-Inner products become distances by one more component that gives all vectors the
-same length.  Vectors travel once per block of meeting places, not once per meeting.
+"""Nearest neighbours by inner product through neighbour graphs.
+
+Vectors are dealt out over blocks at random, and every block gets a graph of its own by
+NN-descent.  Each vector starts with its nearest ones in random parts of the block.
+Then, round by round, vectors that share a neighbour are introduced to each other: each
+vector is a meeting place for those it lists and those that list it, and each guest takes
+home the best it meets.  A pair that met before does not meet again.  The rounds end when
+lists hardly change.
+
+A query searches the graph of every block greedily: it starts at the best of a bounded
+sample, looks at the neighbours of the best vectors found so far, and stops when none of
+these is left to look at.  The best of all blocks are its answer.
+
+Inner products become distances by one more component that gives all vectors the same
+length.  Every vector travels once, to its block, and every query once per block; a graph
+never leaves the task that builds it.  The number of blocks stays the same until they are full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelens.session import materialize
-
 # Neighbours in each list, and guests of a meeting place that list it themselves.
 NEIGHBOURS = 48
 GUESTS = 48
 # What a guest takes home from one meeting at most.
 TAKEN = 8
-BLOCK_VECTORS = 4096
+# Blocks of a table, and vectors in a block before there are more of them.
+BLOCKS = 12
+BLOCK_VECTORS = 200_000
+# Vectors among which the first neighbours are found.
+START_VECTORS = 4096
 # The graph is done when a round renews less than this share of the lists.
 SETTLED = 0.05
 ENTRY_VECTORS = 2048
 # Vectors a query keeps in mind, and those it follows in each round.
-MEMORY = 64
+MEMORY = 192
 FOLLOWED = 16
-QUERY_BLOCK = 512
-
-LISTS = "block int, node long, others array<long>, scores array<float>, fresh array<boolean>"
-MET = "node long, other long, score float"
-
-
-def _dealt(rows: DataFrame, blocks: int, block: str) -> DataFrame:
-    """Rows with their blocks spread over tasks; work, not size, decides how many there are."""
-    return rows.repartition(4 * max(blocks, 1), block)
-
+# Queries that search a graph side by side.
+QUERY_BLOCK = 128
 
-def best(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` best different ``others`` of each owner, ordered by owner and score."""
-    order = np.lexsort((-scores, others, owners))
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = (owners[order][1:] != owners[order][:-1]) | (others[order][1:] != others[order][:-1])
-    order = order[new]
-    order = order[np.lexsort((others[order], -scores[order], owners[order]))]
-    ranked = owners[order]
-    starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]]) if len(ranked) else np.zeros(0, np.int64)
-    rank = np.arange(len(ranked)) - np.repeat(starts, np.diff(np.r_[starts, len(ranked)]))
-    return order[rank < k]
+FOUND = "query_id long, ids array<long>, scores array<double>"
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -66,254 +50,213 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def _points(column: pa.ChunkedArray, longest: float) -> np.ndarray:
+def _points(vectors: np.ndarray) -> np.ndarray:
     """Vectors scaled to at most length one, with a last component that makes all lengths one."""
-    scaled = (_matrix(column).astype(np.float64) / longest).astype(np.float32)
+    largest = np.abs(vectors).max()
+    scaled = vectors / largest
+    scaled = (scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled, dtype=np.float64).max())).astype(np.float32)
     rest = np.sqrt(np.maximum(1 - (scaled * scaled).sum(1), 0))
     return np.concatenate([scaled, rest[:, None]], axis=1)
 
 
-def _lists(block: int, nodes: np.ndarray, owners: np.ndarray, others: np.ndarray, scores: np.ndarray, fresh: np.ndarray) -> pa.Table:
-    """One row per node with its part of ``others``, which are ordered by owner; ``nodes`` are ascending."""
-    bounds = pa.array(np.searchsorted(owners, np.r_[nodes, np.iinfo(np.int64).max], side="left"), pa.int32())
-    columns = [pa.ListArray.from_arrays(bounds, pa.array(part)) for part in (others, scores.astype(np.float32), fresh)]
-    return pa.table([pa.array(np.full(len(nodes), block), pa.int32()), pa.array(nodes), *columns], names=["block", "node", "others", "scores", "fresh"])
-
-
-def _unpacked(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    others = lists["others"].combine_chunks()
-    owners = np.repeat(lists["node"].to_numpy(), others.value_lengths().to_numpy(zero_copy_only=False))
-    return owners, others.flatten().to_numpy(), lists["scores"].combine_chunks().flatten().to_numpy()
-
-
-def _start(longest: float):
-    """``(node, other, score)``: the nearest neighbours of each node within a block."""
-
-    def start(group: pa.Table) -> pa.Table:
-        nodes, points = group["node"].to_numpy(), _points(group["vector"], longest)
-        k = min(NEIGHBOURS, len(nodes) - 1)
-        found, scores = np.zeros((len(nodes), k), dtype=np.int64), np.zeros((len(nodes), k), dtype=np.float32)
-        for i in range(0, len(nodes) if k else 0, 512):
-            alike = points[i : i + 512] @ points.T
-            alike[np.arange(len(alike)), np.arange(i, i + len(alike))] = -np.inf
-            found[i : i + 512] = np.argpartition(-alike, k - 1, axis=1)[:, :k]
-            scores[i : i + 512] = np.take_along_axis(alike, found[i : i + 512], axis=1)
-        return pa.table({"node": np.repeat(nodes, k), "other": nodes[found.ravel()], "score": scores.ravel()})
-
-    return start
-
-
-def _meet(longest: float):
-    """Guests of each meeting place in a block: ``(node, other, score)``, the best that each node met."""
-
-    def meet(places: pa.Table, vectors: pa.Table) -> pa.Table:
-        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
-        if len(places) and len(vectors):
-            ids = vectors["visitor"].to_numpy()
-            order = np.argsort(ids)
-            ids, points, worst = ids[order], _points(vectors["vector"], longest)[order], vectors["worst"].to_numpy()[order]
-            place, fresh = places["place"].to_numpy(), places["fresh"].to_numpy(zero_copy_only=False).astype(bool)
-            guest = np.searchsorted(ids, places["guest"].to_numpy())
-            # A guest may be there twice, as the host's choice and by its own; new ones sit first.
-            order = np.lexsort((~fresh, guest, place))
-            place, guest, fresh = place[order], guest[order], fresh[order]
-            once = np.r_[True, (place[1:] != place[:-1]) | (guest[1:] != guest[:-1])]
-            order = np.flatnonzero(once)[np.lexsort((~fresh[once], place[once]))]
-            place, guest, fresh = place[order], guest[order], fresh[order]
-            starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-            seat = np.arange(len(place)) - np.repeat(starts, np.diff(np.r_[starts, len(place)]))
-            seats = np.full((len(starts), int(seat.max()) + 1), -1)
-            seats[np.cumsum(seat == 0) - 1, seat] = guest
-            new = np.add.reduceat(fresh, starts, dtype=np.int64)
-            busiest = np.argsort(-new, kind="stable")[: np.count_nonzero(new)]
-            while len(busiest):
-                step = max(1, 4_000_000 // (new[busiest[0]] * seats.shape[1]))
-                out += _introduced(seats[busiest[:step]], new[busiest[:step]], ids, points, worst)
-                busiest = busiest[step:]
-                if sum(len(part[0]) for part in out) > 4_000_000:
-                    out = [_best_met(out)]
-        node, other, score = _best_met(out)
-        return pa.table({"node": node, "other": other, "score": score})
-
-    return meet
-
-
-def _best_met(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    node, other, score = (np.concatenate(column) for column in zip(*parts, strict=True))
-    kept = best(node, other, score, NEIGHBOURS)
-    return node[kept], other[kept], score[kept]
-
-
-def _introduced(seats: np.ndarray, new: np.ndarray, ids: np.ndarray, points: np.ndarray, worst: np.ndarray):
+def _rank(owners: np.ndarray) -> np.ndarray:
+    """The place of each entry among those of its owner; ``owners`` are in order."""
+    return np.arange(len(owners)) - np.searchsorted(owners, owners)
+
+
+class _Lists:
+    """The neighbours of each point, best first; ``-1`` fills lists that are not full."""
+
+    def __init__(self, n: int) -> None:
+        shape = (n, min(NEIGHBOURS, n - 1))
+        self.others = np.full(shape, -1, dtype=np.int32)
+        self.scores = np.full(shape, -np.inf, dtype=np.float32)
+        self.fresh = np.zeros(shape, dtype=bool)
+
+    def renew(self, nodes: np.ndarray, others: np.ndarray, scores: np.ndarray) -> None:
+        """Put the ``others`` that ``nodes`` met into their lists, where they are good enough."""
+        met, (n, k) = np.unique(nodes), self.others.shape
+        rows = np.concatenate([np.repeat(met, k), nodes]).astype(np.int64)
+        others = np.concatenate([self.others[met].ravel(), others])
+        scores = np.concatenate([self.scores[met].ravel(), scores])
+        fresh = np.concatenate([self.fresh[met].ravel(), np.ones(len(nodes), dtype=bool)])
+        # Of equal pairs the one already listed stays.
+        _, kept = np.unique(rows * (n + 1) + others, return_index=True)
+        kept = kept[others[kept] >= 0]
+        kept = kept[np.lexsort((-scores[kept], rows[kept]))]
+        rank = _rank(rows[kept])
+        kept, rank = kept[rank < k], rank[rank < k]
+        self.others[met], self.scores[met], self.fresh[met] = -1, -np.inf, False
+        at = rows[kept], rank
+        self.others[at], self.scores[at], self.fresh[at] = others[kept], scores[kept], fresh[kept]
+
+
+def _nearest_within(points: np.ndarray, part: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(nodes, others, scores)``: the ``k`` nearest neighbours of each point within a part of them."""
+    k = min(k, len(part) - 1)
+    found, scores = np.zeros((len(part), k), dtype=np.int64), np.zeros((len(part), k), dtype=np.float32)
+    for i in range(0, len(part) if k else 0, 512):
+        alike = points[part[i : i + 512]] @ points[part].T
+        alike[np.arange(len(alike)), np.arange(i, i + len(alike))] = -np.inf
+        found[i : i + 512] = np.argpartition(-alike, k - 1, axis=1)[:, :k]
+        scores[i : i + 512] = np.take_along_axis(alike, found[i : i + 512], axis=1)
+    return np.repeat(part, k), part[found].ravel(), scores.ravel()
+
+
+def _callers(others: np.ndarray, fresh: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """For each point those that list it, and whether they are new; of very many a random choice, new ones first."""
+    n, k = others.shape
+    order = np.lexsort((random.random(n * k, dtype=np.float32), ~fresh.ravel(), others.ravel()))
+    order = order[np.count_nonzero(others < 0) :]
+    hosts = others.ravel()[order]
+    rank = _rank(hosts)
+    order, hosts, rank = order[rank < GUESTS], hosts[rank < GUESTS], rank[rank < GUESTS]
+    callers, new = np.full((n, GUESTS), -1, dtype=np.int32), np.zeros((n, GUESTS), dtype=bool)
+    callers[hosts, rank], new[hosts, rank] = order // k, fresh.ravel()[order]
+    return callers, new
+
+
+def _seats(guests: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The guests of some places, each once and new ones first, and how many are new; ``-1`` is an empty seat."""
+    old, empty = 1 << 32, 1 << 33
+    once = np.sort(np.where(guests < 0, empty, 2 * guests.astype(np.int64) + ~fresh), axis=1)
+    again = np.zeros(once.shape, dtype=bool)
+    again[:, 1:] = once[:, 1:] // 2 == once[:, :-1] // 2
+    seats = np.sort(np.where(again | (once == empty), empty, once // 2 + old * (once % 2)), axis=1)
+    return np.where(seats == empty, -1, seats % old), np.count_nonzero(seats < old, axis=1)
+
+
+def _introduced(seats: np.ndarray, new: np.ndarray, points: np.ndarray, worst: np.ndarray):
     """What guests take home from some places, at each of which the first ``new`` seats are new."""
     guests, most = points[seats], int(new.max())
     alike = guests[:, :most] @ guests.transpose(0, 2, 1)
     alike[np.arange(most) >= new[:, None]] = -np.inf
     alike[np.broadcast_to((seats < 0)[:, None], alike.shape)] = -np.inf
     alike[:, np.arange(most), np.arange(most)] = -np.inf
-    return [_taken(alike, seats[:, :most], seats, ids, worst), _taken(alike.transpose(0, 2, 1), seats, seats[:, :most], ids, worst)]
+    return [_taken(alike, seats[:, :most], seats, worst), _taken(alike.transpose(0, 2, 1), seats, seats[:, :most], worst)]
 
 
-def _taken(alike: np.ndarray, guests: np.ndarray, others: np.ndarray, ids: np.ndarray, worst: np.ndarray):
+def _taken(alike: np.ndarray, guests: np.ndarray, others: np.ndarray, worst: np.ndarray):
     """Of each guest (second axis), the best others (third axis) that are better than its worst neighbour."""
     at, one, two = np.nonzero(alike > worst[guests][:, :, None])
     score = alike[at, one, two]
     guest = at * guests.shape[1] + one
     order = np.lexsort((-score, guest))
-    rank = np.arange(len(order)) - np.searchsorted(guest, guest)
-    kept = order[rank < TAKEN]
-    return ids[guests[at[kept], one[kept]]], ids[others[at[kept], two[kept]]], score[kept]
-
-
-def _renew(key: tuple, lists: pa.Table, met: pa.Table) -> pa.Table:
-    """The lists of a block with what their owners met."""
-    nodes = np.sort(lists["node"].to_numpy())
-    owners, others, scores = _unpacked(lists)
-    known = len(owners)
-    owners = np.concatenate([owners, met["node"].to_numpy()])
-    others = np.concatenate([others, met["other"].to_numpy()])
-    # Of equal pairs the one already listed stays.
-    scores = np.concatenate([scores, met["score"].to_numpy()])
-    order = np.lexsort((np.arange(len(owners)), others, owners))
-    first = np.ones(len(order), dtype=bool)
-    first[1:] = (owners[order][1:] != owners[order][:-1]) | (others[order][1:] != others[order][:-1])
-    kept = order[first]
-    kept = kept[best(owners[kept], others[kept], scores[kept], NEIGHBOURS)]
-    return _lists(key[0].as_py(), nodes, owners[kept], others[kept], scores[kept], kept >= known)
-
-
-def _renewed(graph: DataFrame, met: DataFrame, blocks: int) -> DataFrame:
-    graph, met = _dealt(graph, blocks, "block"), _dealt(met, blocks, "at")
-    return materialize(graph.groupBy("block").cogroup(met.groupBy("at")).applyInArrow(_renew, LISTS))
+    kept = order[_rank(guest[order]) < TAKEN]
+    return guests[at[kept], one[kept]], others[at[kept], two[kept]], score[kept]
+
+
+def neighbour_graph(points: np.ndarray) -> np.ndarray:
+    """Lists of near neighbours of each point, best first; ``-1`` fills lists that are not full."""
+    n, random = len(points), np.random.default_rng(len(points))
+    lists, parts = _Lists(n), max(1, round(n / START_VECTORS))
+    # Two ways to deal out the parts tie them all together.
+    for _ in range(min(parts, 2)):
+        for part in np.array_split(random.permutation(n), parts):
+            lists.renew(*_nearest_within(points, part, NEIGHBOURS))
+    lists.fresh[:] = lists.others >= 0
+    while parts > 1:
+        callers, calling = _callers(lists.others, lists.fresh, random)
+        guests, fresh = np.concatenate([lists.others, callers], axis=1), np.concatenate([lists.fresh, calling], axis=1)
+        lists.fresh[:] = False
+        met: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for first in range(0, n, 16_384):
+            seats, new = _seats(guests[first : first + 16_384], fresh[first : first + 16_384])
+            busiest = np.argsort(-new, kind="stable")[: np.count_nonzero(new)]
+            while len(busiest):
+                step = max(1, 1_000_000 // (new[busiest[0]] * seats.shape[1]))
+                met += _introduced(seats[busiest[:step]], new[busiest[:step]], points, lists.scores[:, -1])
+                busiest = busiest[step:]
+                if sum(len(part[0]) for part in met) > 2_000_000:
+                    lists.renew(*map(np.concatenate, zip(*met, strict=True)))
+                    met = []
+        if met:
+            lists.renew(*map(np.concatenate, zip(*met, strict=True)))
+        if lists.fresh.mean() < SETTLED:
+            break
+    return lists.others
 
 
-def neighbour_graph(nodes: DataFrame, longest: float) -> DataFrame:
-    """Lists of near neighbours: ``node``, ``others`` and ``scores``, best first.
+def search_graph(queries: np.ndarray, graph: np.ndarray, points: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """The best points that a greedy search finds for each query, best first; ``-1`` fills short rows.
 
-    ``nodes`` has ``node`` and ``vector``; vectors have equal lengths, none is longer than ``longest``.
+    A search starts at the best of ``entries``, which are some of the points.
     """
-    blocks = -(-nodes.count() // BLOCK_VECTORS)
-
-    def block(seed: int, node: str = "node") -> Column:
-        return F.pmod(F.xxhash64(node, F.lit(seed)), F.lit(max(blocks, 1))).cast("int")
-
-    # Two ways to deal out the blocks tie them all together.
-    met = None
-    for seed in (1, 2)[:blocks]:
-        near = _dealt(nodes.withColumn("block", block(seed)), blocks, "block").groupBy("block").applyInArrow(_start(longest), MET)
-        met = near if met is None else met.unionByName(near)
-    place = block(3)
-    none = F.array().cast
-    graph = nodes.select(
-        place.alias("block"), "node", none("array<long>").alias("others"), none("array<float>").alias("scores"), none("array<boolean>").alias("fresh")
-    )
-    if met is None:
-        return graph.select("node", "others", "scores")
-    graph = _renewed(graph, met.withColumn("at", place), blocks)
-    while blocks > 1:
-        listed = graph.select("node", F.explode(F.arrays_zip("others", "fresh")).alias("pair")).select(
-            "node", F.col("pair.others").alias("other"), F.col("pair.fresh").alias("fresh")
-        )
-        # A vector that very many others list receives a random choice of these, new ones first.
-        choice = Window.partitionBy("other").orderBy(F.desc("fresh"), F.xxhash64("node", "other"))
-        calling = listed.withColumn("n", F.row_number().over(choice)).where(F.col("n") <= GUESTS)
-        places = calling.select(F.col("other").alias("place"), F.col("node").alias("guest"), "fresh").unionByName(
-            listed.select(F.col("node").alias("place"), F.col("other").alias("guest"), "fresh")
-        )
-        places = materialize(places.withColumn("block", block(3, "place")))
-        worst = F.when(F.size("scores") < NEIGHBOURS, F.lit(float("-inf"))).otherwise(F.array_min("scores")).cast("float")
-        guests = nodes.join(graph.select("node", worst.alias("worst")), "node").withColumnRenamed("node", "visitor")
-        guests = places.select(F.col("block").alias("at"), F.col("guest").alias("visitor")).distinct().join(guests, "visitor")
-        places, guests = _dealt(places, blocks, "block"), _dealt(guests, blocks, "at")
-        met = places.groupBy("block").cogroup(guests.groupBy("at")).applyInArrow(_meet(longest), MET)
-        graph = _renewed(graph, met.withColumn("at", place), blocks)
-        renewed = graph.agg(F.avg(F.size(F.filter("fresh", lambda new: new)) / F.greatest(F.size("others"), F.lit(1)))).first()[0]
-        if renewed < SETTLED:
-            break
-    return graph.select("node", "others", "scores")
-
-
-def _look(asked: pa.Table, vectors: pa.Table) -> pa.Table:
-    """What the queries of a block keep in mind once they know the vectors that they asked for."""
-    rows = asked.to_pylist()
-    ids = vectors["node"].to_numpy()
-    order = np.argsort(ids)
-    ids = ids[order]
-    known = _matrix(vectors["vector"]).astype(np.float64)[order] if len(ids) else np.zeros((0, 0))
-    out = []
-    for row in rows:
-        asked_for = np.setdiff1d(np.array(row["asked"], dtype=np.int64), np.array(row["nodes"], dtype=np.int64))
-        place = np.searchsorted(ids, asked_for)
-        scores = known[place] @ np.array(row["vector"], dtype=np.float64) if len(place) else np.zeros(0)
-        nodes = np.concatenate([np.array(row["nodes"], dtype=np.int64), asked_for])
-        scores = np.concatenate([np.array(row["scores"], dtype=np.float64), scores])
-        followed = np.concatenate([np.array(row["followed"], dtype=bool), np.zeros(len(asked_for), dtype=bool)])
-        kept = np.lexsort((nodes, -scores))[:MEMORY]
-        out.append(row | {"asked": [], "nodes": nodes[kept].tolist(), "scores": scores[kept].tolist(), "followed": followed[kept].tolist()})
-    return pa.Table.from_pylist(out, schema=asked.schema)
-
-
-def _asked(queries: DataFrame, nodes: DataFrame, blocks: int) -> DataFrame:
-    """Every query looks at the vectors it asked for; these travel once per block of queries."""
-    wanted = queries.select(F.col("block").alias("by"), F.explode("asked").alias("node")).distinct().join(nodes, "node")
-    queries, wanted = _dealt(queries, blocks, "block"), _dealt(wanted, blocks, "by")
-    return materialize(queries.groupBy("block").cogroup(wanted.groupBy("by")).applyInArrow(_look, queries.schema))
-
-
-def search_graph(queries: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(query, nodes, scores)``: the best nodes that a greedy search finds for each query, best first.
-
-    ``queries`` has ``query``, ``vector`` and ``place``, a hash that equals ``node`` where the
-    query's vector is in the graph.
-    """
-    share = max(1, int(1_000_000 * min(1.0, ENTRY_VECTORS / max(nodes.count(), 1))))
-    entries = nodes.where(F.pmod(F.xxhash64("node", F.lit(11)), F.lit(1_000_000)) < share).toArrow()
-    entry_ids, entry_vectors = entries["node"].to_numpy(), _matrix(entries["vector"]).astype(np.float64) if len(entries) else None
-
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = batch.column("place").to_numpy()[:, None]
-            if len(batch) and len(entry_ids):
-                alike = _matrix(pa.chunked_array([batch.column("vector")])).astype(np.float64) @ entry_vectors.T
-                k = min(FOLLOWED, len(entry_ids))
-                places = np.concatenate([places, entry_ids[np.argpartition(-alike, k - 1, axis=1)[:, :k]]], axis=1)
-            bounds = pa.array(np.arange(0, places.size + 1, places.shape[1]), pa.int32())
-            asked = pa.ListArray.from_arrays(bounds, pa.array(places.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, asked], [*batch.schema.names, "asked"])
-
-    blocks = -(-queries.count() // QUERY_BLOCK)
-    vector = queries.schema["vector"].dataType.simpleString()
-    known = nodes.select(F.col("node").alias("known"))
-    found = queries.mapInArrow(enter, f"query long, vector {vector}, place long, asked array<long>").join(
-        known, F.col("place") == F.col("known"), "left"
-    )
-    found = found.select(
-        "query",
-        "vector",
-        F.when(F.col("known").isNull(), F.filter("asked", lambda node: node != F.col("place"))).otherwise(F.col("asked")).alias("asked"),
-        F.array().cast("array<long>").alias("nodes"),
-        F.array().cast("array<double>").alias("scores"),
-        F.array().cast("array<boolean>").alias("followed"),
-        F.pmod(F.xxhash64("query"), F.lit(max(blocks, 1))).cast("int").alias("block"),
-    )
-    found = _asked(found, nodes, blocks)
+    n, rows = len(points), np.arange(len(queries))[:, None]
+    seen = np.zeros((len(queries), n + 1), dtype=bool)
+    # The last place stands for no point.
+    seen[:, n] = True
+    kept = np.full((len(queries), MEMORY), -1)
+    scores = np.full(kept.shape, -np.inf, dtype=np.float32)
+    followed = np.ones(kept.shape, dtype=bool)
+    alike = queries @ points[entries].T
+    best = min(FOLLOWED, len(entries))
+    asked = entries[np.argpartition(-alike, best - 1, axis=1)[:, :best]]
     while True:
-        places = F.filter(F.sequence(F.lit(1), F.size("nodes")), lambda i: ~F.element_at("followed", i))
-        open_places = F.when(F.size("nodes") > 0, F.slice(places, 1, FOLLOWED)).otherwise(F.array().cast("array<int>"))
+        wanted = (rows * (n + 1) + np.where(asked < 0, n, asked)).ravel()
+        wanted = np.unique(wanted[~seen.ravel()[wanted]])
+        seen.ravel()[wanted] = True
+        query, node = np.divmod(wanted, n + 1)
+        if len(wanted):
+            rank = _rank(query)
+            found = np.full((len(queries), int(rank.max()) + 1), -1)
+            alike = np.full(found.shape, -np.inf, dtype=np.float32)
+            found[query, rank], alike[query, rank] = node, np.einsum("ij,ij->i", points[node], queries[query])
+            kept, scores = np.concatenate([kept, found], axis=1), np.concatenate([scores, alike], axis=1)
+            followed = np.concatenate([followed, found < 0], axis=1)
+            order = np.argsort(-scores, axis=1, kind="stable")[:, :MEMORY]
+            kept, scores, followed = (np.take_along_axis(part, order, axis=1) for part in (kept, scores, followed))
         # Those beyond the first half of what a query keeps in mind are only held in reserve.
-        found = found.withColumn("next", F.filter(open_places, lambda i: i <= MEMORY // 2))
-        followed = found.select("block", "query", F.explode("next").alias("i"), "nodes").select(
-            "query", F.element_at("nodes", F.col("i")).alias("node")
-        )
-        if followed.isEmpty():
-            return found.select("query", "nodes", "scores")
-        asked = followed.join(graph.select("node", "others"), "node").groupBy("query").agg(
-            F.array_distinct(F.flatten(F.collect_list("others"))).alias("asked")
-        )
-        marks = F.transform("followed", lambda done, i: done | F.array_contains("next", i + 1))
-        found = found.withColumn("followed", marks).drop("asked", "next").join(asked, "query", "left")
-        found = found.withColumn("asked", F.coalesce("asked", F.array().cast("array<long>")))
-        found = _asked(found.select("query", "vector", "asked", "nodes", "scores", "followed", "block"), nodes, blocks)
+        following = ~followed[:, : MEMORY // 2]
+        following &= np.cumsum(following, axis=1) <= FOLLOWED
+        if not following.any():
+            return kept
+        followed[:, : MEMORY // 2] |= following
+        open_places = np.argsort(~following, axis=1, kind="stable")[:, :FOLLOWED]
+        nodes = np.where(np.take_along_axis(following, open_places, axis=1), np.take_along_axis(kept, open_places, axis=1), -1)
+        asked = np.where(nodes[:, :, None] < 0, -1, graph[nodes]).reshape(len(queries), -1)
+
+
+def _answers(k: int):
+    """``(query_id, ids, scores)``: the ``k`` nearest vectors of a block that each query finds."""
+
+    def answers(vectors: pa.Table, queries: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(vectors) and len(queries):
+            # Equal vectors are one point, also where their zeros differ in sign.
+            known, ids = np.ascontiguousarray(_matrix(vectors["vector"]) + 0.0), vectors["vec_id"].to_numpy()
+            _, first, node = np.unique(known.view(f"V{known[0].nbytes}").ravel(), return_index=True, return_inverse=True)
+            known = known[first]
+            # A query needs no more than its first k + 1 copies.
+            copies = np.lexsort((ids, node))
+            copies = copies[_rank(node[copies]) <= k]
+            starts = np.searchsorted(node[copies], np.arange(len(known) + 1))
+            points = _points(known)
+            graph = neighbour_graph(points)
+            entries = np.random.default_rng(0).permutation(len(points))[:ENTRY_VECTORS]
+            asking, asked = queries["vec_id"].to_numpy(), _matrix(queries["vector"])
+            for i in range(0, len(asked), QUERY_BLOCK):
+                some = asked[i : i + QUERY_BLOCK].astype(np.float64)
+                directions = np.pad(some / np.abs(some).max(1, keepdims=True), ((0, 0), (0, 1))).astype(np.float32)
+                near = search_graph(directions, graph, points, entries)
+                query, place = np.nonzero(near >= 0)
+                near = near[query, place]
+                scores = (known[near] * some[query]).sum(1)
+                number = starts[near + 1] - starts[near]
+                copy = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
+                others = ids[copies[np.repeat(starts[near], number) + copy]]
+                query, scores = np.repeat(query, number), np.repeat(scores, number)
+                order = np.lexsort((others, -scores, query))
+                order = order[others[order] != asking[i + query[order]]]
+                order = order[_rank(query[order]) < k]
+                found.append((i + query[order], others[order], scores[order]))
+        query, others, scores = map(np.concatenate, zip(*found, strict=True))
+        starts = np.flatnonzero(np.r_[True, query[1:] != query[:-1]]) if len(query) else np.zeros(0, np.int64)
+        bounds = pa.array(np.r_[starts, len(query)], pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(part)) for part in (others, scores)]
+        return pa.table([queries["vec_id"].take(pa.array(query[starts])), *lists], names=["query_id", "ids", "scores"])
+
+    return answers
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -331,27 +274,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     def usable(rows: DataFrame) -> DataFrame:
         finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
         fit = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
-        return rows.where(fit).select(
-            F.col("vec_id").cast("long").alias("vec_id"), F.xxhash64("embedding").alias("node"), F.col("embedding").alias("vector")
+        return rows.where(fit & F.col("vec_id").isNotNull()).select(
+            F.col("vec_id").cast("long").alias("vec_id"), F.size("embedding").alias("size"), F.col("embedding").alias("vector")
         )
 
-    # Equal vectors are one node; a query needs no more than its first k + 1 copies.
-    copy = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
-    copies = materialize(usable(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1))
-    length = F.size("vector")
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    asking = materialize(usable(queries))
-    found = copies.limit(0).select(F.col("vec_id").alias("query"), F.array("node").alias("nodes"), F.array(F.lit(0.0)).alias("scores"))
-    for size, longest in copies.groupBy(length).agg(F.max(norm)).collect():
-        nodes = copies.where((length == size) & (F.col("copy") == 1)).select("node", "vector")
-        graph = neighbour_graph(nodes, longest * (1 + 1e-6))
-        ours = asking.where(length == size).select(F.col("vec_id").alias("query"), "vector", F.col("node").alias("place"))
-        found = found.unionByName(search_graph(ours, graph, nodes))
-
-    pairs = found.select("query", F.explode(F.arrays_zip("nodes", "scores")).alias("pair")).select(
-        "query", F.col("pair.nodes").alias("node"), F.col("pair.scores").alias("score")
+    blocks = max(BLOCKS, -(-vectors.count() // BLOCK_VECTORS))
+    # More partitions than blocks, so that few tasks get two of them.
+    known = usable(vectors).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    known = known.repartition(8 * blocks, "block", "size").groupBy("block", "size")
+    asking = usable(queries).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asking = asking.repartition(8 * blocks, "block", "size").groupBy("block", "size")
+    found = known.cogroup(asking).applyInArrow(_answers(k), FOUND)
+
+    pairs = found.repartition("query_id").select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("pair")).select(
+        "query_id", F.col("pair.ids").alias("vec_id"), F.col("pair.scores").alias("score")
     )
-    candidates = pairs.join(copies.select("node", "vec_id"), "node").where(F.col("vec_id") != F.col("query"))
-    nearest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    ranked = candidates.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-    return ranked.select(F.col("query").alias("query_id"), "rank", "vec_id", "score")
+    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = pairs.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")

@@ -113,3 +113,26 @@ def test_nearest_neighbours_are_found(spark, monkeypatch):
     assert found[found.query_id == 1100].vec_id.tolist() == list(range(1000, 1020))
     assert found[found.query_id > 5000][["query_id", "vec_id", "score"]].values.tolist() == [[5003, 5004, 4.0], [5004, 5003, 4.0]]
     assert nearest_neighbours(table.limit(0), queries).collect() == []
+
+
+def test_vectors_move_to_their_blocks_once(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "BLOCK_VECTORS", 40)
+    rng = np.random.default_rng(8)
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rng.normal(size=(900, 8)))], "vec_id long, embedding array<double>")
+    spark.sparkContext.setJobGroup("neighbours", "nearest neighbours")
+    try:
+        assert nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=5).count() == 45 * 5
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # One job a shuffle; none for the steps by which the graphs grow or are searched.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("neighbours")) <= 8
+
+
+def test_a_graph_of_several_parts_finds_near_vectors(monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "START_VECTORS", 200)
+    points = neighbour_graph._points(np.random.default_rng(9).normal(size=(1500, 12)))
+    graph = neighbour_graph.neighbour_graph(points)
+    alike = points @ points.T
+    np.fill_diagonal(alike, -np.inf)
+    nearest = np.argsort(-alike, axis=1)[:, :10]
+    assert np.mean([len(set(row) & set(best)) / 10 for row, best in zip(graph, nearest, strict=True)]) > 0.95
