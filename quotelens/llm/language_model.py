@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +46,13 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
-def pair_keys(values: np.ndarray) -> np.ndarray:
-    """A key for each token but the first, standing for it and the token before it."""
-    return mix(values[:-1] * np.uint64(3) + mix(values[1:]))
+def pair_keys(values: np.ndarray, parts: int) -> np.ndarray:
+    """A key for each token but the first, standing for it and the token before it.
+
+    The upper half of a key is its part, the lower half tells the pairs of one part apart;
+    among millions about one in a thousand collides.
+    """
+    return mix(values[:-1] * np.uint64(3) + mix(values[1:])) % np.uint64(parts << 32)
 
 
 def _places(keys: np.ndarray, level: np.ndarray | int, size: int) -> Iterator[np.ndarray]:
@@ -115,7 +120,7 @@ class LanguageModel:
         inside = np.ones(len(values), dtype=bool)
         inside[bounds[:-1]] = False
         followed = np.flatnonzero(inside)
-        keys = pair_keys(values)[followed - 1]
+        keys = pair_keys(values, self.parts)[followed - 1]
         pairs, pair_place = np.unique(keys, return_inverse=True)
         together = self.filter.frequencies(pairs)[pair_place]
         # A rare word before another counts as if it were just frequent enough.
@@ -173,23 +178,26 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each part that has any of the ``keys``, with their places."""
-    part = (keys % np.uint64(parts)).astype(np.int64)
+def _by_part(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that has any of the ``keys``, with their places in ascending order."""
+    part = (keys >> np.uint64(32)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     found, starts = np.unique(part[order], return_index=True)
     return zip(found.tolist(), np.split(order, starts[1:]), strict=True) if len(keys) else iter(())
 
 
-def _short(keys: np.ndarray) -> np.ndarray:
-    """What tells keys of one part apart, in half the bytes; among millions about one in a thousand collides."""
-    return (keys >> np.uint64(32)).astype(np.uint32)
-
-
 def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int, dtype: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, size * np.dtype(dtype).itemsize, "zstd", asbytes=True), dtype)
+
+
 def pair_filters(texts: DataFrame, parts: int, least: float) -> DataFrame:
     """``(part, bits, keys, counts)``: for each part of the pairs a filter of the rare ones, and the frequent ones as they are."""
 
@@ -198,25 +206,29 @@ def pair_filters(texts: DataFrame, parts: int, least: float) -> DataFrame:
             values, bounds = tokens(words)
             inside = np.ones(len(values), dtype=bool)
             inside[bounds[:-1]] = False
-            return pair_keys(values)[inside[1:]]
+            return pair_keys(values, parts)[inside[1:]]
 
         worded = (words for batch in batches for _, _, words in worded_slices(batch.column(0), fold_case=True))
         for distinct, n in partial_counts(map(pairs, worded)):
-            rows = [(part, distinct[at].tobytes(), n[at].astype(np.uint32).tobytes()) for part, at in _by_part(distinct, parts)]
+            # Equal counts side by side take next to no space in the shuffle.
+            order = np.argsort(n, kind="stable")
+            distinct, n = distinct[order], n[order].astype(np.uint32)
+            rows = [(part, distinct[at].astype(np.uint32).tobytes(), n[at].tobytes()) for part, at in _by_part(distinct)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["part", "keys", "counts"])
 
     def build(part: pa.Table) -> pa.Table:
-        keys, n = _summed([_joined(part["keys"], np.uint64)], [_joined(part["counts"], np.uint32)])
+        keys, n = _summed([_joined(part["keys"], np.uint32)], [_joined(part["counts"], np.uint32)])
         rare = n < least
         size = 1 << max(int(rare.sum()) * BITS_A_PAIR, 64).bit_length()
         held = FrequencyFilter(1.0, np.zeros(size // 8, dtype=np.uint8))
-        held.add(_short(keys[rare]).astype(np.uint64), n[rare])
+        held.add(keys[rare].astype(np.uint64), n[rare])
+        frequent = keys[~rare].astype(np.uint64) + np.uint64(part["part"][0].as_py() << 32)
         return pa.table(
             {
                 "part": part["part"].slice(0, 1),
                 "bits": [held.bits.tobytes()],
-                "keys": [keys[~rare].tobytes()],
+                "keys": [frequent.tobytes()],
                 "counts": [n[~rare].tobytes()],
             }
         )
@@ -259,41 +271,76 @@ def train(texts: DataFrame, rarity: float = RARITY) -> tuple[LanguageModel, Data
     return model, counts, filters.select("part", "bits")
 
 
-def _asked(rare: dict[str, np.ndarray], owners: np.ndarray, first: int, parts: int) -> list[dict]:
-    """The rare pairs of some texts, one entry for each part of the keys."""
+def _asked(rare: dict[str, np.ndarray], owners: np.ndarray, first: int) -> list[dict]:
+    """The rare pairs of some texts, one entry for each part of the keys.
+
+    All but the keys is packed: a text's pairs follow one another, and the odds have few values.
+    """
     return [
         {
             "part": part,
             "first": first,
-            "keys": _short(rare["key"][at]).tobytes(),
-            "odds": rare["odds"][at].tobytes(),
-            "rare": rare["rare"][at].tobytes(),
-            "owners": owners[rare["token"][at]].astype(np.uint32).tobytes(),
+            "keys": rare["key"][at].astype(np.uint32).tobytes(),
+            "odds": _packed(rare["odds"][at]),
+            "rare": _packed(np.packbits(rare["rare"][at])),
+            "steps": _packed(np.diff(owners[rare["token"][at]], prepend=0).astype(np.uint32)),
         }
-        for part, at in _by_part(rare["key"], parts)
+        for part, at in _by_part(rare["key"])
     ]
 
 
-ASKED = "part long, first long, keys binary, odds binary, rare binary, owners binary"
-_ASKED_TYPE = pa.list_(
-    pa.struct([("part", pa.int64()), ("first", pa.int64()), *((name, pa.binary()) for name in ("keys", "odds", "rare", "owners"))])
+TEXTS = (
+    "row long, doc_id long, n_tokens long, n_frequent long, frequent_logs double, free double, bound double, rare array<long>"
+)
+_TEXT_TYPES = {
+    "row": pa.int64(),
+    "doc_id": pa.int64(),
+    "n_tokens": pa.int64(),
+    "n_frequent": pa.int64(),
+    "frequent_logs": pa.float64(),
+    "free": pa.float64(),
+    "bound": pa.float64(),
+    "rare": pa.list_(pa.int64()),
+}
+_TEXTS_TYPE = pa.list_(pa.struct(list(_TEXT_TYPES.items())))
+# A run of texts is one row with the texts themselves, and one with questions for each part of the keys.
+ASKED = f"part long, first long, keys binary, odds binary, rare binary, steps binary, texts array<struct<{TEXTS}>>"
+_ASKED_TYPE = pa.schema(
+    [("part", pa.int64()), ("first", pa.int64()), *((name, pa.binary()) for name in ("keys", "odds", "rare", "steps")), ("texts", _TEXTS_TYPE)]
 )
+ANSWERED = f"first long, steps binary, gains binary, texts array<struct<{TEXTS}>>"
+_ANSWERED_TYPE = pa.schema([("first", pa.int64()), ("steps", pa.binary()), ("gains", pa.binary()), ("texts", _TEXTS_TYPE)])
 
 
 def _answer(asked: pa.Table, filters: pa.Table) -> pa.Table:
-    """``(row, gain)``: what the rare pairs of one part add to the log10 probability of each text."""
-    rows, gains = [np.zeros(0, np.int64)], [np.zeros(0)]
+    """``ANSWERED``: what the rare pairs of one part add to the log10 probability of each text; texts pass through."""
+    answers = []
     if len(filters):
         held = FrequencyFilter(1.0, np.frombuffer(filters["bits"][0].as_py(), np.uint8))
-        for one in asked.to_pylist():
+        for one in asked.filter(pc.is_valid(asked["keys"])).drop_columns("texts").to_pylist():
             n = held.frequencies(np.frombuffer(one["keys"], np.uint32).astype(np.uint64))
+            rare = np.unpackbits(_unpacked(one["rare"], -(-len(n) // 8), np.uint8), count=len(n)).astype(bool)
             # A rare word is at least as frequent as its pair, which its own count already tells.
-            n /= np.where(np.frombuffer(one["rare"], bool), n + 1, 1)
-            gain = np.log10(1 + n * np.exp2(np.frombuffer(one["odds"], np.float16).astype(float)))
-            sums = np.bincount(np.frombuffer(one["owners"], np.uint32), weights=gain)
-            rows.append(one["first"] + np.flatnonzero(sums))
-            gains.append(sums[sums != 0])
-    return pa.table({"row": np.concatenate(rows), "gain": np.concatenate(gains)})
+            n /= np.where(rare, n + 1, 1)
+            gain = np.log10(1 + n * np.exp2(_unpacked(one["odds"], len(n), np.float16).astype(float)))
+            sums = np.bincount(np.cumsum(_unpacked(one["steps"], len(n), np.uint32)), weights=gain)
+            texts = np.flatnonzero(sums)
+            steps = _packed(np.diff(texts, prepend=0).astype(np.uint32))
+            answers.append({"first": one["first"], "steps": steps, "gains": sums[texts].astype(np.float32).tobytes()})
+    passed = asked.filter(pc.is_valid(asked["texts"]))
+    passed = passed.append_column("gains", pa.nulls(len(passed), pa.binary())).select(_ANSWERED_TYPE.names).cast(_ANSWERED_TYPE)
+    return pa.concat_tables([passed, pa.Table.from_pylist(answers, _ANSWERED_TYPE)])
+
+
+def _with_gains(answers: pa.Table) -> pa.Table:
+    """The texts of one run, with what all parts add for their rare pairs."""
+    texts = pc.list_flatten(answers["texts"]).combine_chunks()
+    gains = np.zeros(len(texts))
+    for one in answers.filter(pc.is_valid(answers["gains"])).drop_columns("texts").to_pylist():
+        gain = np.frombuffer(one["gains"], np.float32)
+        gains[np.cumsum(_unpacked(one["steps"], len(gain), np.uint32))] += gain
+    columns = {name: pc.struct_field(texts, name) for name in _TEXT_TYPES}
+    return pa.table(columns | {"bound": pc.add(columns["bound"], pa.array(gains))})
 
 
 def score(documents: DataFrame, model: LanguageModel, counts: DataFrame, filters: DataFrame) -> DataFrame:
@@ -317,58 +364,46 @@ def score(documents: DataFrame, model: LanguageModel, counts: DataFrame, filters
                 logs[frequent] = np.log10(model.counts[place[frequent]] + 1)
                 rare = np.concatenate([[0], np.cumsum(~frequent)])[bounds]
                 free, bound, pairs = model.log_probabilities(values, bounds)
-                rows = batch.column("row")[start:end].to_numpy()
-                owners = np.repeat(rows - rows[0], np.diff(bounds))
-                asked = [_asked(pairs, owners, int(rows[0]), model.parts), *[None] * (end - start - 1)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id")[start:end],
-                        batch.column("row")[start:end],
-                        pa.array(np.diff(bounds)),
-                        pa.array(np.add.reduceat(frequent.astype(np.int64), bounds[:-1])),
-                        pa.array(np.add.reduceat(logs, bounds[:-1])),
-                        pa.array(free),
-                        pa.array(bound),
-                        pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(values[~frequent].view(np.int64))),
-                        pa.array(asked, _ASKED_TYPE),
-                    ],
-                    ["doc_id", "row", "n_tokens", "n_frequent", "frequent_logs", "free", "bound", "rare", "asked"],
-                )
+                owners = np.repeat(np.arange(end - start), np.diff(bounds))
+                columns = [
+                    batch.column("row")[start:end],
+                    batch.column("doc_id")[start:end],
+                    pa.array(np.diff(bounds)),
+                    pa.array(np.add.reduceat(frequent.astype(np.int64), bounds[:-1])),
+                    pa.array(np.add.reduceat(logs, bounds[:-1])),
+                    pa.array(free),
+                    pa.array(bound),
+                    pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(values[~frequent].view(np.int64))),
+                ]
+                texts = pa.StructArray.from_arrays(columns, fields=[pa.field(*field) for field in _TEXT_TYPES.items()])
+                first = columns[0][0].as_py()
+                asked = pa.Table.from_pylist([{"part": first % model.parts, "first": first}, *_asked(pairs, owners, first)], _ASKED_TYPE)
+                # The first row holds the texts, the others none.
+                places = pa.array([0, *[None] * (len(asked) - 1), end - start], pa.int32())
+                held = pa.ListArray.from_arrays(places, texts).cast(_TEXTS_TYPE)
+                yield from asked.set_column(6, _ASKED_TYPE.field("texts"), held).to_batches()
 
     rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    parts = materialize(
-        rows.mapInArrow(
-            scored,
-            "doc_id long, row long, n_tokens long, n_frequent long, frequent_logs double, free double, bound double, "
-            f"rare array<long>, asked array<struct<{ASKED}>>",
-        )
-    )
+    # As many tasks share a part as keep its questions about as many as its pairs; a token has about six bytes.
+    asked_bytes = documents.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
+    slots = -(-asked_bytes // (6 * model.parts * PART_TOKENS)) or 1
+    asked = rows.mapInArrow(scored, ASKED).withColumn("slot", F.pmod(F.xxhash64("first"), F.lit(slots)))
+    answering = filters.select("part", "bits", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))).alias("slot"))
+    answered = asked.groupBy("part", "slot").cogroup(answering.groupBy("part", "slot")).applyInArrow(_answer, ANSWERED)
+    parts = materialize(answered.groupBy("first").applyInArrow(_with_gains, TEXTS))
     known = (
         parts.select("row", F.explode("rare").alias("key"))
         .join(counts, "key")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     )
-    # As many tasks share a part as keep its questions about as many as its pairs.
-    asked_tokens = parts.agg(F.sum("n_tokens").alias("n")).first()["n"] or 0
-    slots = -(-asked_tokens // (model.parts * PART_TOKENS)) or 1
-    asked = parts.select(F.explode("asked").alias("asked")).select("asked.*", F.pmod(F.xxhash64("asked.first"), F.lit(slots)).alias("slot"))
-    answering = filters.select("part", "bits", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))).alias("slot"))
-    gains = (
-        asked.groupBy("part", "slot")
-        .cogroup(answering.groupBy("part", "slot"))
-        .applyInArrow(_answer, "row long, gain double")
-        .groupBy("row")
-        .agg(F.sum("gain").alias("gain"))
-    )
     rare_logs = F.coalesce("rare_logs", F.lit(0.0))
     size = float(np.log10(model.train_tokens + model.vocabulary + 1))
     # Half of the belief is in words that follow each other freely, half in words
     # that also depend on the one before; the text shows which is right.
-    bound = F.col("bound") + F.coalesce("gain", F.lit(0.0))
-    likelier, other = F.greatest("free", bound), F.least("free", bound)
+    likelier, other = F.greatest("free", "bound"), F.least("free", "bound")
     both = likelier + F.log10((1 + F.pow(F.lit(10.0), other - likelier)) / 2)
-    return parts.join(known, "row", "left").join(gains, "row", "left").select(
+    return parts.join(known, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quotelens.llm import decontamination, language_model
@@ -17,6 +18,7 @@ from quotelens.llm.near_duplicates import near_duplicates
 from quotelens.llm.repeated_passages import without_repeated_passages
 from quotelens.llm.secret_scan import ALL_RULES, redacted, required_trigrams, scan
 from quotelens.llm.toxicity import toxicity_score, train
+from quotelens.llm.word_hashes import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, score double, kept string"
@@ -166,6 +168,21 @@ def test_language_model_learns_rare_words_and_pairs(spark, documents, monkeypatc
         assert found[i].score < 0
 
 
+def test_rare_pairs_take_few_bytes(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_TOKENS", 10_000)
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(3000)) for _ in range(200)) for _ in range(200)]
+    documents = spark.createDataFrame([(text,) for text in texts], "text string")
+    model, _, _ = language_model.train(documents, 0.0002)
+    values, bounds = language_model.tokens(split_words(pa.array(texts), fold_case=True))
+    _, _, rare = model.log_probabilities(values, bounds)
+    asked = language_model._asked(rare, np.repeat(np.arange(len(texts)), np.diff(bounds)), 0)
+    size = sum(len(value) for one in asked for value in one.values() if isinstance(value, bytes))
+    assert len(asked) == model.parts > 1
+    assert len(rare["key"]) > 30_000
+    assert size < 8 * len(rare["key"])
+
+
 def test_operators_take_empty_tables(documents):
     none = documents.limit(0)
     assert near_duplicates(none).count() == 0
