@@ -22,10 +22,10 @@ from quotelens.functions.text import (
     text_after_last_tab,
 )
 
-# A counts-stage line: name (may hold tabs), tab, lower-case word, " : ",
+# What follows the name and a tab in a counts-stage line: lower-case word, " : ",
 # tab, decimal count.  \z anchors at the very end, so a trailing line break
 # does not pass.
-_COUNTS_LINE = "(?s)^(.*)\\t([a-z]+) : \\t([0-9]+)\\z"
+_COUNTS_ENTRY = "^[a-z]+ : \\t[0-9]+\\z"
 
 
 def parse_pairs_stage(
@@ -54,15 +54,12 @@ def parse_counts_stage(lines: DataFrame, value: str = "value") -> DataFrame:
     rows: entries are not summed here.
     """
     v = F.col(value)
-    # One regex checks the shape; plain string cuts then take it apart.
-    digits = F.substring_index(v, "\t", -1)
-    head = F.left(v, F.length(v) - F.length(digits) - 1)
-    pair = F.left(head, F.length(head) - len(" : "))
-    word = F.substring_index(pair, "\t", -1)
-    name = F.left(pair, F.length(pair) - F.length(word) - 1)
-    parsed = lines.where(v.rlike(_COUNTS_LINE)).select(
+    # Names may hold tabs, so the entry is cut off from the end; the regex sees nothing else.
+    entry = F.substring_index(v, "\t", -2)
+    name = F.left(v, F.length(v) - F.length(entry) - 1)
+    parsed = lines.where(entry.rlike(_COUNTS_ENTRY) & (F.length(v) > F.length(entry))).select(
         name.alias("name"),
-        word.alias("word"),
-        digits.try_cast("bigint").alias("n"),
+        F.substring_index(entry, " ", 1).alias("word"),
+        F.substring_index(entry, "\t", -1).try_cast("bigint").alias("n"),
     )
     return parsed.where(F.col("n").isNotNull() & has_two_utf16_units(F.col("name")))

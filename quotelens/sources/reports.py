@@ -56,7 +56,8 @@ def write_report(
     spark = report.sparkSession
     check_output_path(spark, path, inputs)
     k, v = F.col(key), F.col(value)
-    breaks = k.rlike("[\\r\\n]") | v.rlike("[\\r\\n]")
+    # Plain searches: a regular expression for each row takes longer than writing it.
+    breaks = k.contains("\n") | k.contains("\r") | v.contains("\n") | v.contains("\r")
     line = F.when(
         breaks,
         F.raise_error(F.lit("a report key or value holds a line break and cannot be written")),

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from quotelens.operators.blocks import blocked_products
+from quotelens.operators.stages import parse_counts_stage
 from quotelens.plans import lines, records
 
 
@@ -35,6 +36,12 @@ def test_profiles_count_before_collecting(spark, small_dir):
     assert int(counted.group(1)) < int(collected.group(1))
 
 
+def test_saved_counts_are_checked_without_scanning_the_name(spark):
+    plan = plan_of(parse_counts_stage(spark.createDataFrame([("A B\tword : \t3",)], "value string")))
+    assert "RLIKE" in plan
+    assert ".*" not in plan
+
+
 def test_top_k_per_author_limits_before_the_shuffle(spark, small_dir):
     plan = plan_of(records.top_words_per_author(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
