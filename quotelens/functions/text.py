@@ -24,7 +24,9 @@ DEFAULT_MIN_LENGTH = 4
 
 _TOKEN_PATTERN = "[^ \\t\\n\\r\\f]+"
 _NOT_ASCII_LETTER = "[^A-Za-z]"
-_NOT_LETTER_OR_SEPARATOR = "[^A-Za-z \\t\\n\\r\\f]+"
+# Everything but ASCII letters and the separators.  Java matches these ranges several times
+# faster than the negated class, and this pattern runs over every text.
+_NOT_LETTER_OR_SEPARATOR = "[\\x00-\\x08\\x0B\\x0E-\\x1F!-@\\[-`{-\\x{10FFFF}]+"
 
 
 def as_column(c: str | Column) -> Column:

@@ -42,6 +42,13 @@ def test_saved_counts_are_checked_without_scanning_the_name(spark):
     assert ".*" not in plan
 
 
+def test_texts_are_cleaned_without_a_negated_class(spark, small_dir):
+    # Java takes several times longer to match one, and every text goes through this.
+    plan = plan_of(records.author_words(spark, small_dir))
+    assert "regexp_replace" in plan
+    assert "[^" not in plan
+
+
 def test_top_k_per_author_limits_before_the_shuffle(spark, small_dir):
     plan = plan_of(records.top_words_per_author(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from quotelens.functions.text import letters_and_separators
 from quotelens.operators import counts as C
 from quotelens.operators import reports as P
 from quotelens.operators import words as W
@@ -80,6 +81,13 @@ def test_words_delete_non_letters_before_lower_casing(spark):
     assert C.author_profiles(C.count_pairs(pairs)).count() == 10
 
 
+def test_cleaning_deletes_every_other_character(spark):
+    codes = [*range(0xD800), *range(0xE000, 0x110000, 37), 0x10FFFF]
+    text = "".join(map(chr, codes))
+    cleaned = spark.createDataFrame([(text,)], "text string").select(letters_and_separators("text")).first()[0]
+    assert cleaned == re.sub("[^A-Za-z \\t\\n\\r\\f]", "", text)
+
+
 def test_truncated_profiles_merge_and_leak_tabs(spark):
     counts = C.count_pairs(W.author_words(valid_lines(edge_df(spark))))
     got = {r.key: r.value for r in P.format_profiles_truncated(counts).collect()}
